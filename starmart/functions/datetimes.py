@@ -1,10 +1,11 @@
 """Parsing of instants and dates written in several formats.
 
-Each accepted format is a fixed-width shape (a regular expression) plus the
-positions of its fields. A value is matched against the shapes in order; the
-fields of the first matching shape are cut out with ``substring`` and handed
-to ``try_make_timestamp_ntz``, which rejects impossible dates (30 February,
-hour 24) with a null. This keeps parsing independent of the session time zone
+Each accepted format is a fixed-width *shape* plus the positions of its
+fields. A value's shape is computed once by mapping every digit to ``d``
+(``2024-03-05 14:30`` becomes ``dddd-dd-dd dd:dd``), a single cheap character
+translation; the shape picks the format, the fields are cut out with
+``substring`` and handed to ``try_make_timestamp_ntz``, which rejects
+impossible dates (30 February, hour 24) with a null. This keeps parsing independent of the session time zone
 (no daylight-saving gap can move a wall-clock time), makes every pattern match
 the whole string, and never raises on junk, even under ANSI mode.
 """
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 class InstantFormat:
     """One accepted text layout.
 
+    ``shapes`` are the accepted texts with every digit written ``d``.
     ``fields`` maps y, M, d, H, m, s to 1-based (position, length) slices of
-    the text; a missing field is 0 (seconds) . ``ampm`` is the position of an
+    the text; a missing field is 0 (seconds). ``ampm`` is the position of an
     ``AM``/``PM`` marker, turning H into a 12-hour clock. ``two_digit_year``
     reads y as 20yy. ``swap_day_month`` marks an ambiguous day/month layout:
     it is read as written first and, if that is impossible, with day and
@@ -30,7 +32,7 @@ class InstantFormat:
     """
 
     name: str
-    pattern: str
+    shapes: tuple[str, ...]
     fields: tuple[tuple[str, int, int], ...]
     ampm: int | None = None
     two_digit_year: bool = False
@@ -43,28 +45,28 @@ class InstantFormat:
 FLIGHT_INSTANT_FORMATS: tuple[InstantFormat, ...] = (
     InstantFormat(
         "yyyy-MM-dd HH:mm:ss",
-        r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+        ("dddd-dd-dd dd:dd:dd",),
         (("y", 1, 4), ("M", 6, 2), ("d", 9, 2), ("H", 12, 2), ("m", 15, 2), ("s", 18, 2)),
     ),
     InstantFormat(
         "yyyy-MM-ddTHH:mm:ss",
-        r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$",
+        ("dddd-dd-ddTdd:dd:dd",),
         (("y", 1, 4), ("M", 6, 2), ("d", 9, 2), ("H", 12, 2), ("m", 15, 2), ("s", 18, 2)),
     ),
     InstantFormat(
         "yyyy/MM/dd HH:mm",
-        r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}$",
+        ("dddd/dd/dd dd:dd",),
         (("y", 1, 4), ("M", 6, 2), ("d", 9, 2), ("H", 12, 2), ("m", 15, 2)),
     ),
     InstantFormat(
         "MM-dd-yyyy hh:mm a",
-        r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2} (AM|PM)$",
+        ("dd-dd-dddd dd:dd AM", "dd-dd-dddd dd:dd PM"),
         (("M", 1, 2), ("d", 4, 2), ("y", 7, 4), ("H", 12, 2), ("m", 15, 2)),
         ampm=18,
     ),
     InstantFormat(
         "MM/dd/yyyy HH:mm",
-        r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$",
+        ("dd/dd/dddd dd:dd",),
         (("M", 1, 2), ("d", 4, 2), ("y", 7, 4), ("H", 12, 2), ("m", 15, 2)),
         swap_day_month=True,
     ),
@@ -74,15 +76,15 @@ FLIGHT_INSTANT_FORMATS: tuple[InstantFormat, ...] = (
 # day-first reading is impossible; ISO dates are always year-month-day.
 CUSTOMER_DATE_FORMATS: tuple[InstantFormat, ...] = (
     InstantFormat(
-        "dd/MM/yyyy", r"^\d{2}/\d{2}/\d{4}$", (("d", 1, 2), ("M", 4, 2), ("y", 7, 4)), swap_day_month=True
+        "dd/MM/yyyy", ("dd/dd/dddd",), (("d", 1, 2), ("M", 4, 2), ("y", 7, 4)), swap_day_month=True
     ),
-    InstantFormat("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$", (("y", 1, 4), ("M", 6, 2), ("d", 9, 2))),
+    InstantFormat("yyyy-MM-dd", ("dddd-dd-dd",), (("y", 1, 4), ("M", 6, 2), ("d", 9, 2))),
     InstantFormat(
-        "dd-MM-yyyy", r"^\d{2}-\d{2}-\d{4}$", (("d", 1, 2), ("M", 4, 2), ("y", 7, 4)), swap_day_month=True
+        "dd-MM-yyyy", ("dd-dd-dddd",), (("d", 1, 2), ("M", 4, 2), ("y", 7, 4)), swap_day_month=True
     ),
     InstantFormat(
         "dd.MM.yy",
-        r"^\d{2}\.\d{2}\.\d{2}$",
+        ("dd.dd.dd",),
         (("d", 1, 2), ("M", 4, 2), ("y", 7, 2)),
         two_digit_year=True,
         swap_day_month=True,
@@ -90,6 +92,16 @@ CUSTOMER_DATE_FORMATS: tuple[InstantFormat, ...] = (
 )
 
 
+def shape(c: Column | str) -> Column:
+    """The text with every ASCII digit replaced by ``d``."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.translate(c, "0123456789", "dddddddddd")
+
+
+def _matches(shape_col: Column, spec: InstantFormat) -> Column:
+    return shape_col.isin(*spec.shapes)
+
+
 def _field(c: Column, spec: InstantFormat, name: str) -> Column:
     for field, pos, length in spec.fields:
         if field == name:
@@ -125,9 +137,10 @@ def _reading(c: Column, spec: InstantFormat) -> Column:
 def parse_instant(c: Column | str, formats: tuple[InstantFormat, ...] = FLIGHT_INSTANT_FORMATS) -> Column:
     """Text to ``timestamp_ntz`` using the first format whose shape matches; junk and impossible values null."""
     c = F.col(c) if isinstance(c, str) else c
+    s = shape(c)
     out = None
     for spec in formats:
-        out = (F.when if out is None else out.when)(c.rlike(spec.pattern), _reading(c, spec))
+        out = (F.when if out is None else out.when)(_matches(s, spec), _reading(c, spec))
     return out
 
 
@@ -137,12 +150,13 @@ def swapped_reading_used(c: Column | str, formats: tuple[InstantFormat, ...] = F
     Null for values of an unambiguous layout or that do not parse at all.
     """
     c = F.col(c) if isinstance(c, str) else c
+    s = shape(c)
     out = None
     for spec in formats:
         if not spec.swap_day_month:
             continue
         as_written = _build(c, spec, swapped=False)
-        cond = c.rlike(spec.pattern)
+        cond = _matches(s, spec)
         value = F.when(as_written.isNotNull(), F.lit(True)).when(_build(c, spec, swapped=True).isNotNull(), F.lit(False))
         out = (F.when if out is None else out.when)(cond, value)
     return out if out is not None else F.lit(None).cast("boolean")

@@ -16,13 +16,24 @@ from pyspark.sql import functions as F
 # Text that a CSV export writes for "no value"; compared exactly, case included.
 NULL_TOKENS: tuple[str, ...] = ("NA", "N/A", "null", "NaN", "None", "nan", "-")
 
-# Java regular expressions. (?U) makes \s cover tabs, no-break spaces and the
-# other Unicode spaces, which Spark's own trim() leaves in place.
+# Unicode whitespace (the White_Space property): tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, Ogham
+# space mark, en quad through hair space, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic
+# space. Spark's plain trim() removes only the ASCII space.
+WHITESPACE_CHARS = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# Blank test as a Java regular expression; (?U) makes \s the same Unicode
+# whitespace set. A regex match is cheaper than trimming and comparing.
 BLANK_PATTERN = r"(?U)^\s*$"
-OUTER_SPACE_PATTERN = r"(?U)^\s+|\s+$"
-TRAILING_SPACE_PATTERN = r"(?U)\s+$"
 HIDDEN_CHAR_PATTERN = r"[\p{Cc}\p{Cf}]"
 LETTER_RUNS_PATTERN = r"\p{L}+|\P{L}+"
+# A letter right after something other than a letter or a plain space: the
+# only place where per-run title case differs from Spark's initcap.
+INNER_RUN_START_PATTERN = r"[^\p{L} ]\p{L}"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,12 +63,12 @@ def null_if_empty(c: Column | str) -> Column:
 
 def trim_text(c: Column | str) -> Column:
     """Strip leading and trailing whitespace of any Unicode kind."""
-    return F.regexp_replace(_col(c), OUTER_SPACE_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def rtrim_text(c: Column | str) -> Column:
     """Strip trailing whitespace of any Unicode kind."""
-    return F.regexp_replace(_col(c), TRAILING_SPACE_PATTERN, "")
+    return F.rtrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def strip_hidden(c: Column | str) -> Column:
@@ -69,13 +80,16 @@ def title_case(c: Column | str) -> Column:
     """Capitalise the first letter of every run of letters and lower the rest.
 
     ``o'neil ana-maría 3m`` becomes ``O'Neil Ana-María 3M``; Spark's ``initcap``
-    only restarts after a space and would give ``O'neil Ana-maría 3m``. The
-    text is cut into alternating letter and non-letter runs, each run is
-    capitalised, and the runs are joined again.
+    only restarts after a space and would give ``O'neil Ana-maría 3m``. Text
+    where a letter follows anything but a letter or a space is cut into
+    alternating letter and non-letter runs, each run is capitalised, and the
+    runs are joined again; all other text gets the same result from the much
+    cheaper ``initcap``.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(LETTER_RUNS_PATTERN), 0)
+    c = _col(c)
+    runs = F.regexp_extract_all(c, F.lit(LETTER_RUNS_PATTERN), 0)
     cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    return F.when(c.rlike(INNER_RUN_START_PATTERN), F.array_join(cased, "")).otherwise(F.initcap(c))
 
 
 def map_values(c: Column | str, mapping: Mapping[str, str]) -> Column:

@@ -86,10 +86,10 @@ def build_dimension(
     threshold = hot_threshold(member_rows, total_rows)
     # The row counts travel with the staged members, so the hot keys are read
     # back from the stage instead of aggregating the cleaned rows again.
-    staged = dense_keys(member_rows, list(natural), key, stage_path)
+    numbered = dense_keys(member_rows, list(natural), key, stage_path)
+    staged = numbered.table
     hot = staged.where(F.col(ROWS_COL) > threshold).select(*natural)
     keyed = staged.drop(ROWS_COL)
     if extra:
         keyed = keyed.select("*", *extra)
-    rows = keyed.count()
-    return Dimension(name=name, key=key, natural=tuple(natural), table=keyed, rows=rows, hot=hot)
+    return Dimension(name=name, key=key, natural=tuple(natural), table=keyed, rows=numbered.rows, hot=hot)

@@ -44,22 +44,37 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def check_dimension(dim: DataFrame, name: str, key: str, natural: Sequence[str]) -> None:
-    """Raise unless ``key`` is 1..n without gaps or repeats and the natural key is unique."""
+    """Raise unless ``key`` is 1..n without gaps or repeats and the natural key is unique (one pass)."""
     stats = dim.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct(key).alias("distinct_keys"),
         F.min(key).alias("lo"),
         F.max(key).alias("hi"),
         F.count_if(F.col(key).isNull()).alias("null_keys"),
+        F.count_distinct(F.struct(*[F.col(c) for c in natural])).alias("distinct_natural"),
     ).first()
     n = stats["n"]
     if n and not (stats["distinct_keys"] == n and stats["lo"] == 1 and stats["hi"] == n and stats["null_keys"] == 0):
         raise ValueError(f"{name}: keys are not dense 1..{n}: {stats.asDict()}")
-    repeated = duplicate_keys(dim, natural).limit(1).count()
-    if repeated:
+    if stats["distinct_natural"] != n:
         raise ValueError(f"{name}: natural key {list(natural)} is not unique")
 
 
+def dense_key_violations(fact: DataFrame, dim_sizes: Mapping[str, int], roles: Mapping[str, tuple[str, str, str]]) -> dict:
+    """Per role, fact keys outside 1..n of a dimension already checked to hold exactly the keys 1..n.
+
+    With dense dimension keys a key dangles exactly when it is out of that
+    range, so one map-side aggregate over the fact's key columns replaces a
+    join per role.
+    """
+    aggs = []
+    for i, (role, (fact_col, dim_name, _)) in enumerate(roles.items()):
+        k = F.col(fact_col)
+        aggs.append(F.count_if(k.isNotNull() & ((k < 1) | (k > F.lit(dim_sizes[dim_name])))).alias(f"bad__{i}"))
+    row = fact.agg(*aggs).first()
+    return {role: row[f"bad__{i}"] for i, role in enumerate(roles) if row[f"bad__{i}"]}
+
+
 def foreign_key_report(
     fact: DataFrame, dims: Mapping[str, DataFrame], roles: Mapping[str, tuple[str, str, str]]
 ) -> DataFrame:

@@ -19,7 +19,7 @@ Repeated lines (same file, same line number) are exact copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import (
@@ -72,9 +72,29 @@ CLEAN_FLIGHT_COLUMNS: tuple[str, ...] = (
 )
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no); repeated lines are exact copies."""
-    return raw.dropDuplicates(list(LINE_KEY))
+def distinct_lines(raw: DataFrame, columns=None) -> DataFrame:
+    """One row per (source_file, line_no), keeping the line key and ``columns`` (default: all).
+
+    Repeated lines are exact copies of each other, so dropping repeated whole
+    rows keeps one per line. That plans as a hash aggregate on the row itself;
+    deduplicating on the key alone would need ``first()`` of every other
+    column, which Spark can only run as a sort-based aggregate.
+    """
+    keep = list(LINE_KEY) + [c for c in (columns if columns is not None else raw.columns) if c not in LINE_KEY]
+    return raw.select(*keep).dropDuplicates()
+
+
+def first_copy_per_line(lines: DataFrame) -> DataFrame:
+    """Keep one copy of each (source_file, line_no), all columns, in line order.
+
+    Numbering the copies of a line with ``row_number`` over a window on the
+    line key is a streaming pass over rows sorted by that key; Spark adds a
+    per-group limit before it, and when the input is already range
+    partitioned on the key it needs no shuffle of its own. Its output stays
+    sorted by the key.
+    """
+    copies = Window.partitionBy(*LINE_KEY).orderBy(*LINE_KEY)
+    return lines.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def null_missing(raw: DataFrame, columns=FLIGHT_SOURCE_COLUMNS) -> DataFrame:
@@ -136,6 +156,12 @@ def median_age(standardised: DataFrame) -> float | None:
     return standardised.agg(F.median("passenger_age").alias("m")).first()["m"]
 
 
+def line_ages(raw: DataFrame) -> DataFrame:
+    """The parsed age of every distinct booking line (null where missing or not a number)."""
+    lines = null_missing(distinct_lines(raw, ["passenger_age"]), ["passenger_age"])
+    return lines.select(parse_decimal("passenger_age").alias("passenger_age"))
+
+
 def fill_age(standardised: DataFrame, median: float | None) -> DataFrame:
     return standardised.withColumn(
         "passenger_age", F.coalesce(F.col("passenger_age"), F.lit(median).cast("double"))
@@ -151,6 +177,6 @@ def clean_flights(raw: DataFrame, median: float | None = None, keep_received_at:
     """Cleaned booking rows; computes the median age first unless it is given."""
     std = clean_lines(raw)
     if median is None:
-        median = median_age(std)
+        median = median_age(line_ages(raw))
     cols = list(CLEAN_FLIGHT_COLUMNS) + (["received_at"] if keep_received_at and "received_at" in std.columns else [])
     return fill_age(std, median).select(*cols)

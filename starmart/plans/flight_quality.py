@@ -19,7 +19,7 @@ from starmart.functions import (
 from starmart.operators.aggregates import top_k
 from starmart.operators.quality import foreign_key_report, length_report, profile_columns
 from starmart.plans import flight_reports as R
-from starmart.plans.flight_cleaning import INSTANT_COLUMNS, LINE_KEY, distinct_lines, null_missing
+from starmart.plans.flight_cleaning import INSTANT_COLUMNS, LINE_KEY, distinct_lines, line_ages, null_missing
 from starmart.plans.flight_warehouse import FACT_KEY_ROLES, FlightWarehouse
 from starmart.sources.tables import FLIGHT_SOURCE_COLUMNS
 
@@ -76,7 +76,7 @@ def check_column_lengths(clean: DataFrame, raw: DataFrame) -> DataFrame:
     text_rows = per_source.groupBy("column_name", "max_length").agg(
         F.sum("checked").cast("bigint").alias("checked"), F.sum("too_long").cast("bigint").alias("too_long")
     ).select("column_name", "max_length", "checked", "too_long", F.lit(0).cast("bigint").alias("not_integer"))
-    lines = null_missing(distinct_lines(raw), INTEGER_COLUMNS)
+    lines = null_missing(distinct_lines(raw, INTEGER_COLUMNS), INTEGER_COLUMNS)
     measures = {
         "checked": lambda c: c.isNotNull(),
         "not_integer": lambda c: c.isNotNull() & parse_whole_number(c).isNull(),
@@ -100,7 +100,7 @@ def enforce_column_lengths(report: DataFrame, gated=LENGTH_GATED_COLUMNS) -> Non
 
 def timestamp_parse_failures(raw: DataFrame) -> DataFrame:
     """Per export file and instant column: values present, values failing to parse, slash values read month first."""
-    lines = null_missing(distinct_lines(raw), INSTANT_COLUMNS)
+    lines = null_missing(distinct_lines(raw, INSTANT_COLUMNS), INSTANT_COLUMNS)
     stacked = lines.select(
         "source_file",
         F.explode(
@@ -134,7 +134,7 @@ def numeric_parse_failures(raw_flights: DataFrame, raw_customers: DataFrame) ->
         "present": lambda c: c.isNotNull(),
         "failed": lambda c: c.isNotNull() & ~is_plain_decimal(c),
     }
-    flights = null_missing(distinct_lines(raw_flights), NUMERIC_COLUMNS)
+    flights = null_missing(distinct_lines(raw_flights, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
     f = profile_columns(flights, measures, NUMERIC_COLUMNS).select(
         F.lit("flight_bookings").alias("table_name"), "column_name", "present", "failed"
     )
@@ -152,10 +152,10 @@ def batch_load_quality(raw: DataFrame) -> DataFrame:
     a nearly unique key; the per-file totals then aggregate map-side, so a
     file holding a large share of all lines does not land on one task.
     """
-    per_line = raw.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("received_at").alias("received_at"),
-        *[F.first(c).alias(c) for c in (*INSTANT_COLUMNS, "ticket_price_usd_est")],
+    # Copies of a line are identical, so grouping on the line with the
+    # columns it needs keeps one row per line (a hash aggregate).
+    per_line = raw.groupBy(*LINE_KEY, "received_at", *INSTANT_COLUMNS, "ticket_price_usd_est").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     cleaned = null_missing(per_line, (*INSTANT_COLUMNS, "ticket_price_usd_est"))
     parsed = {c: parse_instant(F.col(c), FLIGHT_INSTANT_FORMATS) for c in INSTANT_COLUMNS}
@@ -242,7 +242,7 @@ def enforce_foreign_keys(report: DataFrame) -> None:
 
 def median_passenger_age(raw: DataFrame) -> DataFrame:
     """Exact median of parsed ages over distinct booking lines, and the integer the passenger dimension stores."""
-    ages = null_missing(distinct_lines(raw), ["passenger_age"]).select(parse_decimal("passenger_age").alias("age"))
+    ages = line_ages(raw).withColumnRenamed("passenger_age", "age")
     return ages.agg(F.count("age").alias("rows_with_age"), F.median("age").alias("median_age")).select(
         "rows_with_age", "median_age", F.floor("median_age").cast("int").alias("stored_age")
     )
@@ -250,7 +250,7 @@ def median_passenger_age(raw: DataFrame) -> DataFrame:
 
 def approx_median_passenger_age(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median age from a Greenwald-Khanna sketch (rank error at most 1/accuracy of the count)."""
-    ages = null_missing(distinct_lines(raw), ["passenger_age"]).select(parse_decimal("passenger_age").alias("age"))
+    ages = line_ages(raw).withColumnRenamed("passenger_age", "age")
     return ages.agg(
         F.count("age").alias("rows_with_age"), F.percentile_approx("age", 0.5, accuracy).alias("approx_median_age")
     )

@@ -30,9 +30,18 @@ from pyspark.sql import functions as F
 from starmart.functions import format_time_of_day
 from starmart.operators.dimensions import Dimension, build_dimension, members
 from starmart.operators.joins import attach_key
-from starmart.operators.keys import number_rows, read_with_position, write_ordered
-from starmart.operators.quality import check_dimension, foreign_key_report
-from starmart.plans.flight_cleaning import CLEAN_FLIGHT_COLUMNS, LINE_KEY, clean_lines, fill_age, median_age
+from starmart.operators.keys import number_rows, read_with_position
+from starmart.operators.quality import check_dimension, dense_key_violations
+from starmart.plans.flight_cleaning import (
+    CLEAN_FLIGHT_COLUMNS,
+    LINE_KEY,
+    fill_age,
+    first_copy_per_line,
+    line_ages,
+    median_age,
+    null_missing,
+    standardise,
+)
 from starmart.sources.tables import read_flight_bookings
 from starmart.sources.warehouse import ensure_tables, register_tables
 from starmart.sources.workspace import commit, input_fingerprint, is_committed, read_commit, work_root
@@ -189,7 +198,7 @@ def shape_dimension(name: str, table: DataFrame) -> DataFrame:
 
 def build_fact(clean_positioned: DataFrame, dims: dict[str, Dimension], loaded: dict[str, DataFrame]) -> DataFrame:
     """Facts from cleaned rows (read with file positions) and the written dimensions."""
-    facts = number_rows(clean_positioned, list(LINE_KEY), "fact_key")
+    facts = number_rows(clean_positioned, list(LINE_KEY), "fact_key").table
 
     def lookup(df, dim_name, pairs, key, out, hot_pairs=None):
         d = dims[dim_name]
@@ -231,15 +240,19 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str |
     """
     if is_committed(spark, folder):
         return read_commit(spark, folder).select(*SUMMARY_COLUMNS)
-    ensure_tables(spark, folder, TABLE_SCHEMAS)
     if database:
+        ensure_tables(spark, folder, TABLE_SCHEMAS)
         register_tables(spark, folder, database, WAREHOUSE_TABLES)
 
-    std = clean_lines(raw)
-    median = median_age(std)
-    cleaned = fill_age(std, median).select(*CLEAN_FLIGHT_COLUMNS)
+    median = median_age(line_ages(raw))
+    # One shuffle: range-partition the raw lines on (file, line), drop the
+    # repeated copies inside each partition (the range partitioning already
+    # clusters equal lines), clean, sort and write. The written files are
+    # ordered slices of the line key, which later gives fact_key for free.
+    ranged = first_copy_per_line(raw.repartitionByRange(*LINE_KEY))
+    cleaned = fill_age(standardise(null_missing(ranged)), median).select(*CLEAN_FLIGHT_COLUMNS)
     clean_path = f"{folder}/clean_flights"
-    write_ordered(cleaned, list(LINE_KEY), clean_path)
+    cleaned.sortWithinPartitions(*LINE_KEY).write.mode("overwrite").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     total = clean.count()
 
@@ -258,8 +271,7 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str |
     fact.write.mode("overwrite").parquet(fact_path)
     written = spark.read.parquet(fact_path)
 
-    report = foreign_key_report(written, loaded, FACT_KEY_ROLES).collect()
-    dangling = {r["role"]: r["dangling_keys"] for r in report if r["dangling_keys"]}
+    dangling = dense_key_violations(written, counts, FACT_KEY_ROLES)
     if dangling:
         raise ValueError(f"fact_flights has keys naming no dimension row: {dangling}; load not committed")
     counts["fact_flights"] = written.count()
@@ -289,4 +301,4 @@ def load_flight_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole flight ETL over ``source_dir``: returns one row per warehouse table with its row count."""
     raw = read_flight_bookings(spark, source_dir)
     folder = warehouse_folder(spark, raw)
-    return load_star(spark, raw, folder, database="flight_dw")
+    return load_star(spark, raw, folder)

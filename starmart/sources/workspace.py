@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "starmart.work.dir"
 COMMIT_MARKER = "_committed"
+SUMMARY_SCHEMA = "table_name string, row_count bigint"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -64,8 +65,9 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when the marker exists; resolving the path needs no Spark job."""
     try:
-        spark.read.json(f"{folder}/{COMMIT_MARKER}").limit(1).collect()
+        spark.read.schema(SUMMARY_SCHEMA).json(f"{folder}/{COMMIT_MARKER}")
         return True
     except AnalysisException:
         return False
@@ -77,4 +79,4 @@ def commit(spark: SparkSession, folder: str, summary: DataFrame) -> None:
 
 
 def read_commit(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.json(f"{folder}/{COMMIT_MARKER}")
+    return spark.read.schema(SUMMARY_SCHEMA).json(f"{folder}/{COMMIT_MARKER}")
