@@ -39,8 +39,8 @@ def range_sorted(df: DataFrame, order_cols: Sequence[str], partitions: int | Non
 
 
 def write_ordered(df: DataFrame, order_cols: Sequence[str], path: str, partitions: int | None = None) -> None:
-    """Write ``df`` so that each output file is a sorted, disjoint slice of ``order_cols``."""
-    range_sorted(df, order_cols, partitions).write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` so that each output file is a sorted, disjoint slice of ``order_cols``."""
+    range_sorted(df, order_cols, partitions).write.parquet(path)
 
 
 def read_with_position(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -44,7 +44,15 @@ from starmart.plans.flight_cleaning import (
 )
 from starmart.sources.tables import read_flight_bookings
 from starmart.sources.warehouse import ensure_tables, register_tables
-from starmart.sources.workspace import commit, input_fingerprint, is_committed, read_commit, work_root
+from starmart.sources.workspace import (
+    commit,
+    committed_location,
+    input_fingerprint,
+    is_committed,
+    new_attempt,
+    read_commit,
+    work_root,
+)
 
 DIMENSION_TABLES = ("dim_airport", "dim_airline", "dim_passenger", "dim_channel", "dim_cabin", "dim_time")
 WAREHOUSE_TABLES = (*DIMENSION_TABLES, "fact_flights")
@@ -106,13 +114,17 @@ SUMMARY_COLUMNS = ("table_name", "row_count")
 
 @dataclass
 class FlightWarehouse:
-    """A committed flight warehouse folder."""
+    """A committed flight warehouse: ``folder`` holds the commit marker, ``location`` the tables."""
 
     spark: SparkSession
     folder: str
 
+    @property
+    def location(self) -> str:
+        return committed_location(self.spark, self.folder)
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return self.spark.read.parquet(f"{self.location}/{name}")
 
     @property
     def fact(self) -> DataFrame:
@@ -129,62 +141,81 @@ class FlightWarehouse:
         return read_commit(self.spark, self.folder).select(*SUMMARY_COLUMNS)
 
 
+def _time_parts() -> tuple:
+    return (
+        F.to_date("instant").alias("date"),
+        F.year("instant").alias("year"),
+        F.quarter("instant").alias("quarter"),
+        F.month("instant").alias("month"),
+        F.dayofmonth("instant").alias("day"),
+        format_time_of_day("instant").alias("time_of_day"),
+    )
+
+
+@dataclass(frozen=True)
+class DimensionSpec:
+    """How a dimension's members are read off cleaned booking rows."""
+
+    name: str
+    key: str
+    natural: tuple[str, ...]
+    attributes: tuple[str, ...] = ()
+
+    def source_rows(self, clean: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+        """Natural key and attribute columns (plus ``carry`` columns) of every member occurrence."""
+        c = F.col
+        keep = [c(x) for x in carry]
+        if self.name == "dim_airport":
+            codes = F.explode(F.array(c("origin_airport"), c("destination_airport"))).alias("airport_code")
+            return clean.select(*keep, codes)
+        if self.name == "dim_time":
+            instants = F.array(c("departure_datetime"), c("arrival_datetime"), c("booking_datetime"))
+            return clean.select(*keep, F.explode(instants).alias("instant"))
+        if self.name == "dim_passenger":
+            return clean.select(
+                *keep,
+                "passenger_id",
+                c("passenger_gender").alias("gender"),
+                c("passenger_age").alias("age"),
+                c("passenger_nationality").alias("nationality"),
+            )
+        return clean.select(*keep, *self.natural, *self.attributes)
+
+    def extra(self) -> tuple:
+        return _time_parts() if self.name == "dim_time" else ()
+
+
+DIMENSION_SPECS: tuple[DimensionSpec, ...] = (
+    DimensionSpec("dim_airport", "airport_key", ("airport_code",)),
+    DimensionSpec("dim_airline", "airline_key", ("airline_code",), ("airline_name",)),
+    DimensionSpec("dim_passenger", "passenger_key", ("passenger_id",), ("gender", "age", "nationality")),
+    DimensionSpec("dim_channel", "channel_key", ("sales_channel", "payment_method")),
+    DimensionSpec("dim_cabin", "cabin_key", ("cabin_class", "aircraft_type", "seat")),
+    DimensionSpec("dim_time", "time_key", ("instant",)),
+)
+
+# (dimension, [(cleaned column, dimension column)], fact key column): the nine key lookups.
+FACT_LOOKUPS: tuple[tuple[str, tuple[tuple[str, str], ...], str], ...] = (
+    ("dim_airline", (("airline_code", "airline_code"),), "airline_key"),
+    ("dim_passenger", (("passenger_id", "passenger_id"),), "passenger_key"),
+    ("dim_cabin", (("cabin_class", "cabin_class"), ("aircraft_type", "aircraft_type"), ("seat", "seat")), "cabin_key"),
+    ("dim_channel", (("sales_channel", "sales_channel"), ("payment_method", "payment_method")), "channel_key"),
+    ("dim_airport", (("origin_airport", "airport_code"),), "origin_key"),
+    ("dim_airport", (("destination_airport", "airport_code"),), "destination_key"),
+    ("dim_time", (("departure_datetime", "instant"),), "departure_key"),
+    ("dim_time", (("arrival_datetime", "instant"),), "arrival_key"),
+    ("dim_time", (("booking_datetime", "instant"),), "booking_key"),
+)
+
+
 def dimension_members(clean: DataFrame, total: int, stage: str) -> dict[str, Dimension]:
     """The six dimensions of the star, keyed and staged under ``stage``."""
-    c = F.col
-    airports = clean.select(F.explode(F.array(c("origin_airport"), c("destination_airport"))).alias("airport_code"))
-    instants = clean.select(
-        F.explode(F.array(c("departure_datetime"), c("arrival_datetime"), c("booking_datetime"))).alias("instant")
-    )
-    passengers = clean.select(
-        "passenger_id",
-        c("passenger_gender").alias("gender"),
-        c("passenger_age").alias("age"),
-        c("passenger_nationality").alias("nationality"),
-    )
-    specs = {
-        "dim_airport": (members(airports, ["airport_code"]), ["airport_code"], "airport_key", ()),
-        "dim_airline": (
-            members(clean, ["airline_code"], ["airline_name"]),
-            ["airline_code"],
-            "airline_key",
-            (),
-        ),
-        "dim_passenger": (
-            members(passengers, ["passenger_id"], ["gender", "age", "nationality"]),
-            ["passenger_id"],
-            "passenger_key",
-            (),
-        ),
-        "dim_channel": (
-            members(clean, ["sales_channel", "payment_method"]),
-            ["sales_channel", "payment_method"],
-            "channel_key",
-            (),
-        ),
-        "dim_cabin": (
-            members(clean, ["cabin_class", "aircraft_type", "seat"]),
-            ["cabin_class", "aircraft_type", "seat"],
-            "cabin_key",
-            (),
-        ),
-        "dim_time": (
-            members(instants, ["instant"]),
-            ["instant"],
-            "time_key",
-            (
-                F.to_date("instant").alias("date"),
-                F.year("instant").alias("year"),
-                F.quarter("instant").alias("quarter"),
-                F.month("instant").alias("month"),
-                F.dayofmonth("instant").alias("day"),
-                format_time_of_day("instant").alias("time_of_day"),
-            ),
-        ),
-    }
     dims = {}
-    for name, (rows, natural, key, extra) in specs.items():
-        dims[name] = build_dimension(name, rows, natural, key, f"{stage}/{name}", total, extra)
+    for spec in DIMENSION_SPECS:
+        rows = members(spec.source_rows(clean), list(spec.natural), list(spec.attributes))
+        dims[spec.name] = build_dimension(
+            spec.name, rows, spec.natural, spec.key, f"{stage}/{spec.name}", total, spec.extra()
+        )
     return dims
 
 
@@ -196,53 +227,36 @@ def shape_dimension(name: str, table: DataFrame) -> DataFrame:
     return table.select(*cols)
 
 
+def attach_keys(facts: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int], hot: dict[str, DataFrame]) -> DataFrame:
+    """Resolve the nine dimension keys of cleaned rows (see :data:`FACT_LOOKUPS`)."""
+    for dim_name, pairs, out in FACT_LOOKUPS:
+        key = next(s.key for s in DIMENSION_SPECS if s.name == dim_name)
+        facts = attach_key(facts, dims[dim_name], list(pairs), key, out, dim_rows=sizes[dim_name], hot_values=hot.get(dim_name))
+    return facts
+
+
 def build_fact(clean_positioned: DataFrame, dims: dict[str, Dimension], loaded: dict[str, DataFrame]) -> DataFrame:
     """Facts from cleaned rows (read with file positions) and the written dimensions."""
     facts = number_rows(clean_positioned, list(LINE_KEY), "fact_key").table
-
-    def lookup(df, dim_name, pairs, key, out, hot_pairs=None):
-        d = dims[dim_name]
-        hot = d.hot
-        if hot_pairs:
-            hot = hot.select(*[F.col(src).alias(dst) for src, dst in hot_pairs])
-        return attach_key(df, loaded[dim_name], pairs, key, out, dim_rows=d.rows, hot_values=hot)
-
-    facts = lookup(facts, "dim_airline", [("airline_code", "airline_code")], "airline_key", "airline_key")
-    facts = lookup(facts, "dim_passenger", [("passenger_id", "passenger_id")], "passenger_key", "passenger_key")
-    facts = lookup(
-        facts,
-        "dim_cabin",
-        [("cabin_class", "cabin_class"), ("aircraft_type", "aircraft_type"), ("seat", "seat")],
-        "cabin_key",
-        "cabin_key",
-    )
-    facts = lookup(
-        facts,
-        "dim_channel",
-        [("sales_channel", "sales_channel"), ("payment_method", "payment_method")],
-        "channel_key",
-        "channel_key",
-    )
-    facts = lookup(facts, "dim_airport", [("origin_airport", "airport_code")], "airport_key", "origin_key")
-    facts = lookup(facts, "dim_airport", [("destination_airport", "airport_code")], "airport_key", "destination_key")
-    facts = lookup(facts, "dim_time", [("departure_datetime", "instant")], "time_key", "departure_key")
-    facts = lookup(facts, "dim_time", [("arrival_datetime", "instant")], "time_key", "arrival_key")
-    facts = lookup(facts, "dim_time", [("booking_datetime", "instant")], "time_key", "booking_key")
-    return facts.select(*FACT_COLUMNS)
+    sizes = {name: d.rows for name, d in dims.items()}
+    hot = {name: d.hot for name, d in dims.items()}
+    return attach_keys(facts, loaded, sizes, hot).select(*FACT_COLUMNS)
 
 
 def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str | None = None) -> DataFrame:
-    """Clean ``raw`` booking lines and write the seven warehouse tables to ``folder``.
+    """Clean ``raw`` booking lines and write the seven warehouse tables under ``folder``.
 
-    Returns the load summary (table_name, row_count). A committed folder is
-    returned as it is, so a rerun on the same input leaves every table
-    unchanged.
+    The tables go to a new attempt folder; the commit marker in ``folder``
+    names it once every check passed. Returns the load summary (table_name,
+    row_count). A committed folder is returned as it is, so a rerun on the
+    same input leaves every table unchanged.
     """
     if is_committed(spark, folder):
         return read_commit(spark, folder).select(*SUMMARY_COLUMNS)
+    attempt = new_attempt(folder)
     if database:
-        ensure_tables(spark, folder, TABLE_SCHEMAS)
-        register_tables(spark, folder, database, WAREHOUSE_TABLES)
+        ensure_tables(spark, attempt, TABLE_SCHEMAS)
+        register_tables(spark, attempt, database, WAREHOUSE_TABLES)
 
     median = median_age(line_ages(raw))
     # One shuffle: range-partition the raw lines on (file, line), drop the
@@ -251,23 +265,23 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str |
     # ordered slices of the line key, which later gives fact_key for free.
     ranged = first_copy_per_line(raw.repartitionByRange(*LINE_KEY))
     cleaned = fill_age(standardise(null_missing(ranged)), median).select(*CLEAN_FLIGHT_COLUMNS)
-    clean_path = f"{folder}/clean_flights"
-    cleaned.sortWithinPartitions(*LINE_KEY).write.mode("overwrite").parquet(clean_path)
+    clean_path = f"{attempt}/clean_flights"
+    cleaned.sortWithinPartitions(*LINE_KEY).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     total = clean.count()
 
-    dims = dimension_members(clean, total, f"{folder}/_stage")
+    dims = dimension_members(clean, total, f"{attempt}/_stage")
     loaded: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
     for name, dim in dims.items():
-        shape_dimension(name, dim.table).write.mode("overwrite").parquet(f"{folder}/{name}")
-        loaded[name] = spark.read.parquet(f"{folder}/{name}")
+        shape_dimension(name, dim.table).write.mode("overwrite").parquet(f"{attempt}/{name}")
+        loaded[name] = spark.read.parquet(f"{attempt}/{name}")
         check_dimension(loaded[name], name, dim.key, list(dim.natural))
         counts[name] = dim.rows
 
     positioned = read_with_position(spark, clean_path, clean.schema)
     fact = build_fact(positioned, dims, loaded)
-    fact_path = f"{folder}/fact_flights"
+    fact_path = f"{attempt}/fact_flights"
     fact.write.mode("overwrite").parquet(fact_path)
     written = spark.read.parquet(fact_path)
 
@@ -279,7 +293,7 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str |
         raise ValueError(f"fact_flights has {counts['fact_flights']} rows for {total} cleaned rows; load not committed")
 
     summary = spark.createDataFrame([(n, int(counts[n])) for n in WAREHOUSE_TABLES], "table_name string, row_count bigint")
-    commit(spark, folder, summary)
+    commit(spark, folder, summary, attempt)
     return read_commit(spark, folder).select(*SUMMARY_COLUMNS)
 
 

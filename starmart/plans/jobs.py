@@ -20,8 +20,15 @@ from starmart.operators.dimensions import build_dimension, members
 from starmart.operators.joins import attach_key
 from starmart.operators.quality import check_dimension, duplicate_keys, foreign_key_report, profile_columns
 from starmart.sources.tables import JOB_SOURCE_COLUMNS, read_job_postings
-from starmart.sources.warehouse import ensure_tables
-from starmart.sources.workspace import commit, input_fingerprint, is_committed, read_commit, work_root
+from starmart.sources.workspace import (
+    commit,
+    committed_location,
+    input_fingerprint,
+    is_committed,
+    new_attempt,
+    read_commit,
+    work_root,
+)
 
 TITLED = (
     "country",
@@ -129,8 +136,12 @@ class JobsMart:
     spark: SparkSession
     folder: str
 
+    @property
+    def location(self) -> str:
+        return committed_location(self.spark, self.folder)
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return self.spark.read.parquet(f"{self.location}/{name}")
 
     def clean(self) -> DataFrame:
         return self.table("clean_jobs")
@@ -168,26 +179,26 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     """Clean ``raw`` postings and write the six dimensions, then the fact, then the commit marker."""
     if is_committed(spark, folder):
         return read_commit(spark, folder).select("table_name", "row_count")
-    ensure_tables(spark, folder, JOB_TABLE_SCHEMAS)
-    clean_path = f"{folder}/clean_jobs"
-    clean_jobs(raw).write.mode("overwrite").parquet(clean_path)
+    attempt = new_attempt(folder)
+    clean_path = f"{attempt}/clean_jobs"
+    clean_jobs(raw).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     total = clean.count()
 
     specs = _dimension_specs(clean)
     dims, loaded, counts = {}, {}, {}
     for name, (rows, natural, key, _) in specs.items():
-        dims[name] = build_dimension(name, rows, natural, key, f"{folder}/_stage/{name}", total)
+        dims[name] = build_dimension(name, rows, natural, key, f"{attempt}/_stage/{name}", total)
         cols = [p.strip().split(" ")[0] for p in JOB_TABLE_SCHEMAS[name].split(",")]
-        dims[name].table.select(*cols).write.mode("overwrite").parquet(f"{folder}/{name}")
-        loaded[name] = spark.read.parquet(f"{folder}/{name}")
+        dims[name].table.select(*cols).write.parquet(f"{attempt}/{name}")
+        loaded[name] = spark.read.parquet(f"{attempt}/{name}")
         check_dimension(loaded[name], name, key, natural)
         counts[name] = dims[name].rows
     years = clean.where(F.col("posting_year").isNotNull()).select("posting_year").distinct()
-    years.select(F.col("posting_year").cast("bigint").alias("date_key"), "posting_year").write.mode("overwrite").parquet(
-        f"{folder}/dim_job_date"
+    years.select(F.col("posting_year").cast("bigint").alias("date_key"), "posting_year").write.parquet(
+        f"{attempt}/dim_job_date"
     )
-    loaded["dim_job_date"] = spark.read.parquet(f"{folder}/dim_job_date")
+    loaded["dim_job_date"] = spark.read.parquet(f"{attempt}/dim_job_date")
     if duplicate_keys(loaded["dim_job_date"], ["posting_year"]).limit(1).count():
         raise ValueError("dim_job_date: posting_year is not unique")
     counts["dim_job_date"] = loaded["dim_job_date"].count()
@@ -209,14 +220,14 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
             facts = facts.withColumn(key, F.when(F.col(natural[0]).isNotNull(), F.col(key)))
     facts = facts.withColumn("date_key", F.col("posting_year").cast("bigint"))
     fact_cols = [p.strip().split(" ")[0] for p in JOB_TABLE_SCHEMAS["fact_jobs"].split(",")]
-    facts.select(*fact_cols).write.mode("overwrite").parquet(f"{folder}/fact_jobs")
-    written = spark.read.parquet(f"{folder}/fact_jobs")
+    facts.select(*fact_cols).write.parquet(f"{attempt}/fact_jobs")
+    written = spark.read.parquet(f"{attempt}/fact_jobs")
     _check_job_keys(written, loaded)
     counts["fact_jobs"] = written.count()
     if counts["fact_jobs"] != total:
         raise ValueError(f"fact_jobs has {counts['fact_jobs']} rows for {total} cleaned postings; load not committed")
     summary = spark.createDataFrame([(n, int(counts[n])) for n in JOB_TABLES], "table_name string, row_count bigint")
-    commit(spark, folder, summary)
+    commit(spark, folder, summary, attempt)
     return read_commit(spark, folder).select("table_name", "row_count")
 
 

@@ -139,7 +139,7 @@ def read_dashboard_slices(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -147,10 +147,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def write_audit_csv(df: DataFrame, path: str, null_text: str = "NaN") -> None:
-    """Write a headed CSV folder for human review: instants as ``yyyy-MM-dd HH:mm:ss``, nulls as ``null_text``."""
+    """Write a new headed CSV folder for human review: instants as ``yyyy-MM-dd HH:mm:ss``, nulls as ``null_text``."""
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", null_text)
         .option("emptyValue", "")
         .option("escape", '"')
@@ -167,6 +168,8 @@ def read_audit_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
         spark.read.schema(text_schema(columns))
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "\u0000never\u0000")
         .csv(path)
     )

@@ -21,7 +21,7 @@ def ensure_tables(spark: SparkSession, folder: str, schemas: Mapping[str, str])
     for name, ddl in schemas.items():
         path = f"{folder}/{name}"
         if not table_exists(spark, path):
-            spark.createDataFrame([], ddl).write.mode("overwrite").parquet(path)
+            spark.createDataFrame([], ddl).write.parquet(path)
 
 
 def register_tables(spark: SparkSession, folder: str, database: str, names) -> None:

@@ -6,15 +6,19 @@ it, else a ``starmart`` folder inside the session's ``spark.checkpoint.dir``
 (the cluster's shared checkpoint location). A local temporary folder is never
 chosen silently: without either setting the job stops and says so.
 
-A multi-table load is committed by writing a small marker table last. Readers
-trust a folder only when its marker exists, so a load that stopped half way
-is simply redone, and a finished one is never rewritten.
+A multi-table load writes into a fresh attempt folder and is committed by
+writing a small marker table last, naming that attempt. Readers trust a
+folder only through its marker, so a load that stopped half way is redone in
+a new attempt (never by deleting the old one), and a finished load is never
+rewritten.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "starmart.work.dir"
 COMMIT_MARKER = "_committed"
-SUMMARY_SCHEMA = "table_name string, row_count bigint"
+SUMMARY_SCHEMA = "table_name string, row_count bigint, location string"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -73,9 +77,21 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
-def commit(spark: SparkSession, folder: str, summary: DataFrame) -> None:
-    """Write the marker table (the load summary) that makes ``folder`` visible to readers."""
-    summary.coalesce(1).write.mode("overwrite").json(f"{folder}/{COMMIT_MARKER}")
+def new_attempt(folder: str) -> str:
+    """A folder under ``folder`` that no earlier run has used."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{folder}/attempt-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def commit(spark: SparkSession, folder: str, summary: DataFrame, location: str) -> None:
+    """Write the marker table (the load summary and where the load lives) that makes ``folder`` visible."""
+    summary.withColumn("location", F.lit(location)).coalesce(1).write.mode("errorifexists").json(
+        f"{folder}/{COMMIT_MARKER}"
+    )
+
+
+def committed_location(spark: SparkSession, folder: str) -> str:
+    return read_commit(spark, folder).select("location").first()[0]
 
 
 def read_commit(spark: SparkSession, folder: str) -> DataFrame:

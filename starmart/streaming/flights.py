@@ -18,6 +18,7 @@ counting them once are used:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -152,7 +153,8 @@ def monthly_kpis(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
     )
 
 
-def _write_snapshot(batch: DataFrame, sink: str) -> None:
+def _write_snapshot(batch: DataFrame, sink: str, epoch: int) -> None:
+    """Write the complete result of micro-batch ``epoch`` into its own new folder (a replay writes another one)."""
     batch.select(
         F.col("year").cast("int"),
         F.col("month").cast("int"),
@@ -160,11 +162,20 @@ def _write_snapshot(batch: DataFrame, sink: str) -> None:
         "total_delay",
         F.col("_cents").cast("double").alias("revenue"),
         "cancelled",
-    ).write.mode("overwrite").parquet(sink)
+    ).write.parquet(f"{sink}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+
+
+def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest complete snapshot: the highest epoch, and one attempt of it (replays of an epoch are equal)."""
+    snaps = spark.read.parquet(sink)
+    top = snaps.agg(F.max("epoch")).first()[0]
+    latest = snaps.where(F.col("epoch") == top)
+    first = latest.agg(F.min("attempt")).first()[0]
+    return latest.where(F.col("attempt") == first).drop("epoch", "attempt")
 
 
 def stream_monthly_kpis(spark: SparkSession, run: StreamRun, lateness: str = "1 day") -> DataFrame:
-    """Keep monthly KPIs current as files arrive; each micro-batch rewrites the full (small) result table.
+    """Keep monthly KPIs current as files arrive; each micro-batch writes the full (small) result table anew.
 
     The running totals live in the checkpointed state store, so a restart
     continues the counts instead of starting over or counting twice.
@@ -172,13 +183,13 @@ def stream_monthly_kpis(spark: SparkSession, run: StreamRun, lateness: str = "1
     query = (
         monthly_kpis(booking_stream(spark, run.landing, run.max_files), lateness)
         .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _epoch: _write_snapshot(df, run.sink))
+        .foreachBatch(lambda df, epoch: _write_snapshot(df, run.sink, epoch))
         .option("checkpointLocation", run.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _run_until_done(query)
-    return spark.read.parquet(run.sink)
+    return latest_snapshot(spark, run.sink)
 
 
 # --------------------------------------------------------------- late lines

@@ -16,7 +16,9 @@ from starmart.plans import customers as C
 from starmart.plans import flight_dashboard as D
 from starmart.plans import flight_quality as Q
 from starmart.plans import flight_reports as R
+from starmart.plans import incremental as I
 from starmart.plans import jobs as J
+from starmart.plans import publishing as P
 from starmart.plans.flight_cleaning import CLEAN_FLIGHT_COLUMNS
 from starmart.plans.flight_cleaning import clean_flights as _clean_flights
 from starmart.plans.flight_warehouse import flight_star
@@ -159,6 +161,45 @@ def approx_median_passenger_age(spark: SparkSession, source_dir: str) -> DataFra
     return Q.approx_median_passenger_age(read_flight_bookings(spark, source_dir))
 
 
+def incremental_flight_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Process the load requests in order against the booking lines; one row per run."""
+    return I.incremental_flight_load(spark, source_dir)
+
+
+def merge_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airport dimension after merging later files' codes into one built from earlier files."""
+    return I.merge_airport_members(spark, source_dir)
+
+
+# ------------------------------------------------------------------ publishing
+
+
+def flight_audit_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned rows written as a headed CSV folder (nulls as NaN), read back as text."""
+    wh = flight_star(spark, source_dir)
+    return P.flight_audit_export(wh, f"{wh.location}/exports/audit-{P.run_stamp()}")
+
+
+def flight_report_script(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled flight report run; one row per report table written."""
+    wh = flight_star(spark, source_dir)
+    raw = read_flight_bookings(spark, source_dir)
+    return P.flight_report_script(wh, raw, f"{wh.location}/reports/run-{P.run_stamp()}")
+
+
+def refresh_flight_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every aggregate table behind the flight dashboard, recomputed; one row per table."""
+    wh = flight_star(spark, source_dir)
+    slices = read_dashboard_slices(spark, source_dir)
+    return P.refresh_flight_dashboard(wh, slices, f"{wh.location}/dashboard/run-{P.run_stamp()}")
+
+
+def refresh_jobs_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every aggregate table behind the job-postings dashboard, recomputed; one row per table."""
+    mart = J.jobs_mart(spark, source_dir)
+    return P.refresh_jobs_dashboard(mart, f"{mart.location}/dashboard/run-{P.run_stamp()}")
+
+
 # ------------------------------------------------------------------ customers
 
 
