@@ -428,3 +428,59 @@ def approx_top_routes(wh: FlightWarehouse, support: float = 0.02) -> DataFrame:
         .select("origin", "destination", F.col("flights").cast("bigint"))
         .orderBy(F.desc("flights"), "origin", "destination")
     )
+
+
+def booking_lead_time_by_month(wh: FlightWarehouse) -> DataFrame:
+    """How far ahead flights are booked: per departure month, bookings with both instants and mean lead days.
+
+    Lead time is departure minus booking in days (fractional). Facts are
+    aggregated per (departure key, booking key) first; the pairs are labelled
+    with both instants, and the lead-time sums are combined per month.
+    """
+    pairs = (
+        wh.fact.where(F.col("departure_key").isNotNull() & F.col("booking_key").isNotNull())
+        .groupBy("departure_key", "booking_key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    times = wh.dim("time")
+    dep = times.select(F.col("time_key").alias("departure_key"), F.col("instant").alias("dep"), "year", "month")
+    book = times.select(F.col("time_key").alias("booking_key"), F.col("instant").alias("booked"))
+    lead_days = F.timestamp_diff("SECOND", F.col("booked"), F.col("dep")) / F.lit(86400.0)
+    return (
+        pairs.join(dep, "departure_key")
+        .join(book, "booking_key")
+        .groupBy("year", "month")
+        .agg(
+            F.sum("n").cast("bigint").alias("bookings"),
+            (F.sum(lead_days * F.col("n")) / F.sum("n")).alias("avg_lead_days"),
+        )
+        .select(F.col("year").cast("int"), F.col("month").cast("int"), "bookings", "avg_lead_days")
+        .orderBy("year", "month")
+    )
+
+
+def airline_on_time_performance(wh: FlightWarehouse) -> DataFrame:
+    """Per airline name: flown facts, share on time, share delayed, and mean delay of delayed flights."""
+    per_key = (
+        _flown(wh.fact)
+        .where(F.col("airline_key").isNotNull())
+        .groupBy("airline_key")
+        .agg(
+            F.count(F.lit(1)).alias("flown"),
+            F.count_if(F.col("status") == "ON_TIME").alias("on_time"),
+            F.count_if(F.col("status") == DELAYED).alias("delayed"),
+            F.sum(F.when(F.col("status") == DELAYED, F.col("delay_min"))).alias("_delay"),
+        )
+    )
+    by_name = (
+        per_key.join(_airlines(wh), "airline_key")
+        .groupBy("airline_name")
+        .agg(*[F.sum(c).alias(c) for c in ("flown", "on_time", "delayed", "_delay")])
+    )
+    return by_name.select(
+        "airline_name",
+        F.col("flown").cast("bigint").alias("flown"),
+        (F.col("on_time") / F.col("flown")).alias("on_time_share"),
+        (F.col("delayed") / F.col("flown")).alias("delayed_share"),
+        _mean("_delay", "delayed").alias("avg_delay_when_delayed"),
+    ).orderBy("airline_name")

@@ -410,3 +410,21 @@ SLICED_FACT_MEMBERS_SQL = _q(
     f""", {_SLICE_MATCH.strip()}
 SELECT slice_id, fact_key FROM sel"""
 )
+
+BOOKING_LEAD_TIME_BY_MONTH_SQL = _q(
+    """SELECT d.year, d.month, count(*)::BIGINT AS bookings,
+  avg(epoch(d_i.instant) - epoch(b.instant)) / 86400.0 AS avg_lead_days
+FROM dep d JOIN dim_time d_i ON d.departure_key = d_i.time_key JOIN dim_time b ON d.booking_key = b.time_key
+GROUP BY 1, 2"""
+)
+
+AIRLINE_ON_TIME_PERFORMANCE_SQL = _q(
+    """SELECT a.airline_name, count(*)::BIGINT AS flown,
+  count(*) FILTER (WHERE f.status = 'ON_TIME') / count(*) AS on_time_share,
+  count(*) FILTER (WHERE f.status = 'DELAYED') / count(*) AS delayed_share,
+  sum(f.delay_min) FILTER (WHERE f.status = 'DELAYED') / nullif(count(*) FILTER (WHERE f.status = 'DELAYED'), 0)
+    AS avg_delay_when_delayed
+FROM fact_flights f JOIN dim_airline a ON f.airline_key = a.airline_key
+WHERE f.status IS NOT NULL AND f.status <> 'CANCELLED'
+GROUP BY 1"""
+)

@@ -98,6 +98,8 @@ passenger_travel_summary = _on_star(R.passenger_travel_summary)
 approx_distinct_passengers_by_month = _on_star(R.approx_distinct_passengers_by_month)
 approx_delay_quantiles_by_airline = _on_star(R.approx_delay_quantiles_by_airline)
 approx_top_routes = _on_star(R.approx_top_routes)
+booking_lead_time_by_month = _on_star(R.booking_lead_time_by_month)
+airline_on_time_performance = _on_star(R.airline_on_time_performance)
 check_fact_foreign_keys = _on_star(Q.check_fact_foreign_keys)
 star_flat_consistency = _on_star(Q.star_flat_consistency)
 
