@@ -179,3 +179,37 @@ def sliced_fact_members(wh: FlightWarehouse, slices: DataFrame) -> DataFrame:
     facts = labelled_facts(wh, "fact_key")
     cond = [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in ("airline_name", "destination_code", "year", "month")]
     return facts.join(cells, cond).select("slice_id", "fact_key")
+
+
+def select_facts(
+    wh: FlightWarehouse,
+    airline_names=None,
+    destination_codes=None,
+    month_from: int | None = None,
+    month_to: int | None = None,
+    year: int | None = None,
+) -> DataFrame:
+    """Facts under one set of slicer choices; ``None`` means no filter on that attribute.
+
+    Each filter selects dimension members and keeps the facts whose key is
+    among them (a left semi join); the filters combine with AND. A fact whose
+    key is null fails every filter on that key. Adaptive execution
+    broadcasts whichever member list turns out small.
+    """
+    facts = wh.fact
+    if airline_names is not None:
+        chosen = wh.dim("airline").where(F.col("airline_name").isin(list(airline_names))).select("airline_key")
+        facts = facts.join(chosen, "airline_key", "left_semi")
+    if destination_codes is not None:
+        chosen = wh.dim("airport").where(F.col("airport_code").isin(list(destination_codes)))
+        facts = facts.join(chosen.select(F.col("airport_key").alias("destination_key")), "destination_key", "left_semi")
+    if month_from is not None or month_to is not None or year is not None:
+        times = wh.dim("time")
+        if month_from is not None or month_to is not None:
+            lo = 1 if month_from is None else month_from
+            hi = 12 if month_to is None else month_to
+            times = times.where(F.col("month").between(lo, hi))
+        if year is not None:
+            times = times.where(F.col("year") == year)
+        facts = facts.join(times.select(F.col("time_key").alias("departure_key")), "departure_key", "left_semi")
+    return facts

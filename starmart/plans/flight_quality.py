@@ -16,7 +16,8 @@ from starmart.functions import (
     parse_whole_number,
     swapped_reading_used,
 )
-from starmart.operators.aggregates import top_k
+from starmart.functions import to_money
+from starmart.operators.aggregates import top_k, top_n_per_group
 from starmart.operators.quality import foreign_key_report, length_report, profile_columns
 from starmart.plans import flight_reports as R
 from starmart.plans.flight_cleaning import INSTANT_COLUMNS, LINE_KEY, distinct_lines, line_ages, null_missing
@@ -270,27 +271,37 @@ CONSISTENCY_REPORTS = (
 
 def _flat_reports(wh: FlightWarehouse) -> dict[str, DataFrame]:
     """The consistency reports recomputed on cleaned rows, with each dimension's kept attribute per natural key."""
-    from starmart.functions import to_money
-    from starmart.operators.aggregates import top_n_per_group
 
     clean = wh.clean()
     kept_gender = wh.dim("passenger").select("passenger_id", "gender")
-    kept_name = wh.dim("airline").select("airline_code", "airline_name")
+    kept_name = wh.dim("airline").select("airline_code", F.col("airline_name").alias("kept"))
     flown = clean.where(F.col("status").isNotNull() & (F.col("status") != R.CANCELLED))
-    routes = (
+    # Cleaned rows are aggregated on their natural keys first; only those
+    # aggregates meet the dimensions for the kept attribute.
+    per_route = (
         flown.where(F.col("airline_code").isNotNull() & F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull())
-        .join(kept_name.withColumnRenamed("airline_name", "kept"), "airline_code")
+        .groupBy("airline_code", "origin_airport", "destination_airport")
+        .agg(F.sum(to_money("ticket_price_usd_est")).alias("_c"), F.count(F.lit(1)).alias("_n"))
+    )
+    routes = (
+        per_route.join(kept_name, "airline_code")
         .groupBy(F.col("kept").alias("airline_name"), F.col("origin_airport").alias("origin"), F.col("destination_airport").alias("destination"))
-        .agg(F.sum(to_money("ticket_price_usd_est")).cast("double").alias("revenue"), F.count(F.lit(1)).alias("flights"))
+        .agg(F.sum("_c").cast("double").alias("revenue"), F.sum("_n").cast("bigint").alias("flights"))
     )
-    revenue = (
+    per_code = (
         clean.where(F.col("airline_code").isNotNull())
-        .join(kept_name.withColumnRenamed("airline_name", "kept"), "airline_code")
-        .groupBy(F.col("kept").alias("airline_name"))
+        .groupBy("airline_code")
         .agg(F.sum(to_money("ticket_price_usd_est")).alias("_c"), F.count("ticket_price_usd_est").alias("_n"))
+    )
+    revenue = (
+        per_code.join(kept_name, "airline_code")
+        .groupBy(F.col("kept").alias("airline_name"))
+        .agg(F.sum("_c").alias("_c"), F.sum("_n").alias("_n"))
         .select("airline_name", F.col("_c").cast("double").alias("revenue"),
                 F.try_divide(F.col("_c").cast("double"), F.when(F.col("_n") > 0, F.col("_n")).cast("double")).alias("avg_price"))
     )
+    per_passenger = clean.where(F.col("passenger_id").isNotNull()).groupBy("passenger_id").agg(F.count(F.lit(1)).alias("_n"))
+    genders = per_passenger.join(kept_gender, "passenger_id").groupBy("gender").agg(F.sum("_n").cast("bigint").alias("flights"))
     dep = clean.where(F.col("departure_datetime").isNotNull()).select(
         F.year("departure_datetime").alias("year"), F.month("departure_datetime").alias("month")
     )
@@ -304,10 +315,7 @@ def _flat_reports(wh: FlightWarehouse) -> dict[str, DataFrame]:
             [F.desc("flights"), F.asc("airport_code")],
             5,
         ),
-        "flights_by_gender": clean.where(F.col("passenger_id").isNotNull())
-        .join(kept_gender, "passenger_id")
-        .groupBy("gender")
-        .agg(F.count(F.lit(1)).alias("flights")),
+        "flights_by_gender": genders,
         "revenue_by_airline": revenue,
         "top_routes_per_airline": top_n_per_group(
             routes, ["airline_name"], [F.desc_nulls_last("revenue"), F.asc("origin"), F.asc("destination")], 3, "route_rank"

@@ -13,7 +13,7 @@ means are such a sum over the count of non-null values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import to_money
@@ -378,21 +378,28 @@ def passenger_travel_summary(wh: FlightWarehouse) -> DataFrame:
     )
 
 
-def approx_distinct_passengers_by_month(wh: FlightWarehouse, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct passengers per departure month (relative error ``rsd``).
+def approx_distinct_passengers_by_month(wh: FlightWarehouse, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct passengers per departure month from mergeable HyperLogLog sketches.
 
-    Facts are first reduced to distinct (departure key, passenger key)
-    pairs per partition by the partial aggregate, then sketched per month.
+    The fact is reduced to one sketch per departure instant with map-side
+    partial aggregation, so only sketches (not fact rows) meet the time
+    dimension; the sketches of a month are then unioned and estimated. With
+    ``lg_config_k`` 14 the relative standard error is about 0.8%.
     """
-    pairs = (
+    per_instant = (
         wh.fact.where(F.col("passenger_key").isNotNull() & F.col("departure_key").isNotNull())
-        .select("departure_key", "passenger_key")
-        .join(_months(wh), "departure_key")
+        .groupBy("departure_key")
+        .agg(F.hll_sketch_agg("passenger_key", lg_config_k).alias("_sketch"))
     )
     return (
-        pairs.groupBy("year", "month")
-        .agg(F.approx_count_distinct("passenger_key", rsd).cast("bigint").alias("distinct_passengers"))
-        .select(F.col("year").cast("int"), F.col("month").cast("int"), "distinct_passengers")
+        per_instant.join(_months(wh), "departure_key")
+        .groupBy("year", "month")
+        .agg(F.hll_union_agg("_sketch", True).alias("_sketch"))
+        .select(
+            F.col("year").cast("int"),
+            F.col("month").cast("int"),
+            F.hll_sketch_estimate("_sketch").cast("bigint").alias("distinct_passengers"),
+        )
         .orderBy("year", "month")
     )
 
@@ -414,14 +421,14 @@ def approx_top_routes(wh: FlightWarehouse, support: float = 0.02) -> DataFrame:
     """Directed routes carrying at least ``support`` of all flown facts.
 
     Route counts are aggregated on the surrogate keys with map-side partial
-    aggregation; the number of routes is bounded by airports squared, so the
-    counts are exact (which meets any heavy-hitter error bound) at the cost
-    of one small shuffle.
+    aggregation; routes are bounded by airports squared, so the counts are
+    exact (which meets any heavy-hitter error bound). The total is one
+    number, computed first and used as a literal threshold.
     """
     flown = _flown(wh.fact).where(F.col("origin_key").isNotNull() & F.col("destination_key").isNotNull())
+    total = flown.count()
     per_route = flown.groupBy("origin_key", "destination_key").agg(F.count(F.lit(1)).alias("flights"))
-    total = F.sum("flights").over(Window.partitionBy())
-    heavy = per_route.withColumn("_n", total).where(F.col("flights") >= F.lit(support) * F.col("_n"))
+    heavy = per_route.where(F.col("flights") >= F.lit(support * total))
     return (
         heavy.join(_airports(wh, "origin_key", "origin"), "origin_key")
         .join(_airports(wh, "destination_key", "destination"), "destination_key")

@@ -22,12 +22,15 @@ changes nothing and a load that stopped half way is redone from the start.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import format_time_of_day
+from starmart.operators.concurrent import run_side_by_side
 from starmart.operators.dimensions import Dimension, build_dimension, members
 from starmart.operators.joins import attach_key
 from starmart.operators.keys import number_rows, read_with_position
@@ -119,8 +122,9 @@ class FlightWarehouse:
     spark: SparkSession
     folder: str
 
-    @property
+    @cached_property
     def location(self) -> str:
+        """The attempt folder the commit marker names (read once)."""
         return committed_location(self.spark, self.folder)
 
     def table(self, name: str) -> DataFrame:
@@ -209,14 +213,16 @@ FACT_LOOKUPS: tuple[tuple[str, tuple[tuple[str, str], ...], str], ...] = (
 
 
 def dimension_members(clean: DataFrame, total: int, stage: str) -> dict[str, Dimension]:
-    """The six dimensions of the star, keyed and staged under ``stage``."""
-    dims = {}
-    for spec in DIMENSION_SPECS:
-        rows = members(spec.source_rows(clean), list(spec.natural), list(spec.attributes))
-        dims[spec.name] = build_dimension(
-            spec.name, rows, spec.natural, spec.key, f"{stage}/{spec.name}", total, spec.extra()
-        )
-    return dims
+    """The six dimensions of the star, keyed and staged under ``stage`` (built side by side)."""
+
+    def build(spec: DimensionSpec) -> Callable[[], Dimension]:
+        def run() -> Dimension:
+            rows = members(spec.source_rows(clean), list(spec.natural), list(spec.attributes))
+            return build_dimension(spec.name, rows, spec.natural, spec.key, f"{stage}/{spec.name}", total, spec.extra())
+
+        return run
+
+    return run_side_by_side({spec.name: build(spec) for spec in DIMENSION_SPECS})
 
 
 def shape_dimension(name: str, table: DataFrame) -> DataFrame:
@@ -271,13 +277,17 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str |
     total = clean.count()
 
     dims = dimension_members(clean, total, f"{attempt}/_stage")
-    loaded: dict[str, DataFrame] = {}
-    counts: dict[str, int] = {}
-    for name, dim in dims.items():
-        shape_dimension(name, dim.table).write.mode("overwrite").parquet(f"{attempt}/{name}")
-        loaded[name] = spark.read.parquet(f"{attempt}/{name}")
-        check_dimension(loaded[name], name, dim.key, list(dim.natural))
-        counts[name] = dim.rows
+    def publish(name: str, dim: Dimension) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            shape_dimension(name, dim.table).write.mode("overwrite").parquet(f"{attempt}/{name}")
+            written = spark.read.parquet(f"{attempt}/{name}")
+            check_dimension(written, name, dim.key, list(dim.natural))
+            return written
+
+        return run
+
+    loaded = run_side_by_side({name: publish(name, dim) for name, dim in dims.items()})
+    counts: dict[str, int] = {name: dim.rows for name, dim in dims.items()}
 
     positioned = read_with_position(spark, clean_path, clean.schema)
     fact = build_fact(positioned, dims, loaded)

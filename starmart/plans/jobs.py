@@ -11,11 +11,13 @@ years accept ``2021.0``, and yes/no flags accept yes/true/1 and no/false/0.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import null_if_empty, parse_decimal, parse_whole_number, strip_hidden, title_case, trim_text
+from starmart.operators.concurrent import run_side_by_side
 from starmart.operators.dimensions import build_dimension, members
 from starmart.operators.joins import attach_key
 from starmart.operators.quality import check_dimension, duplicate_keys, foreign_key_report, profile_columns
@@ -136,8 +138,9 @@ class JobsMart:
     spark: SparkSession
     folder: str
 
-    @property
+    @cached_property
     def location(self) -> str:
+        """The attempt folder the commit marker names (read once)."""
         return committed_location(self.spark, self.folder)
 
     def table(self, name: str) -> DataFrame:
@@ -186,14 +189,21 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     total = clean.count()
 
     specs = _dimension_specs(clean)
-    dims, loaded, counts = {}, {}, {}
-    for name, (rows, natural, key, _) in specs.items():
-        dims[name] = build_dimension(name, rows, natural, key, f"{attempt}/_stage/{name}", total)
-        cols = [p.strip().split(" ")[0] for p in JOB_TABLE_SCHEMAS[name].split(",")]
-        dims[name].table.select(*cols).write.parquet(f"{attempt}/{name}")
-        loaded[name] = spark.read.parquet(f"{attempt}/{name}")
-        check_dimension(loaded[name], name, key, natural)
-        counts[name] = dims[name].rows
+    def build(name, rows, natural, key):
+        def run():
+            dim = build_dimension(name, rows, natural, key, f"{attempt}/_stage/{name}", total)
+            cols = [p.strip().split(" ")[0] for p in JOB_TABLE_SCHEMAS[name].split(",")]
+            dim.table.select(*cols).write.parquet(f"{attempt}/{name}")
+            written = spark.read.parquet(f"{attempt}/{name}")
+            check_dimension(written, name, key, natural)
+            return dim, written
+
+        return run
+
+    built = run_side_by_side({name: build(name, rows, natural, key) for name, (rows, natural, key, _) in specs.items()})
+    dims = {name: b[0] for name, b in built.items()}
+    loaded = {name: b[1] for name, b in built.items()}
+    counts = {name: d.rows for name, d in dims.items()}
     years = clean.where(F.col("posting_year").isNotNull()).select("posting_year").distinct()
     years.select(F.col("posting_year").cast("bigint").alias("date_key"), "posting_year").write.parquet(
         f"{attempt}/dim_job_date"

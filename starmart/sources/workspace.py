@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import pathlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -48,14 +49,27 @@ def work_root(spark: SparkSession) -> str:
     return checkpoint.rstrip("/") + "/starmart"
 
 
+def _code_digest() -> str:
+    """A digest of this library's source, so tables built by other code are never reused."""
+    digest = hashlib.sha256()
+    package = pathlib.Path(__file__).resolve().parent.parent
+    for source in sorted(package.rglob("*.py")):
+        digest.update(source.relative_to(package).as_posix().encode())
+        digest.update(source.read_bytes())
+    return digest.hexdigest()
+
+
+CODE_DIGEST = _code_digest()
+
+
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short digest of the files under ``paths`` (name, size, modification time).
+    """A short digest of the files under ``paths`` (name, size, modification time) and of this library's code.
 
     The listing comes from Spark's ``binaryFile`` source with only metadata
     columns selected, so file contents are never read. One row per file
     reaches the Spark driver, which is what any file scan lists anyway.
     """
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(CODE_DIGEST.encode())
     for path in paths:
         listing = (
             spark.read.format("binaryFile")
