@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from starmart.functions import format_time_of_day
 from starmart.operators.concurrent import run_side_by_side
 from starmart.operators.dimensions import Dimension, build_dimension, members
-from starmart.operators.joins import attach_key
+from starmart.operators.joins import attach_key, broadcast_row_limit
 from starmart.operators.keys import number_rows, read_with_position
 from starmart.operators.quality import check_dimension, dense_key_violations
 from starmart.plans.flight_cleaning import (
@@ -234,10 +234,29 @@ def shape_dimension(name: str, table: DataFrame) -> DataFrame:
 
 
 def attach_keys(facts: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int], hot: dict[str, DataFrame]) -> DataFrame:
-    """Resolve the nine dimension keys of cleaned rows (see :data:`FACT_LOOKUPS`)."""
+    """Resolve the nine dimension keys of cleaned rows that carry a unique ``fact_key``.
+
+    Dimensions under the broadcast limit are joined straight onto the wide
+    rows (map side, no shuffle). Each larger dimension is looked up on a
+    narrow projection (fact_key and the natural key) with the skew-split
+    join, and the narrow results are joined back on ``fact_key``; all of
+    them share that join key, so the wide rows are shuffled once, not once
+    per big lookup.
+    """
+    limit = broadcast_row_limit(facts)
+    big = []
     for dim_name, pairs, out in FACT_LOOKUPS:
         key = next(s.key for s in DIMENSION_SPECS if s.name == dim_name)
-        facts = attach_key(facts, dims[dim_name], list(pairs), key, out, dim_rows=sizes[dim_name], hot_values=hot.get(dim_name))
+        if sizes[dim_name] <= limit:
+            facts = attach_key(facts, dims[dim_name], list(pairs), key, out, dim_rows=sizes[dim_name])
+        else:
+            narrow = facts.select("fact_key", *[f for f, _ in pairs])
+            looked_up = attach_key(
+                narrow, dims[dim_name], list(pairs), key, out, dim_rows=sizes[dim_name], hot_values=hot.get(dim_name)
+            )
+            big.append(looked_up.select("fact_key", out))
+    for keys in big:
+        facts = facts.join(keys, "fact_key", "left")
     return facts
 
 
