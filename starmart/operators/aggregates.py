@@ -37,10 +37,6 @@ def with_share(df: DataFrame, count_col: str, share_col: str = "share") -> DataF
     return df.withColumn(share_col, F.try_divide(F.col(count_col).cast("double"), total.cast("double")))
 
 
-def count_rows(df: DataFrame, label: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias("table_name"), "row_count")
-
-
 def preview(df: DataFrame, key, n: int = 5) -> DataFrame:
     """The first ``n`` rows by ``key``: a repeatable look at a table before and after cleaning."""
     keys = [key] if isinstance(key, str) else list(key)

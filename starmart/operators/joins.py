@@ -67,10 +67,3 @@ def attach_key(
     hot_rows = marked.where(F.col(flag)).drop(flag).join(F.broadcast(hot_lookup), cond(), "left").drop(*tmp)
     cold_rows = marked.where(F.col(flag).isNull()).drop(flag).join(lookup, cond(), "left").drop(*tmp)
     return hot_rows.unionByName(cold_rows)
-
-
-def semi_filter(facts: DataFrame, members: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Keep facts whose natural key appears in ``members`` (a slicer selection)."""
-    tmp = [f"__sel_{i}" for i in range(len(pairs))]
-    sel = members.select(*[F.col(d).alias(t) for (_, d), t in zip(pairs, tmp)])
-    return facts.join(F.broadcast(sel), [F.col(f) == F.col(t) for (f, _), t in zip(pairs, tmp)], "left_semi")

@@ -37,7 +37,6 @@ from starmart.sources.tables import FLIGHT_SOURCE_COLUMNS
 
 LINE_KEY = ("source_file", "line_no")
 INSTANT_COLUMNS = ("departure_datetime", "arrival_datetime", "booking_datetime")
-PRICE_COLUMNS = ("ticket_price", "ticket_price_usd_est")
 GENDER_SYNONYMS = {"MASCULINO": "M", "FEMENINO": "F"}
 UNKNOWN = "Unknown"
 

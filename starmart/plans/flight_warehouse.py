@@ -268,6 +268,19 @@ def build_fact(clean_positioned: DataFrame, dims: dict[str, Dimension], loaded:
     return attach_keys(facts, loaded, sizes, hot).select(*FACT_COLUMNS)
 
 
+# Codes that identify small dimensions, with their declared lengths; a longer
+# value means a broken export, and the load stops before any dimension is written.
+GATED_CODE_LENGTHS = {"origin_airport": 10, "destination_airport": 10, "airline_code": 10}
+
+
+def reject_overlong_codes(clean: DataFrame) -> None:
+    """Raise when a gated code column holds a value longer than its declared length (one aggregate)."""
+    row = clean.agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in GATED_CODE_LENGTHS.items()]).first()
+    bad = {c: row[c] for c in GATED_CODE_LENGTHS if row[c]}
+    if bad:
+        raise ValueError(f"values exceed their declared length: {bad}; load not committed")
+
+
 def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str | None = None) -> DataFrame:
     """Clean ``raw`` booking lines and write the seven warehouse tables under ``folder``.
 
@@ -294,6 +307,7 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str |
     cleaned.sortWithinPartitions(*LINE_KEY).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     total = clean.count()
+    reject_overlong_codes(clean)
 
     dims = dimension_members(clean, total, f"{attempt}/_stage")
     def publish(name: str, dim: Dimension) -> Callable[[], DataFrame]:

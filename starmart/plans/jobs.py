@@ -81,7 +81,6 @@ JOB_TABLE_SCHEMAS = {
         "reskilling_required boolean"
     ),
 }
-JOB_DIMENSIONS = tuple(n for n in JOB_TABLE_SCHEMAS if n.startswith("dim_"))
 JOB_TABLES = tuple(JOB_TABLE_SCHEMAS)
 
 

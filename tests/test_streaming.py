@@ -12,6 +12,7 @@ from starmart.streaming import flights as S
 RECEIVED = dt.datetime(2024, 3, 10, 8, 0, 0)
 
 
+# Booking lines below are made up for the tests: a few columns set, the rest null.
 def _line(file, line_no, departure, status="ON_TIME", price="100,50", booked="2024-01-01 10:00:00", received=RECEIVED):
     row = {c: None for c in S.RAW_SCHEMA.fieldNames()}
     row.update(
