@@ -102,11 +102,28 @@ def null_missing(raw: DataFrame, columns=FLIGHT_SOURCE_COLUMNS) -> DataFrame:
     return raw.select(*[null_if_missing(F.col(c)).alias(c) if c in cols else F.col(c) for c in raw.columns])
 
 
-def standardise(lines: DataFrame) -> DataFrame:
+# Columns parsed from text into another type; a present value that does not
+# parse becomes null and is counted as a parse failure.
+PARSED_COLUMNS = (
+    "departure_datetime",
+    "arrival_datetime",
+    "booking_datetime",
+    "passenger_age",
+    "ticket_price",
+    "ticket_price_usd_est",
+    "duration_min",
+    "delay_min",
+    "bags_total",
+    "bags_checked",
+)
+
+
+def standardise(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed, standardised rows from lines whose missing cells are already null.
 
     ``passenger_age`` is parsed but not yet filled; ``received_at`` is kept
-    when present.
+    when present. With ``keep_text`` the text of every parsed column is kept
+    as ``_text_<column>`` so parse failures can be counted in the same pass.
     """
     c = F.col
     out = {
@@ -142,9 +159,31 @@ def standardise(lines: DataFrame) -> DataFrame:
     cols = [expr.alias(name) for name, expr in out.items()]
     if "received_at" in lines.columns:
         cols.append(F.col("received_at"))
+    if keep_text:
+        cols += [F.col(c).alias(f"_text_{c}") for c in PARSED_COLUMNS]
     return lines.select(*cols)
 
 
+def parse_failure_counts(standardised: DataFrame) -> list:
+    """Aggregates counting, per parsed column, values present as text and values that failed to parse.
+
+    ``duration_min`` and ``delay_min`` are filled with 0 after parsing, so a
+    failure there is text present whose parse is null before the fill; the
+    comparison uses the text column and the plain-decimal test.
+    """
+    from starmart.functions import is_plain_decimal
+
+    aggs = []
+    for c in PARSED_COLUMNS:
+        text = F.col(f"_text_{c}")
+        if c in ("duration_min", "delay_min"):
+            failed = text.isNotNull() & ~is_plain_decimal(text)
+        else:
+            failed = text.isNotNull() & F.col(c).isNull()
+        aggs += [F.count(text).alias(f"present__{c}"), F.count_if(failed).alias(f"failed__{c}")]
+    return aggs
+
+
 def median_age(standardised: DataFrame) -> float | None:
     """Exact interpolated median of the parsed ages, over booking lines (not distinct passengers).
 

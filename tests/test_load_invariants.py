@@ -41,3 +41,20 @@ def test_rerun_returns_the_committed_load_unchanged(spark, sf001, scratch):
     second = load_star(spark, raw, folder).collect()
     assert sorted(first) == sorted(second)
     assert FlightWarehouse(spark, folder).location == location
+
+
+def test_parse_failures_counted_during_the_load_match_the_reports(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from starmart import tasks
+    from starmart.plans.flight_warehouse import flight_star
+
+    during = {r.column_name: (r.present, r.failed) for r in flight_star(spark, sf001).parse_failures().collect()}
+    numeric = tasks.numeric_parse_failures(spark, sf001).where(F.col("table_name") == "flight_bookings")
+    for r in numeric.collect():
+        assert during[r.column_name] == (r.present, r.failed), r.column_name
+    instants = tasks.timestamp_parse_failures(spark, sf001).groupBy("column_name").agg(
+        F.sum("present").alias("present"), F.sum("failed").alias("failed")
+    )
+    for r in instants.collect():
+        assert during[r.column_name] == (r.present, r.failed), r.column_name
