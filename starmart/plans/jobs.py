@@ -186,6 +186,9 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     clean_jobs(raw).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     total = clean.count()
+    # Repeats are kept in the mart and reported beside it, with the null profile.
+    duplicate_job_ids(raw).write.parquet(f"{attempt}/duplicate_job_ids")
+    job_null_profile(raw).write.parquet(f"{attempt}/job_null_profile")
 
     specs = _dimension_specs(clean)
     def build(name, rows, natural, key):

@@ -206,7 +206,8 @@ def refresh_jobs_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.clean_customers(read_customer_records(spark, source_dir))
+    """Deduplicated, validated and normalised customers, read from the table the cleaning wrote."""
+    return C.stored_clean_customers(spark, source_dir)
 
 
 def customer_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,18 +215,19 @@ def customer_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def customer_spend_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.customer_spend_by_city(C.clean_customers(read_customer_records(spark, source_dir)))
+    return C.customer_spend_by_city(C.stored_clean_customers(spark, source_dir))
 
 
 def customer_signups_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.customer_signups_by_month(C.clean_customers(read_customer_records(spark, source_dir)))
+    return C.customer_signups_by_month(C.stored_clean_customers(spark, source_dir))
 
 
 # ----------------------------------------------------------------------- jobs
 
 
 def clean_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return J.clean_jobs(read_job_postings(spark, source_dir))
+    """Cleaned postings (repeats kept), read from the table the job-postings load wrote."""
+    return J.jobs_mart(spark, source_dir).clean()
 
 
 def duplicate_job_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,7 +262,7 @@ fact_jobs = _jobs_table("fact_jobs")
 
 def _on_jobs(report):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return report(J.clean_jobs(read_job_postings(spark, source_dir)))
+        return report(J.jobs_mart(spark, source_dir).clean())
 
     run.__name__ = report.__name__
     run.__doc__ = report.__doc__
