@@ -98,15 +98,27 @@ def new_attempt(folder: str) -> str:
 
 
 def commit(spark: SparkSession, folder: str, summary: DataFrame, location: str) -> None:
-    """Write the marker table (the load summary and where the load lives) that makes ``folder`` visible."""
-    summary.withColumn("location", F.lit(location)).coalesce(1).write.mode("errorifexists").json(
-        f"{folder}/{COMMIT_MARKER}"
-    )
+    """Write the marker table (the load summary and where the load lives) that makes ``folder`` visible.
+
+    When another job committed the same folder first, its load stays the
+    visible one; this attempt is simply left unused.
+    """
+    try:
+        summary.withColumn("location", F.lit(location)).coalesce(1).write.mode("errorifexists").json(
+            f"{folder}/{COMMIT_MARKER}"
+        )
+    except Exception:
+        if not is_committed(spark, folder):
+            raise
 
 
 def committed_location(spark: SparkSession, folder: str) -> str:
-    return read_commit(spark, folder).select("location").first()[0]
+    """The committed attempt folder (the smallest, should two equal loads have committed at once)."""
+    marker = spark.read.schema(SUMMARY_SCHEMA).json(f"{folder}/{COMMIT_MARKER}")
+    return marker.agg(F.min("location")).first()[0]
 
 
 def read_commit(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(SUMMARY_SCHEMA).json(f"{folder}/{COMMIT_MARKER}")
+    """The load summary of the committed attempt."""
+    marker = spark.read.schema(SUMMARY_SCHEMA).json(f"{folder}/{COMMIT_MARKER}")
+    return marker.where(F.col("location") == F.lit(committed_location(spark, folder)))
