@@ -218,13 +218,21 @@ FACT_LOOKUPS: tuple[tuple[str, tuple[tuple[str, str], ...], str], ...] = (
 )
 
 
-def dimension_members(clean: DataFrame, total: int, stage: str) -> dict[str, Dimension]:
-    """The six dimensions of the star, keyed and staged under ``stage`` (built side by side)."""
+def dimension_members(
+    clean: DataFrame, total: int, stage: str, publish: Callable[[Dimension], DataFrame] | None = None
+) -> dict[str, tuple[Dimension, DataFrame | None]]:
+    """The six dimensions of the star, keyed and staged under ``stage``, built side by side.
+
+    With ``publish``, each dimension is written and checked by the same
+    thread right after it is built, so a slow dimension does not hold back
+    the others' writes.
+    """
 
-    def build(spec: DimensionSpec) -> Callable[[], Dimension]:
-        def run() -> Dimension:
+    def build(spec: DimensionSpec) -> Callable[[], tuple[Dimension, DataFrame | None]]:
+        def run() -> tuple[Dimension, DataFrame | None]:
             rows = members(spec.source_rows(clean), list(spec.natural), list(spec.attributes))
-            return build_dimension(spec.name, rows, spec.natural, spec.key, f"{stage}/{spec.name}", total, spec.extra())
+            dim = build_dimension(spec.name, rows, spec.natural, spec.key, f"{stage}/{spec.name}", total, spec.extra())
+            return dim, (publish(dim) if publish else None)
 
         return run
 
@@ -324,17 +332,15 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str |
     total = clean.count()
     reject_overlong_codes(clean)
 
-    dims = dimension_members(clean, total, f"{attempt}/_stage")
-    def publish(name: str, dim: Dimension) -> Callable[[], DataFrame]:
-        def run() -> DataFrame:
-            shape_dimension(name, dim.table).write.mode("overwrite").parquet(f"{attempt}/{name}")
-            written = spark.read.parquet(f"{attempt}/{name}")
-            check_dimension(written, name, dim.key, list(dim.natural))
-            return written
-
-        return run
+    def publish(dim: Dimension) -> DataFrame:
+        shape_dimension(dim.name, dim.table).write.mode("overwrite").parquet(f"{attempt}/{dim.name}")
+        written = spark.read.parquet(f"{attempt}/{dim.name}")
+        check_dimension(written, dim.name, dim.key, list(dim.natural))
+        return written
 
-    loaded = run_side_by_side({name: publish(name, dim) for name, dim in dims.items()})
+    built = dimension_members(clean, total, f"{attempt}/_stage", publish)
+    dims = {name: b[0] for name, b in built.items()}
+    loaded = {name: b[1] for name, b in built.items()}
     counts: dict[str, int] = {name: dim.rows for name, dim in dims.items()}
 
     positioned = read_with_position(spark, clean_path, clean.schema)
