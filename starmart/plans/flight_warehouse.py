@@ -53,6 +53,7 @@ from starmart.sources.workspace import (
     commit,
     committed_location,
     input_fingerprint,
+    table_root,
     is_committed,
     new_attempt,
     read_commit,
@@ -364,7 +365,7 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str |
 def warehouse_folder(spark: SparkSession, raw: DataFrame) -> str:
     """The folder holding the warehouse built from ``raw``'s input files."""
     files = raw.inputFiles()
-    return f"{work_root(spark)}/flight_warehouse/{input_fingerprint(spark, *files)}"
+    return f"{work_root(spark)}/flight_warehouse/{input_fingerprint(spark, table_root(files))}"
 
 
 def flight_star(spark: SparkSession, source_dir: str) -> FlightWarehouse:

@@ -26,6 +26,7 @@ from starmart.sources.workspace import (
     commit,
     committed_location,
     input_fingerprint,
+    table_root,
     is_committed,
     new_attempt,
     read_commit,
@@ -260,7 +261,7 @@ def _check_job_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> None:
 
 
 def jobs_folder(spark: SparkSession, raw: DataFrame) -> str:
-    return f"{work_root(spark)}/jobs_mart/{input_fingerprint(spark, *raw.inputFiles())}"
+    return f"{work_root(spark)}/jobs_mart/{input_fingerprint(spark, table_root(raw.inputFiles()))}"
 
 
 def jobs_mart(spark: SparkSession, source_dir: str) -> JobsMart:

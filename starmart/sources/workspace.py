@@ -19,6 +19,7 @@ import datetime as dt
 import hashlib
 import json
 import pathlib
+import posixpath
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -62,6 +63,18 @@ def _code_digest() -> str:
 CODE_DIGEST = _code_digest()
 
 
+def table_root(files: list[str]) -> str:
+    """The folder holding all of a table's files (the file itself for a one-file table)."""
+    if len(files) == 1:
+        return files[0]
+    return posixpath.commonpath(files) if all("://" not in f for f in files) else _common_uri(files)
+
+
+def _common_uri(files: list[str]) -> str:
+    scheme, _, rest = files[0].partition("://")
+    return f"{scheme}://" + posixpath.commonpath([f.partition("://")[2] for f in files])
+
+
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short digest of the files under ``paths`` (name, size, modification time) and of this library's code.
 
