@@ -128,3 +128,12 @@ UNION ALL SELECT 'dim_job_seniority', count(*) FROM dim_job_seniority
 UNION ALL SELECT 'dim_job_company', count(*) FROM dim_job_company
 UNION ALL SELECT 'dim_job_date', count(*) FROM dim_job_date
 UNION ALL SELECT 'fact_jobs', count(*) FROM fact_jobs"""
+
+AI_SKILL_DEMAND_BY_YEAR_SQL = f"""WITH {CLEAN_JOBS_CTES},
+pieces AS (
+  SELECT DISTINCT rowid_ AS r, posting_year, {_trim('s')} AS skill
+  FROM (SELECT row_number() OVER () AS rowid_, posting_year, unnest(string_split(ai_skills, ';')) AS s
+        FROM clean WHERE posting_year IS NOT NULL AND ai_skills IS NOT NULL)
+)
+SELECT posting_year, skill, count(*)::BIGINT AS postings
+FROM pieces WHERE length(skill) > 0 AND skill <> 'None' GROUP BY 1, 2"""

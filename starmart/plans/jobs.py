@@ -365,3 +365,25 @@ def approx_salary_quantiles_by_industry(clean: DataFrame, accuracy: int = 10000)
         .select("industry", "jobs", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
         .orderBy("industry")
     )
+
+
+def ai_skill_demand_by_year(clean: DataFrame) -> DataFrame:
+    """Postings naming each AI skill, per posting year.
+
+    ``ai_skills`` lists skills separated by ``;``; each is trimmed, empty
+    pieces and the placeholder ``None`` are dropped, and a skill named twice
+    in one posting counts once for it.
+    """
+    skills = F.array_distinct(
+        F.filter(
+            F.transform(F.split(F.col("ai_skills"), ";"), lambda s: trim_text(s)),
+            lambda s: (F.length(s) > 0) & (s != F.lit("None")),
+        )
+    )
+    return (
+        clean.where(F.col("posting_year").isNotNull() & F.col("ai_skills").isNotNull())
+        .select("posting_year", F.explode(skills).alias("skill"))
+        .groupBy("posting_year", "skill")
+        .agg(F.count(F.lit(1)).alias("postings"))
+        .orderBy("posting_year", F.desc("postings"), "skill")
+    )

@@ -279,3 +279,4 @@ jobs_kpis = _on_jobs(J.jobs_kpis)
 jobs_ai_by_region_year = _on_jobs(J.jobs_ai_by_region_year)
 salary_by_industry_seniority = _on_jobs(J.salary_by_industry_seniority)
 approx_salary_quantiles_by_industry = _on_jobs(J.approx_salary_quantiles_by_industry)
+ai_skill_demand_by_year = _on_jobs(J.ai_skill_demand_by_year)

@@ -34,6 +34,7 @@ CASES = [
     ("dim_job_date", tasks.dim_job_date, J.DIM_JOB_DATE_SQL),
     ("fact_jobs", tasks.fact_jobs, J.FACT_JOBS_SQL),
     ("load_jobs_mart", tasks.load_jobs_mart, J.LOAD_JOBS_MART_SQL),
+    ("ai_skill_demand_by_year", tasks.ai_skill_demand_by_year, J.AI_SKILL_DEMAND_BY_YEAR_SQL),
 ]
 
 
