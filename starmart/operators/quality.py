@@ -122,11 +122,11 @@ def foreign_key_report(
 
 def length_report(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Per column: the declared length, non-null values checked, and values longer than the limit."""
-    aggs = [F.lit(1).alias("_one")]
-    for i, (c, _) in enumerate(limits.items()):
+    aggs = []
+    for i, (c, n) in enumerate(limits.items()):
         aggs.append(F.count(F.col(c)).alias(f"checked__{i}"))
-        aggs.append(F.count_if(F.length(F.col(c)) > limits[c]).alias(f"long__{i}"))
-    wide = df.agg(*aggs[1:])
+        aggs.append(F.count_if(F.length(F.col(c)) > n).alias(f"long__{i}"))
+    wide = df.agg(*aggs)
     return wide.select(
         F.explode(
             F.array(

@@ -67,13 +67,13 @@ def check_column_lengths(clean: DataFrame, raw: DataFrame) -> DataFrame:
     Plus one row per bag-count column: values present in the raw lines that
     do not parse as integers.
     """
-    stacked_cols = {}
-    for name, (_, sources) in DECLARED_LENGTHS.items():
-        stacked_cols[name] = sources
-    # Airport codes come from two columns; each is checked under one name.
-    lengths = {f"{name}__{i}": DECLARED_LENGTHS[name][0] for name, srcs in stacked_cols.items() for i, _ in enumerate(srcs)}
-    renamed = clean.select(*[F.col(src).alias(f"{name}__{i}") for name, srcs in stacked_cols.items() for i, src in enumerate(srcs)])
-    per_source = length_report(renamed, lengths).withColumn("column_name", F.regexp_replace("column_name", "__[0-9]+$", ""))
+    # A warehouse column may gather values from several cleaned columns (an
+    # airport code is an origin or a destination): each source is checked
+    # under its own alias, then the counts are added up per warehouse column.
+    sources = [(name, i, src) for name, (_, srcs) in DECLARED_LENGTHS.items() for i, src in enumerate(srcs)]
+    renamed = clean.select(*[F.col(src).alias(f"{name}__{i}") for name, i, src in sources])
+    limits = {f"{name}__{i}": DECLARED_LENGTHS[name][0] for name, i, _ in sources}
+    per_source = length_report(renamed, limits).withColumn("column_name", F.regexp_replace("column_name", "__[0-9]+$", ""))
     text_rows = per_source.groupBy("column_name", "max_length").agg(
         F.sum("checked").cast("bigint").alias("checked"), F.sum("too_long").cast("bigint").alias("too_long")
     ).select("column_name", "max_length", "checked", "too_long", F.lit(0).cast("bigint").alias("not_integer"))
