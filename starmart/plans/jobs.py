@@ -20,7 +20,7 @@ from starmart.functions import null_if_empty, parse_decimal, parse_whole_number,
 from starmart.operators.concurrent import run_side_by_side
 from starmart.operators.dimensions import build_dimension, members
 from starmart.operators.joins import attach_key
-from starmart.operators.quality import check_dimension, duplicate_keys, foreign_key_report, profile_columns
+from starmart.operators.quality import check_dimension, dense_key_violations, duplicate_keys, profile_columns
 from starmart.sources.tables import JOB_SOURCE_COLUMNS, read_job_postings
 from starmart.sources.workspace import (
     commit,
@@ -235,7 +235,7 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     fact_cols = [p.strip().split(" ")[0] for p in JOB_TABLE_SCHEMAS["fact_jobs"].split(",")]
     facts.select(*fact_cols).write.parquet(f"{attempt}/fact_jobs")
     written = spark.read.parquet(f"{attempt}/fact_jobs")
-    _check_job_keys(written, loaded)
+    _check_job_keys(written, loaded, counts)
     counts["fact_jobs"] = written.count()
     if counts["fact_jobs"] != total:
         raise ValueError(f"fact_jobs has {counts['fact_jobs']} rows for {total} cleaned postings; load not committed")
@@ -254,10 +254,21 @@ JOB_KEY_ROLES = {
 }
 
 
-def _check_job_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> None:
-    bad = foreign_key_report(fact, dims, JOB_KEY_ROLES).where(F.col("dangling_keys") > 0).collect()
+def _check_job_keys(fact: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int]) -> None:
+    """Raise when a non-null fact key names no dimension row.
+
+    Five dimensions hold exactly the keys 1..n (checked when written), so one
+    aggregate over the fact's key columns settles them; the date dimension is
+    keyed by the year, so its distinct fact keys are anti-joined with it.
+    """
+    dense_roles = {r: v for r, v in JOB_KEY_ROLES.items() if r != "date"}
+    bad = dense_key_violations(fact, sizes, dense_roles)
+    years = fact.where(F.col("date_key").isNotNull()).select("date_key").distinct()
+    missing = years.join(dims["dim_job_date"].select("date_key"), "date_key", "left_anti").count()
+    if missing:
+        bad["date"] = missing
     if bad:
-        raise ValueError("fact_jobs has keys naming no dimension row: " + ", ".join(r["role"] for r in bad))
+        raise ValueError(f"fact_jobs has keys naming no dimension row: {bad}; load not committed")
 
 
 def jobs_folder(spark: SparkSession, raw: DataFrame) -> str:
