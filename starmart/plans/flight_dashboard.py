@@ -113,17 +113,21 @@ def _slice_values(slices: DataFrame) -> DataFrame:
     return out
 
 
-def selected_cells(wh: FlightWarehouse, slices: DataFrame) -> DataFrame:
-    """(slice_id, cell attributes, cell measures) for every cell a slice selects."""
-    cells = _cell_variants(slice_cells(wh))
+def selected_cells(wh: FlightWarehouse, slices: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """(slice_id, cell attributes, cell measures) for every cell a slice selects.
+
+    ``cells`` may be a stored result of :func:`slice_cells`, so several slice
+    reports share one pass over the fact.
+    """
+    cells = _cell_variants(cells if cells is not None else slice_cells(wh))
     return _slice_values(slices).join(cells, MATCH_COLS).select(
         "slice_id", "airline_name", "destination_code", "year", "month", *MEASURES
     )
 
 
-def sliced_kpis(wh: FlightWarehouse, slices: DataFrame) -> DataFrame:
+def sliced_kpis(wh: FlightWarehouse, slices: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """Per slice: selected flights, total delay, mean price and mean duration (null over no facts)."""
-    per_slice = selected_cells(wh, slices).groupBy("slice_id").agg(*[F.sum(m).alias(m) for m in MEASURES])
+    per_slice = selected_cells(wh, slices, cells).groupBy("slice_id").agg(*[F.sum(m).alias(m) for m in MEASURES])
     out = slices.select("slice_id").join(per_slice, "slice_id", "left")
     return out.select(
         "slice_id",
@@ -136,10 +140,10 @@ def sliced_kpis(wh: FlightWarehouse, slices: DataFrame) -> DataFrame:
     ).orderBy("slice_id")
 
 
-def dash_top_destinations(wh: FlightWarehouse, slices: DataFrame, k: int = 5) -> DataFrame:
+def dash_top_destinations(wh: FlightWarehouse, slices: DataFrame, k: int = 5, cells: DataFrame | None = None) -> DataFrame:
     """Per slice, its ``k`` busiest destination codes (ties by code), ranked 1..k."""
     per_dest = (
-        selected_cells(wh, slices)
+        selected_cells(wh, slices, cells)
         .where(F.col("destination_code").isNotNull())
         .groupBy("slice_id", "destination_code")
         .agg(F.sum("flights").cast("bigint").alias("flights"))
@@ -150,10 +154,10 @@ def dash_top_destinations(wh: FlightWarehouse, slices: DataFrame, k: int = 5) ->
     ).orderBy("slice_id", "dest_rank")
 
 
-def dash_revenue_by_airline(wh: FlightWarehouse, slices: DataFrame) -> DataFrame:
+def dash_revenue_by_airline(wh: FlightWarehouse, slices: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """Per slice and airline name, ticket revenue (exact cents, as double) of the selected facts."""
     return (
-        selected_cells(wh, slices)
+        selected_cells(wh, slices, cells)
         .where(F.col("airline_name").isNotNull())
         .groupBy("slice_id", "airline_name")
         .agg(F.sum("_cents").cast("double").alias("revenue"))

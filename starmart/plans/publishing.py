@@ -81,7 +81,14 @@ def flight_report_script(wh: FlightWarehouse, raw: DataFrame, folder: str) -> Da
 
 
 def refresh_flight_dashboard(wh: FlightWarehouse, slices: DataFrame, folder: str) -> DataFrame:
-    """Recompute every aggregate table behind the flight dashboard into the new folder ``folder``."""
+    """Recompute every aggregate table behind the flight dashboard into the new folder ``folder``.
+
+    The slice cells are written first and the three slice tables are derived
+    from the written cells, so the fact is read once for all of them.
+    """
+    spark = wh.spark
+    cells_summary = _write_all(spark, folder, {"slice_cells": lambda: D.slice_cells(wh)})
+    cells = spark.read.parquet(f"{folder}/slice_cells")
     tables = {
         "flights_by_month": lambda: R.flights_by_month(wh),
         "delay_by_month": lambda: R.delay_by_month(wh),
@@ -92,12 +99,11 @@ def refresh_flight_dashboard(wh: FlightWarehouse, slices: DataFrame, folder: str
         "avg_price_by_month": lambda: R.avg_price_by_month(wh),
         "avg_duration_by_month": lambda: R.avg_duration_by_month(wh),
         "top_destinations": lambda: R.top_destinations(wh),
-        "slice_cells": lambda: D.slice_cells(wh),
-        "sliced_kpis": lambda: D.sliced_kpis(wh, slices),
-        "dash_top_destinations": lambda: D.dash_top_destinations(wh, slices),
-        "dash_revenue_by_airline": lambda: D.dash_revenue_by_airline(wh, slices),
+        "sliced_kpis": lambda: D.sliced_kpis(wh, slices, cells),
+        "dash_top_destinations": lambda: D.dash_top_destinations(wh, slices, cells=cells),
+        "dash_revenue_by_airline": lambda: D.dash_revenue_by_airline(wh, slices, cells),
     }
-    return _write_all(wh.spark, folder, tables)
+    return cells_summary.unionByName(_write_all(spark, folder, tables))
 
 
 def refresh_jobs_dashboard(mart: J.JobsMart, folder: str) -> DataFrame:
