@@ -88,7 +88,8 @@ def title_case(c: Column | str) -> Column:
     """
     c = _col(c)
     runs = F.regexp_extract_all(c, F.lit(LETTER_RUNS_PATTERN), 0)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
+    # initcap on a single run title-cases its first character and lowers the rest.
+    cased = F.transform(runs, lambda r: F.initcap(r))
     return F.when(c.rlike(INNER_RUN_START_PATTERN), F.array_join(cased, "")).otherwise(F.initcap(c))
 
 
