@@ -133,3 +133,13 @@ def test_instants_in_the_accepted_layouts(spark, text, expected):
 )
 def test_customer_dates_day_first_then_month_first(spark, text, expected):
     assert one(spark, lambda c: parse_date(c, CUSTOMER_DATE_FORMATS), text) == expected
+
+
+def test_instants_do_not_depend_on_the_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York (clocks jump to 03:00); the wall-clock value stays.
+        assert one(spark, parse_instant, "2024-03-10 02:30:00") == dt.datetime(2024, 3, 10, 2, 30)
+        assert one(spark, parse_instant, "03-10-2024 02:30 AM") == dt.datetime(2024, 3, 10, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
