@@ -46,12 +46,12 @@ def _close(a, b, rel=1e-9):
 
 
 def assert_same_rows(spark_df, sql: str, source_dir: str, rel: float = 1e-9):
-    """The Spark result equals the reference result: same columns, same rows in any order."""
+    """The Spark result equals the DuckDB result: same columns, same rows in any order."""
     ref_cols, ref_rows = run_reference(sql, source_dir)
     got_cols = spark_df.columns
     assert list(got_cols) == list(ref_cols), (got_cols, ref_cols)
     got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
     ref = sorted((tuple(_norm(v) for v in r) for r in ref_rows), key=_key)
-    assert len(got) == len(ref), f"{len(got)} rows from Spark, {len(ref)} from the reference"
+    assert len(got) == len(ref), f"{len(got)} rows from Spark, {len(ref)} from DuckDB"
     for g, r in zip(got, ref):
-        assert all(_close(a, b, rel) for a, b in zip(g, r)), f"spark {g} != reference {r}"
+        assert all(_close(a, b, rel) for a, b in zip(g, r)), f"spark {g} != duckdb {r}"
