@@ -118,12 +118,11 @@ PARSED_COLUMNS = (
 )
 
 
-def standardise(lines: DataFrame, keep_text: bool = False) -> DataFrame:
+def standardise(lines: DataFrame) -> DataFrame:
     """Typed, standardised rows from lines whose missing cells are already null.
 
     ``passenger_age`` is parsed but not yet filled; ``received_at`` is kept
-    when present. With ``keep_text`` the text of every parsed column is kept
-    as ``_text_<column>`` so parse failures can be counted in the same pass.
+    when present.
     """
     c = F.col
     out = {
@@ -159,29 +158,36 @@ def standardise(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     cols = [expr.alias(name) for name, expr in out.items()]
     if "received_at" in lines.columns:
         cols.append(F.col("received_at"))
-    if keep_text:
-        cols += [F.col(c).alias(f"_text_{c}") for c in PARSED_COLUMNS]
     return lines.select(*cols)
 
 
-def parse_failure_counts(standardised: DataFrame) -> list:
-    """Aggregates counting, per parsed column, values present as text and values that failed to parse.
+def parsed_value(column: str, text) -> F.Column:
+    """The typed value of a parsed column, before any fill (null where missing or unparseable)."""
+    if column in INSTANT_COLUMNS:
+        return parse_instant(text, FLIGHT_INSTANT_FORMATS)
+    if column in ("bags_total", "bags_checked"):
+        return parse_whole_number(text)
+    return parse_decimal(text)
 
-    ``duration_min`` and ``delay_min`` are filled with 0 after parsing, so a
-    failure there is text present whose parse is null before the fill; the
-    comparison uses the text column and the plain-decimal test.
-    """
-    from starmart.functions import is_plain_decimal
 
-    aggs = []
+def age_and_parse_profile(raw: DataFrame) -> tuple[float | None, list[tuple[str, int, int]]]:
+    """Exact median age and, per parsed column, values present and values failing to parse.
+
+    Both come from one aggregate over the distinct booking lines, reading
+    only the line key and the parsed columns. Only one row of numbers
+    reaches the Spark driver.
+    """
+    lines = null_missing(distinct_lines(raw, PARSED_COLUMNS), PARSED_COLUMNS)
+    aggs = [F.median(parsed_value("passenger_age", F.col("passenger_age"))).alias("median_age")]
     for c in PARSED_COLUMNS:
-        text = F.col(f"_text_{c}")
-        if c in ("duration_min", "delay_min"):
-            failed = text.isNotNull() & ~is_plain_decimal(text)
-        else:
-            failed = text.isNotNull() & F.col(c).isNull()
-        aggs += [F.count(text).alias(f"present__{c}"), F.count_if(failed).alias(f"failed__{c}")]
-    return aggs
+        text = F.col(c)
+        aggs += [
+            F.count(text).alias(f"present__{c}"),
+            F.count_if(text.isNotNull() & parsed_value(c, text).isNull()).alias(f"failed__{c}"),
+        ]
+    row = lines.agg(*aggs).first()
+    profile = [(c, int(row[f"present__{c}"]), int(row[f"failed__{c}"])) for c in PARSED_COLUMNS]
+    return row["median_age"], profile
 
 
 def median_age(standardised: DataFrame) -> float | None:

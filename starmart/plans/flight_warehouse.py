@@ -26,7 +26,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import format_time_of_day
@@ -38,13 +38,10 @@ from starmart.operators.quality import check_dimension, dense_key_violations
 from starmart.plans.flight_cleaning import (
     CLEAN_FLIGHT_COLUMNS,
     LINE_KEY,
-    PARSED_COLUMNS,
+    age_and_parse_profile,
     fill_age,
     first_copy_per_line,
-    line_ages,
-    median_age,
     null_missing,
-    parse_failure_counts,
     standardise,
 )
 from starmart.sources.tables import read_flight_bookings
@@ -311,24 +308,20 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str |
         ensure_tables(spark, attempt, TABLE_SCHEMAS)
         register_tables(spark, attempt, database, WAREHOUSE_TABLES)
 
-    median = median_age(line_ages(raw))
+    # One aggregate over the distinct lines gives the median age for the fill
+    # and the per-column parse failures kept with the load.
+    median, parse_profile = age_and_parse_profile(raw)
     # One shuffle: range-partition the raw lines on (file, line), drop the
     # repeated copies inside each partition (the range partitioning already
     # clusters equal lines), clean, sort and write. The written files are
     # ordered slices of the line key, which later gives fact_key for free.
     ranged = first_copy_per_line(raw.repartitionByRange(*LINE_KEY))
-    typed = standardise(null_missing(ranged), keep_text=True)
-    # Parse failures are counted while the cleaned rows are written (one pass).
-    failures = Observation("parse_failures")
-    observed = typed.observe(failures, *parse_failure_counts(typed))
-    cleaned = fill_age(observed, median).select(*CLEAN_FLIGHT_COLUMNS)
+    cleaned = fill_age(standardise(null_missing(ranged)), median).select(*CLEAN_FLIGHT_COLUMNS)
     clean_path = f"{attempt}/clean_flights"
     cleaned.sortWithinPartitions(*LINE_KEY).write.parquet(clean_path)
-    counts_row = failures.get
-    spark.createDataFrame(
-        [(c, int(counts_row[f"present__{c}"]), int(counts_row[f"failed__{c}"])) for c in PARSED_COLUMNS],
-        "column_name string, present bigint, failed bigint",
-    ).coalesce(1).write.parquet(f"{attempt}/parse_failures")
+    spark.createDataFrame(parse_profile, "column_name string, present bigint, failed bigint").coalesce(1).write.parquet(
+        f"{attempt}/parse_failures"
+    )
     clean = spark.read.parquet(clean_path)
     total = clean.count()
     reject_overlong_codes(clean)
