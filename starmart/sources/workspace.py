@@ -3,8 +3,10 @@
 Every table a job writes lives under a shared folder that all executors and
 the Spark driver can reach. It is ``starmart.work.dir`` when the session sets
 it, else a ``starmart`` folder inside the session's ``spark.checkpoint.dir``
-(the cluster's shared checkpoint location). A local temporary folder is never
-chosen silently: without either setting the job stops and says so.
+(the cluster's shared checkpoint location). Without either setting a session
+that runs on one machine (master ``local``) gets a temporary folder; on a
+cluster, where every executor would write to its own disk, the job stops and
+says so.
 
 A multi-table load writes into a fresh attempt folder and is committed by
 writing a small marker table last, naming that attempt. Readers trust a
@@ -20,6 +22,8 @@ import hashlib
 import json
 import pathlib
 import posixpath
+import re
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -42,6 +46,9 @@ def work_root(spark: SparkSession) -> str:
             checkpoint = spark.sparkContext.getCheckpointDir()
         except Exception:
             checkpoint = None
+    if not checkpoint and re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
+        spark.conf.set(WORK_DIR_CONF, tempfile.mkdtemp(prefix="starmart-"))
+        return spark.conf.get(WORK_DIR_CONF)
     if not checkpoint:
         raise RuntimeError(
             f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a folder shared by the cluster; "
