@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import mixing, rendezvous, simhash
-from starmart.llm.shared import materialise
+from starmart.llm import chunked_bpe, minhash, mixing, rendezvous, simhash, streaming_dedup, toxicity, warc
+from starmart.llm.neighbours import Pairs, Row, compare_neighbours
+from starmart.llm.shared import materialise, new_folder
 from starmart.sources.tables import read_table
 
 SHARDS = 24
@@ -40,3 +44,92 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash of four-word shingles and the group that up to four differing bits link it to."""
     groups = simhash.near_duplicates(read_table(spark, source_dir, "documents"), width=4, most=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page as its WARC record has it, after writing all pages to archives and reading those back."""
+    pages = read_table(spark, source_dir, "pages")
+    payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
+    folder = new_folder(spark, "warc")
+    warc.write_archives(warc.mark_revisits(payloads), folder)
+    records = warc.read_archives(spark, folder, payloads=False).where("is_last")
+    return records.select(
+        warc.page_number(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_number(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def word_tokenizer() -> str:
+    """The lower-case word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def tokenize_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to."""
+    documents = read_table(spark, source_dir, "documents")
+    tokens = chunked_bpe.token_digests(F.col("text"), word_tokenizer())
+    return documents.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
+
+
+def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, which one of those with the same text (white space aside) stays."""
+    groups = streaming_dedup.exact_duplicates(read_table(spark, source_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """The third of all documents that no model sees in training."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
+    """The model fitted on labelled documents that are not held out."""
+    labels = read_table(spark, source_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.train(read_table(spark, source_dir, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity score of every document."""
+    documents = read_table(spark, source_dir, "documents")
+    score = toxicity.score(F.col("text"), toxicity_model(spark, source_dir))
+    scored = documents.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
+def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MinHash fingerprints of every document and of its edited text, and how alike they and the next document are.
+
+    The edited text ends in the beginning of the next document instead of in its own last quarter.
+    """
+
+    def compare(pairs: Pairs) -> list[Row]:
+        if not pairs:
+            return []
+        texts = [row["text"] or "" for row, _ in pairs]
+        following = [near["text"] or "" for _, near in pairs]
+        quarter = [len(text) // 4 for text in texts]
+        edited = [text[: len(text) - n] + after[:n] for text, after, n in zip(texts, following, quarter)]
+        own, changed = minhash.signatures(texts + following[-1:]), minhash.signatures(edited)
+        near_edited, near_next = minhash.likeness(own[:-1], changed), minhash.likeness(own[:-1], own[1:])
+        return [
+            {
+                "doc_id": row["doc_id"],
+                "n_chars": len(text),
+                "edited_sha256": hashlib.sha256(new.encode("utf-8", "replace")).hexdigest(),
+                "fingerprint": own[i].tobytes().hex(),
+                "edited_fingerprint": changed[i].tobytes().hex(),
+                "near_edited": float(near_edited[i]),
+                "near_next": float(near_next[i]),
+            }
+            for i, ((row, _), text, new) in enumerate(zip(pairs, texts, edited))
+        ]
+
+    schema = (
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double"
+    )
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return compare_neighbours(documents, ["doc_id"], "text", compare, schema)
