@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import chunked_bpe, minhash, mixing, rendezvous, simhash, streaming_dedup, toxicity, warc
+from starmart.llm import chunked_bpe, minhash, mixing, page_text, rendezvous, simhash, streaming_dedup, toxicity, warc
 from starmart.llm.neighbours import Pairs, Row, compare_neighbours
 from starmart.llm.shared import materialise, new_folder
 from starmart.sources.tables import read_table
@@ -133,3 +133,29 @@ def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return compare_neighbours(documents, ["doc_id"], "text", compare, schema)
+
+
+def extract_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, without the frame it shares with the page next to it on its host."""
+
+    def compare(pairs: Pairs) -> list[Row]:
+        lines: dict[int, list[page_text.Line]] = {}
+        for row in (row for pair in pairs for row in pair if row):
+            if id(row) not in lines:
+                lines[id(row)] = page_text.text_lines(row["html"])
+        texts = [page_text.main_text(lines[id(row)], near and lines[id(near)]) for row, near in pairs]
+        return [
+            {"page_id": row["page_id"], "url": row["url"], "text": text, "n_chars": len(text)}
+            for (row, _), text in zip(pairs, texts)
+        ]
+
+    address = r"^\w[\w+.-]*://([^/?#]*)([^?#]*)"
+    pages = read_table(spark, source_dir, "pages").select(
+        F.lower(F.regexp_extract("url", address, 1)).alias("host"),
+        F.regexp_extract("url", address, 2).alias("path"),
+        "page_id",
+        "url",
+        "html",
+    )
+    schema = "page_id long, url string, text string, n_chars long"
+    return compare_neighbours(pages, ["host", "path", "page_id"], "html", compare, schema, group="host")

@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 from starmart.llm.shared import materialise, new_folder
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# The state lives on disk. Without preallocated log files, a store of few entries takes little space.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 ARRIVAL = "doc_id long, located string, n_points long, digest string"
 
 
@@ -78,8 +82,9 @@ def _run_to_end(spark: SparkSession, groups: DataFrame, folder: str) -> None:
     def store(changed: DataFrame, epoch: int) -> None:
         changed.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(f"{folder}/groups")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             groups.writeStream.outputMode("update")
@@ -89,7 +94,8 @@ def _run_to_end(spark: SparkSession, groups: DataFrame, folder: str) -> None:
             .start()
         )
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
 
 

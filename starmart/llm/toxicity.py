@@ -55,9 +55,9 @@ def core(word: str) -> str:
 
 
 def subwords(word: str) -> np.ndarray:
-    """Buckets of a :func:`core` framed by its ends, and of its character n-grams."""
+    """Buckets of the character n-grams of a :func:`core` framed by its ends."""
     framed = f"<{word}>"
-    grams = [framed[i : i + n] for n in GRAMS for i in range(len(framed) - n + 1)] + [f"={framed}"]
+    grams = [framed[i : i + n] for n in GRAMS for i in range(len(framed) - n + 1)] or [framed]
     return np.array([zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams])
 
 
