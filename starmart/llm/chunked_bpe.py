@@ -9,7 +9,7 @@ space bounds it on both sides. From there on its tokens agree with those of the
 whole text, because this kind of tokenizer (see :func:`load_tokenizer`) never
 forms a token across white space.
 
-Every worker process keeps its own chunks and pieces, within fixed limits, so
+Every worker process keeps its own chunks and words, within fixed limits, so
 memory does not grow with the corpus and no text is shuffled.
 """
 
@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from array import array
-from collections.abc import Iterator
+import os
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,32 +30,42 @@ WINDOW_STEPS = 4  # the hash covers 2**4 bytes
 CUT_EVERY = 1024  # bytes between cuts, on average
 BASE = np.uint32(0x9E3779B1)
 CUT_MASK = np.uint32((CUT_EVERY - 1) << 12)
-# Limits of what a worker remembers.
-CHUNK_CHARS = 8_000_000
-PIECES = 400_000
+# Limits of what a worker remembers, and bytes of text whose new words are encoded in one call.
+CHUNK_BYTES = 8_000_000
+WORDS = 400_000
+BATCH_BYTES = 1_000_000
 
 Encoded = tuple[bytes, str]  # token ids as little-endian 32-bit numbers; the tokens joined by spaces
 
+FIELDS = {
+    "n_tokens": ("long", lambda ids, decoded: len(ids) // 4),
+    "ids": ("array<int>", lambda ids, decoded: np.frombuffer(ids, "<i4")),
+    "decoded": ("string", lambda ids, decoded: decoded),
+    "ids_sha256": ("string", lambda ids, decoded: hashlib.sha256(ids).hexdigest()),
+    "decoded_sha256": ("string", lambda ids, decoded: hashlib.sha256(decoded.encode()).hexdigest()),
+}
+
 
 @functools.lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> Tokenizer:
     """A tokenizer file of the tokenizers library, without truncation and padding.
 
     It must drop white space and split on it, so that a text's tokens are those
-    of its pieces between white space, and decode by joining tokens with spaces.
+    of its words, and decode by joining tokens with spaces. It uses one thread,
+    since every Spark task has one core.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = ["one", "two,", "3"]
-    apart = [i for p in probe for i in tokenizer.encode(p, add_special_tokens=False).ids]
+    apart = [i for word in ("one", "two,", "3") for i in tokenizer.encode(word, add_special_tokens=False).ids]
     if tokenizer.encode("one \n two,\t3 ", add_special_tokens=False).ids != apart or tokenizer.decoder is not None:
         raise ValueError(f"{path} is not a tokenizer that splits on white space and decodes to spaced tokens")
     return tokenizer
 
 
 def cut_points(data: bytes) -> np.ndarray:
-    """Byte positions after which a text is cut, from a rolling hash of the 16 bytes up to each."""
+    """Byte positions at which a text is cut, from a rolling hash of the 16 bytes before each."""
     rolling = np.frombuffer(data, np.uint8).astype(np.uint32)
     factor = BASE
     for step in range(WINDOW_STEPS):
@@ -66,101 +76,109 @@ def cut_points(data: bytes) -> np.ndarray:
     return np.flatnonzero((rolling & CUT_MASK) == 0) + (1 << WINDOW_STEPS)
 
 
+def chunks(data: bytes) -> list[bytes]:
+    """The text between its cuts."""
+    ends = [*cut_points(data).tolist(), len(data)]
+    return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class ChunkEncoder:
-    """Encodes whole texts, remembering chunks and the pieces between white space."""
+    """Encodes whole texts, remembering chunks and the words they are made of."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         names = {number: name for name, number in tokenizer.get_vocab(with_added_tokens=True).items()}
         self.token = [names.get(i, "") for i in range(max(names) + 1)]
         self.chunks: dict[bytes, Encoded] = {}
-        self.chunk_chars = 0
-        self.pieces: dict[bytes, Encoded] = {}
-
-    def encode(self, text: str | None) -> Encoded:
-        """The tokens of ``text``; null counts as empty."""
-        data = (text or "").encode("utf-8", "replace")
+        self.chunk_bytes = 0
+        self.words: dict[bytes, Encoded] = {}
+
+    def encode(self, texts: Sequence[str | None]) -> Iterator[Encoded]:
+        """The tokens of every text; null counts as empty."""
+        waiting: list[list[bytes]] = []
+        size = 0
+        for text in texts:
+            data = (text or "").encode("utf-8", "replace")
+            waiting.append(chunks(data))
+            size += len(data)
+            if size > BATCH_BYTES:
+                yield from self._encode_all(waiting)
+                waiting, size = [], 0
+        yield from self._encode_all(waiting)
+
+    def _encode_all(self, cut_texts: list[list[bytes]]) -> Iterator[Encoded]:
+        """Encode the new words of all texts in one call, then put every text together."""
+        unseen = (text for text in cut_texts if any(chunk not in self.chunks for chunk in text))
+        self._learn({word for text in unseen for word in b"".join(text).split()})
+        yield from map(self._assemble, cut_texts)
+
+    def _assemble(self, text: list[bytes]) -> Encoded:
         parts: list[Encoded] = []
-        held = b""  # the join: what follows the last white space so far
-        start = 0
-        for end in [*cut_points(data).tolist(), len(data)]:
-            chunk, start = data[start:end], end
-            known = self.chunks.get(chunk)
-            first, last = _outer_spaces(chunk)
+        join = b""
+        for chunk in text:
+            first, last = outer_spaces(chunk)
             if first < 0:
-                held += chunk
+                join += chunk
                 continue
-            join = held + chunk[:first]
-            if join:
-                parts.append(self._pieces([join]))
-            if known is None:
-                known = self._remember(chunk, self._pieces(chunk[first:last].split()))
-            parts.append(known)
-            held = chunk[last + 1 :]
-        if held:
-            parts.append(self._pieces([held]))
-        return b"".join(p[0] for p in parts), " ".join(p[1] for p in parts if p[1])
-
-    def _remember(self, chunk: bytes, encoded: Encoded) -> Encoded:
-        if self.chunk_chars > CHUNK_CHARS:
+            if join or first:
+                parts.append(self._tokens([join + chunk[:first]]))
+            inside = self.chunks.get(chunk)
+            if inside is None:
+                inside = self._tokens(chunk[first:last].split())
+                self._remember(chunk, inside)
+            parts.append(inside)
+            join = chunk[last + 1 :]
+        if join:
+            parts.append(self._tokens([join]))
+        return b"".join([ids for ids, _ in parts]), " ".join([decoded for _, decoded in parts if decoded])
+
+    def _remember(self, chunk: bytes, encoded: Encoded) -> None:
+        if self.chunk_bytes > CHUNK_BYTES:
             self.chunks.clear()
-            self.chunk_chars = 0
+            self.chunk_bytes = 0
         self.chunks[chunk] = encoded
-        self.chunk_chars += len(chunk)
-        return encoded
-
-    def _pieces(self, pieces: list[bytes]) -> Encoded:
-        """The tokens of pieces that hold no ASCII white space; new ones are encoded in one batch."""
-        known = self.pieces
-        new = list({p for p in pieces if p not in known})
-        if new:
-            if len(known) > PIECES:
-                known.clear()
-                new = list(set(pieces))
-            encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in new], add_special_tokens=False)
-            for piece, tokens in zip(new, encoded):
-                known[piece] = np.array(tokens.ids, "<u4").tobytes(), " ".join([self.token[i] for i in tokens.ids])
-        found = [known[p] for p in pieces]
-        return b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[1]])
-
-
-def _outer_spaces(chunk: bytes) -> tuple[int, int]:
-    """Positions of the first and last ASCII white space of a chunk, or -1."""
-    body = chunk.split(None, 1)
-    if not body:
+        self.chunk_bytes += len(chunk)
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self.words) > WORDS:
+            self.words.clear()
+        new = [word for word in words if word not in self.words]
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        for word, tokens in zip(new, encoded):
+            ids = tokens.ids
+            self.words[word] = np.array(ids, "<u4").tobytes(), " ".join([self.token[i] for i in ids])
+
+    def _tokens(self, words: list[bytes]) -> Encoded:
+        known = self.words
+        if any(word not in known for word in words):
+            self._learn(set(words))
+        found = [known[word] for word in words]
+        return b"".join([ids for ids, _ in found]), " ".join([decoded for _, decoded in found if decoded])
+
+
+def outer_spaces(chunk: bytes) -> tuple[int, int]:
+    """Positions of the first and the last ASCII white space of a chunk, or -1 twice."""
+    words = chunk.split(None, 1)
+    if not words:
         return (0, len(chunk) - 1) if chunk else (-1, -1)
-    first = 0 if chunk[:1].isspace() else len(body[0]) if len(body[0]) < len(chunk) else -1
-    if first < 0:
+    first = 0 if chunk[:1].isspace() else len(words[0])
+    if first == len(chunk):
         return -1, -1
-    tail = chunk.rsplit(None, 1)
-    last = len(chunk) - 1 if chunk[-1:].isspace() else len(chunk) - len(tail[-1]) - 1
-    return first, last
+    return first, len(chunk) - 1 if chunk[-1:].isspace() else len(chunk) - len(chunk.rsplit(None, 1)[-1]) - 1
+
 
+def encode(text: Column, tokenizer_path: str, fields: Sequence[str] = ("ids", "decoded")) -> Column:
+    """A struct with the chosen ``fields`` of every whole text; null texts count as empty.
 
-def encode(text: Column, tokenizer_path: str) -> Column:
-    """A struct of ``ids`` (array of int) and ``decoded`` (the tokens as text) for every whole text."""
+    ids are the tokens, decoded the text they decode to; n_tokens, ids_sha256
+    and decoded_sha256 sum them up where the tokens themselves need not be moved.
+    """
 
-    @F.pandas_udf("ids array<int>, decoded string")
+    @F.pandas_udf(", ".join(f"{name} {FIELDS[name][0]}" for name in fields))
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = ChunkEncoder(load_tokenizer(tokenizer_path))
         for batch in batches:
-            rows = [encoder.encode(text) for text in batch]
-            yield pd.DataFrame({"ids": [np.frombuffer(ids, "<i4") for ids, _ in rows], "decoded": [d for _, d in rows]})
+            rows = [[FIELDS[name][1](*tokens) for name in fields] for tokens in encoder.encode(batch)]
+            yield pd.DataFrame(rows, columns=list(fields))
 
     return encoded(text)
-
-
-def token_digests(text: Column, tokenizer_path: str) -> Column:
-    """A struct of n_tokens and the SHA-256 of ids and decoded text, for checks that need no tokens moved."""
-
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(load_tokenizer(tokenizer_path))
-        for batch in batches:
-            rows = []
-            for text in batch:
-                ids, decoded = encoder.encode(text)
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return digests(text)

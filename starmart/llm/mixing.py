@@ -57,26 +57,37 @@ def source_targets(
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def mix(documents: DataFrame, targets: DataFrame) -> DataFrame:
-    """How often each document is taken: ``documents`` with source_size, target and copies.
+def plan_mix(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source, how often all its documents are taken and below which draw once more.
 
-    ``documents`` has doc_id, source and size; ``targets`` is what
+    ``sized`` has doc_id, source and size; ``targets`` is what
     :func:`source_targets` returns. Per source the sizes taken miss the target
     by at most half of one document. Rows with the same doc_id share a draw and
     are taken together. Sources without words take nothing.
     """
-    drawn = documents.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit("mix")), 64 - DRAW_BITS))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = targets.withColumn("_whole", whole).withColumn(
+    needs = targets.withColumn("_whole", whole).withColumn(
         "_need", F.col("target") - F.col("_whole") * F.col("source_size")
     )
-    plan = plan.withColumnRenamed("source", "_source")
-    limits = small_side(_thresholds(drawn, plan))
-    taken = drawn.join(limits, F.col("source").eqNullSafe(F.col("_source")), "left")
-    copies = F.col("_whole") + (F.col("_draw") < F.col("_below")).cast("int")
-    return taken.withColumn("copies", F.coalesce(copies, F.lit(0)).cast("int")).drop(
-        "_source", "_draw", "_whole", "_need", "_below"
-    )
+    drawn = sized.select("source", "size", _draw(F.col("doc_id")).alias("_draw"))
+    return _thresholds(drawn, needs.withColumnRenamed("source", "_source"))
+
+
+def _draw(doc_id: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(doc_id, F.lit("mix")), 64 - DRAW_BITS)
+
+
+def mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
+    """``documents`` with copies, how often the plan takes each, and their source's source_size and target.
+
+    Columns of these names that the documents already have are replaced.
+    """
+    added = "source_size", "target", "copies"
+    bare = documents.drop(*added)
+    taken = bare.join(small_side(plan), F.col("source").eqNullSafe(F.col("_source")), "left")
+    copies = F.col("_whole") + (_draw(F.col("doc_id")) < F.col("_below")).cast("int")
+    taken = taken.withColumn("copies", F.coalesce(copies, F.lit(0)).cast("int"))
+    return taken.select(*bare.columns, *added)
 
 
 def _thresholds(drawn: DataFrame, plan: DataFrame) -> DataFrame:
@@ -127,4 +138,4 @@ def _boundary(state: DataFrame, histogram: DataFrame) -> DataFrame:
 def repeat_rows(taken: DataFrame) -> DataFrame:
     """Each row as often as ``copies`` says; rows with 0 copies go."""
     chosen = taken.where("copies > 0")
-    return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy", "copies")
+    return chosen.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")

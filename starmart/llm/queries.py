@@ -34,7 +34,7 @@ def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words a mixture of one and a half times the corpus takes from each document, by source weight."""
     documents = read_table(spark, source_dir, "documents")
     sized = materialise(documents.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")), "sizes")
-    taken = mixing.mix(sized, mixing.source_targets(sized))
+    taken = mixing.mix(sized, mixing.plan_mix(sized, mixing.source_targets(sized)))
     return taken.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
@@ -70,7 +70,7 @@ def word_tokenizer() -> str:
 def tokenize_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
     documents = read_table(spark, source_dir, "documents")
-    tokens = chunked_bpe.token_digests(F.col("text"), word_tokenizer())
+    tokens = chunked_bpe.encode(F.col("text"), word_tokenizer(), ("n_tokens", "ids_sha256", "decoded_sha256"))
     return documents.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 

@@ -40,12 +40,13 @@ def sha256(text: Column) -> Column:
 
 
 def located(documents: DataFrame) -> DataFrame:
-    """``documents`` with the file and row that hold each; rows that come from no file are written first."""
+    """``documents`` with the file and row that hold each as ``located``; rows that come from no file are written first."""
+    documents = documents.drop("located")
     at = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index").alias("located")
     try:
-        return documents.select("doc_id", "text", at)
+        return documents.select("*", at)
     except AnalysisException:
-        return materialise(documents.select("doc_id", "text"), "contents").select("doc_id", "text", at)
+        return materialise(documents, "contents").select("*", at)
 
 
 def _best() -> Column:
@@ -108,9 +109,10 @@ def exact_duplicates(
     code points stays, then the one with the smallest doc_id. Null and empty
     texts are equal. With a ``folder`` from earlier calls, documents also meet
     those of the earlier calls, which then keep their place in the groups; the
-    folder belongs to this operator alone. An empty table gives no rows.
+    folder belongs to this operator alone. An empty table gives no rows. Rows
+    that already went through :func:`located` keep their places.
     """
-    contents = located(documents)
+    contents = documents if "located" in documents.columns else located(documents)
     plain = without_space(F.col("text"))
     arrivals = materialise(
         contents.select(
@@ -133,6 +135,12 @@ def exact_duplicates(
     return _verdict(members.join(clashes, "digest", "left_anti")).unionByName(_verdict(apart))
 
 
+def without_exact_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents that :func:`exact_duplicates` keeps, with all their columns (but for one named ``located``)."""
+    rows = located(documents)
+    return rows.join(exact_duplicates(rows).where("kept").select("located"), "located", "left_semi").drop("located")
+
+
 def _verdict(members: DataFrame) -> DataFrame:
     return members.select(
         "doc_id",

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.mixing import count_words, mix, repeat_rows, source_targets
+from starmart.llm.mixing import count_words, mix, plan_mix, repeat_rows, source_targets
 
 
 def shared_out(sizes, weights, budget, most):
@@ -41,7 +41,7 @@ def test_targets_equal_repeated_sharing(sized):
 
 
 def test_taken_sizes_meet_targets_within_half_a_document(sized):
-    taken = mix(sized, source_targets(sized)).collect()
+    taken = mix(sized, plan_mix(sized, source_targets(sized))).collect()
     assert len(taken) == 3000
     for source in {r.source for r in taken}:
         rows = [r for r in taken if r.source == source]
@@ -51,7 +51,7 @@ def test_taken_sizes_meet_targets_within_half_a_document(sized):
 
 def test_a_larger_budget_includes_the_smaller_one(sized):
     small, large = (
-        {r.doc_id: r.copies for r in mix(sized, source_targets(sized, budget=b)).collect()} for b in (0.5, 0.9)
+        {r.doc_id: r.copies for r in mix(sized, plan_mix(sized, source_targets(sized, budget=b))).collect()} for b in (0.5, 0.9)
     )
     assert all(small[i] <= large[i] for i in small)
 
@@ -60,9 +60,9 @@ def test_null_texts_repeated_rows_and_empty_tables(spark):
     texts = spark.createDataFrame([(None,), ("",), ("a b\tc  d\n",)], "text string")
     assert [r[0] for r in texts.select(count_words(F.col("text"))).collect()] == [0, 0, 3]
     same = spark.createDataFrame([(1, "a", 10)] * 4 + [(None, None, 0)], "doc_id long, source string, size long")
-    assert [r.copies for r in mix(same, source_targets(same)).where("size > 0").collect()] in ([1] * 4, [2] * 4)
+    assert [r.copies for r in mix(same, plan_mix(same, source_targets(same))).where("size > 0").collect()] in ([1] * 4, [2] * 4)
     empty = same.limit(0)
-    assert mix(empty, source_targets(empty)).count() == 0
+    assert mix(empty, plan_mix(empty, source_targets(empty))).count() == 0
 
 
 def test_rows_are_repeated_as_taken(spark):
