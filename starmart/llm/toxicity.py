@@ -18,9 +18,9 @@ those numbers only.
 
 from __future__ import annotations
 
-import zlib
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,8 +28,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 17
-DIMENSIONS = 8
+BUCKET_BITS = 17
+BUCKETS = 1 << BUCKET_BITS
+DIMENSIONS = 4
 GRAMS = (3, 4, 5)
 PASSAGE_WORDS = 8
 STEPS = 60
@@ -45,20 +46,41 @@ CALIBRATE_EVERY = 4
 SAMPLE_PER_CLASS = 600
 # Words whose numbers a worker keeps.
 REMEMBERED_WORDS = 300_000
+# Characters of text whose new words are looked up in one go.
+BATCH_CHARS = 1_000_000
+NO_LETTER = re.compile(r"[^\w\n]|[\d_]")
+FRAME = ord("\n")
 # Texts count as toxic from this score on.
 TOXIC_FROM = 0.7
 
 
-def core(word: str) -> str:
-    """The word's letters in lower case."""
-    return "".join(filter(str.isalpha, word)).lower()
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets of all words, and which word each belongs to.
 
-
-def subwords(word: str) -> np.ndarray:
-    """Buckets of the character n-grams of a :func:`core` framed by its ends."""
-    framed = f"<{word}>"
-    grams = [framed[i : i + n] for n in GRAMS for i in range(len(framed) - n + 1)] or [framed]
-    return np.array([zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams])
+    Only letters count, in lower case. Line ends frame every word; n-grams are
+    taken over bytes, and those that reach beyond a frame are left out.
+    """
+    text = NO_LETTER.sub("", "\n".join(words).lower()).encode("utf-8", "replace")
+    data = np.frombuffer(b"\n" + text + b"\n", np.uint8)
+    frames = np.cumsum(data == FRAME)
+    owners, buckets = [], []
+    for n in GRAMS:
+        if len(data) < n:
+            continue
+        hashed = np.full(len(data) - n + 1, n, np.uint32)
+        for k in range(n):
+            hashed = hashed * np.uint32(0x01000193) + data[k : len(data) - n + 1 + k]
+        first = frames[: len(hashed)]
+        inside = np.flatnonzero(frames[n - 2 : n - 2 + len(hashed)] == first)
+        owners.append(first[inside] - 1)
+        buckets.append((hashed[inside] * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS))
+    return np.concatenate(owners or [np.zeros(0, int)]), np.concatenate(buckets or [np.zeros(0, int)])
+
+
+def word_effects(words: list[str], effect: np.ndarray) -> np.ndarray:
+    """The mean effect of each word's n-grams; 0 for words without letters."""
+    owner, bucket = subwords(words)
+    return np.bincount(owner, effect[bucket], len(words)) / np.maximum(1, np.bincount(owner, minlength=len(words)))
 
 
 @dataclass(frozen=True)
@@ -69,23 +91,28 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def margin(self):
-        """A function from text to the margin of its most toxic passage; it remembers words."""
-        known: dict[str, float] = {}
-
-        def word_effect(word: str) -> float:
-            if len(known) >= REMEMBERED_WORDS:
-                known.clear()
-            known[word] = value = float(self.effect[subwords(core(word))].mean())
-            return value
-
-        def of_text(text: str | None) -> float:
-            effects = [known[w] if w in known else word_effect(w) for w in (text or "").split()]
-            if not effects:
-                return 0.0
-            return SCALE / PASSAGE_WORDS * float(np.add.reduceat(effects, range(0, len(effects), PASSAGE_WORDS)).max())
-
-        return of_text
+    def margins(self, texts: Sequence[str | None], known: dict[str, float] | None = None) -> Iterator[float]:
+        """The margin of each text's most toxic passage; ``known`` remembers words between calls."""
+        known = {} if known is None else known
+        waiting: list[list[str]] = []
+        size = 0
+        for text in texts:
+            waiting.append((text or "").split())
+            size += len(text or "")
+            if size > BATCH_CHARS:
+                yield from self._of_words(waiting, known)
+                waiting, size = [], 0
+        yield from self._of_words(waiting, known)
+
+    def _of_words(self, texts: list[list[str]], known: dict[str, float]) -> Iterator[float]:
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = list({word for words in texts for word in words}.difference(known))
+        known.update(zip(new, word_effects(new, self.effect).tolist()))
+        for words in texts:
+            effects = np.array([known[word] for word in words])
+            sums = np.add.reduceat(effects, range(0, len(words), PASSAGE_WORDS)) if words else np.zeros(1)
+            yield SCALE / PASSAGE_WORDS * float(sums.max())
 
     def probability(self, margin: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.offset + self.slope * margin, -60, 60))))
@@ -95,15 +122,15 @@ def _sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(at, column, size) for column in values.T], axis=1)
 
 
-def _train_passages(grams: list[np.ndarray], passage: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _train_passages(words: list[str], passage: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Train vectors and softmax jointly with Adam, all passages in every step and both classes weighing the same.
 
     ``passage`` and ``word`` pair up passages with the numbers of their words.
     Returns what each n-gram bucket adds to the margin.
     """
-    sizes = np.array([len(g) for g in grams])
-    used, gram = np.unique(np.concatenate(grams), return_inverse=True)
-    owner, part = np.repeat(np.arange(len(grams)), sizes), np.repeat(1 / sizes, sizes)[:, None]
+    owner, bucket = subwords(words)
+    used, gram = np.unique(bucket, return_inverse=True)
+    part = 1 / np.bincount(owner, minlength=len(words))[owner][:, None]
     draw = np.random.default_rng(7)
     vectors = draw.normal(0, 0.1, (len(used), DIMENSIONS))
     softmax = np.vstack([draw.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros((1, 2))])
@@ -112,11 +139,11 @@ def _train_passages(grams: list[np.ndarray], passage: np.ndarray, word: np.ndarr
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax)]
     pace = SCALE / PASSAGE_WORDS
     for step in range(1, STEPS + 1):
-        of_word = _sums(owner, vectors[gram] * part, len(grams))
+        of_word = _sums(owner, vectors[gram] * part, len(words))
         read = np.hstack([pace * _sums(passage, of_word[word], len(toxic)), np.ones((len(toxic), 1))])
         odds = np.exp(read @ softmax - (read @ softmax).max(axis=1, keepdims=True))
         wrong = (odds / odds.sum(axis=1, keepdims=True) - truth) * weight
-        to_word = _sums(word, (pace * wrong @ softmax[:-1].T)[passage], len(grams))
+        to_word = _sums(word, (pace * wrong @ softmax[:-1].T)[passage], len(words))
         slopes = _sums(gram, to_word[owner] * part, len(used)) + DECAY * vectors, read.T @ wrong + DECAY * softmax
         for value, slope, moment in zip((vectors, softmax), slopes, moments):
             moment[0] += 0.1 * (slope - moment[0])
@@ -138,9 +165,9 @@ def fit(texts: list[str | None], labels: list[int], toxic_share: float | None =
     order = np.argsort(toxic, kind="stable")
     calibrate = np.zeros(len(toxic), bool)
     calibrate[order[::CALIBRATE_EVERY]] = True
-    words_of = [[core(w) for w in (text or "").split()] for text in texts]
+    words_of = [NO_LETTER.sub("", "\n".join((text or "").lower().split())).split("\n") for text in texts]
     seen = Counter(w for words in {tuple(words) for words in words_of} for w in set(words))
-    number = {w: i for i, w in enumerate(w for w, n in seen.items() if n >= MIN_TEXTS)}
+    number = {w: i for i, w in enumerate(w for w, n in seen.items() if w and n >= MIN_TEXTS)}
     rows = [
         (doc, at // PASSAGE_WORDS, number[w])
         for doc in np.flatnonzero(~calibrate)
@@ -152,16 +179,16 @@ def fit(texts: list[str | None], labels: list[int], toxic_share: float | None =
     doc, place, word = np.array(rows).T
     passages, passage = np.unique(doc * (place.max() + 1) + place, return_inverse=True)
     doc_of = passages // (place.max() + 1)
-    grams = [subwords(w) for w in number]
+    words = list(number)
     marked = toxic[doc_of]
-    effect = _train_passages(grams, passage, word, marked)
-    margins = np.bincount(passage, np.array([effect[g].mean() for g in grams])[word], len(passages))
+    effect = _train_passages(words, passage, word, marked)
+    margins = np.bincount(passage, word_effects(words, effect)[word], len(passages))
     worst = np.full(len(toxic), -np.inf)
     np.maximum.at(worst, doc_of, margins)
     marked = marked * (margins >= worst[doc_of] / 2)
-    model = ToxicityModel(_train_passages(grams, passage, word, marked))
-    of_text = model.margin()
-    return _calibrated(model, np.array([of_text(t) for t, c in zip(texts, calibrate) if c]), toxic[calibrate], share)
+    model = ToxicityModel(_train_passages(words, passage, word, marked))
+    margins = model.margins([text for text, chosen in zip(texts, calibrate) if chosen])
+    return _calibrated(model, np.array(list(margins)), toxic[calibrate], share)
 
 
 def _calibrated(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray, share: float) -> ToxicityModel:
@@ -197,8 +224,8 @@ def score(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        margin = model.margin()
+        known: dict[str, float] = {}
         for batch in batches:
-            yield pd.Series([model.probability(margin(t)) for t in batch], dtype="float64")
+            yield pd.Series([model.probability(m) for m in model.margins(batch, known)], dtype="float64")
 
     return scored(text)
