@@ -18,6 +18,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,18 +32,17 @@ CUT_EVERY = 1024  # bytes between cuts, on average
 BASE = np.uint32(0x9E3779B1)
 CUT_MASK = np.uint32((CUT_EVERY - 1) << 12)
 # Limits of what a worker remembers, and bytes of text whose new words are encoded in one call.
-CHUNK_BYTES = 8_000_000
-WORDS = 400_000
+CHUNK_BYTES = 4_000_000
+WORDS = 200_000
 BATCH_BYTES = 1_000_000
 
-Encoded = tuple[bytes, str]  # token ids as little-endian 32-bit numbers; the tokens joined by spaces
-
+# What a text's tokens can be returned as: type, and value from encoder and ids (little-endian 32-bit numbers).
 FIELDS = {
-    "n_tokens": ("long", lambda ids, decoded: len(ids) // 4),
-    "ids": ("array<int>", lambda ids, decoded: np.frombuffer(ids, "<i4")),
-    "decoded": ("string", lambda ids, decoded: decoded),
-    "ids_sha256": ("string", lambda ids, decoded: hashlib.sha256(ids).hexdigest()),
-    "decoded_sha256": ("string", lambda ids, decoded: hashlib.sha256(decoded.encode()).hexdigest()),
+    "n_tokens": ("long", lambda encoder, ids: len(ids) // 4),
+    "ids": ("array<int>", lambda encoder, ids: np.frombuffer(ids, "<i4")),
+    "decoded": ("string", lambda encoder, ids: encoder.decode(ids)),
+    "ids_sha256": ("string", lambda encoder, ids: hashlib.sha256(ids).hexdigest()),
+    "decoded_sha256": ("string", lambda encoder, ids: hashlib.sha256(encoder.decode(ids).encode()).hexdigest()),
 }
 
 
@@ -89,12 +89,12 @@ class ChunkEncoder:
         self.tokenizer = tokenizer
         names = {number: name for name, number in tokenizer.get_vocab(with_added_tokens=True).items()}
         self.token = [names.get(i, "") for i in range(max(names) + 1)]
-        self.chunks: dict[bytes, Encoded] = {}
+        self.chunks: dict[bytes, bytes] = {}
         self.chunk_bytes = 0
-        self.words: dict[bytes, Encoded] = {}
+        self.words: dict[bytes, bytes] = {}
 
-    def encode(self, texts: Sequence[str | None]) -> Iterator[Encoded]:
-        """The tokens of every text; null counts as empty."""
+    def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+        """The token ids of every text; null counts as empty."""
         waiting: list[list[bytes]] = []
         size = 0
         for text in texts:
@@ -106,14 +106,14 @@ class ChunkEncoder:
                 waiting, size = [], 0
         yield from self._encode_all(waiting)
 
-    def _encode_all(self, cut_texts: list[list[bytes]]) -> Iterator[Encoded]:
+    def _encode_all(self, cut_texts: list[list[bytes]]) -> Iterator[bytes]:
         """Encode the new words of all texts in one call, then put every text together."""
         unseen = (text for text in cut_texts if any(chunk not in self.chunks for chunk in text))
         self._learn({word for text in unseen for word in b"".join(text).split()})
         yield from map(self._assemble, cut_texts)
 
-    def _assemble(self, text: list[bytes]) -> Encoded:
-        parts: list[Encoded] = []
+    def _assemble(self, text: list[bytes]) -> bytes:
+        parts: list[bytes] = []
         join = b""
         for chunk in text:
             first, last = outer_spaces(chunk)
@@ -130,9 +130,13 @@ class ChunkEncoder:
             join = chunk[last + 1 :]
         if join:
             parts.append(self._tokens([join]))
-        return b"".join([ids for ids, _ in parts]), " ".join([decoded for _, decoded in parts if decoded])
+        return b"".join(parts)
+
+    def decode(self, ids: bytes) -> str:
+        """The text that token ids stand for."""
+        return " ".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def _remember(self, chunk: bytes, encoded: Encoded) -> None:
+    def _remember(self, chunk: bytes, encoded: bytes) -> None:
         if self.chunk_bytes > CHUNK_BYTES:
             self.chunks.clear()
             self.chunk_bytes = 0
@@ -145,15 +149,13 @@ class ChunkEncoder:
         new = [word for word in words if word not in self.words]
         encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
         for word, tokens in zip(new, encoded):
-            ids = tokens.ids
-            self.words[word] = np.array(ids, "<u4").tobytes(), " ".join([self.token[i] for i in ids])
+            self.words[word] = struct.pack(f"<{len(tokens.ids)}I", *tokens.ids)
 
-    def _tokens(self, words: list[bytes]) -> Encoded:
+    def _tokens(self, words: list[bytes]) -> bytes:
         known = self.words
         if any(word not in known for word in words):
             self._learn(set(words))
-        found = [known[word] for word in words]
-        return b"".join([ids for ids, _ in found]), " ".join([decoded for _, decoded in found if decoded])
+        return b"".join([known[word] for word in words])
 
 
 def outer_spaces(chunk: bytes) -> tuple[int, int]:
@@ -178,7 +180,9 @@ def encode(text: Column, tokenizer_path: str, fields: Sequence[str] = ("ids", "d
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = ChunkEncoder(load_tokenizer(tokenizer_path))
         for batch in batches:
-            rows = [[FIELDS[name][1](*tokens) for name in fields] for tokens in encoder.encode(batch)]
-            yield pd.DataFrame(rows, columns=list(fields))
+            for start in range(0, len(batch), 1000):
+                ids = encoder.encode(batch.iloc[start : start + 1000])
+                rows = [[FIELDS[name][1](encoder, of_text) for name in fields] for of_text in ids]
+                yield pd.DataFrame(rows, columns=list(fields))
 
     return encoded(text)
