@@ -105,7 +105,8 @@ def _matches(shape_col: Column, spec: InstantFormat) -> Column:
 def _field(c: Column, spec: InstantFormat, name: str) -> Column:
     for field, pos, length in spec.fields:
         if field == name:
-            return F.substring(c, pos, length).cast("int")
+            # A letter d also passes for a digit in the shape; such text is junk, not an error.
+            return F.substring(c, pos, length).try_cast("int")
     return F.lit(0)
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction. No
 # exponent, no thousands separator, no padding; "1d", "12.5.0" and "1.234.56"
-# do not match (Spark's own cast would accept "1d").
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# do not match (Spark's own cast would accept "1d"). ``\z`` is the very end: ``$`` would
+# let a final line break pass.
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Whole numbers written with a zero fraction, as spreadsheets export them ("2021.0").
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 
 MONEY_TYPE = "decimal(18,2)"
 

@@ -62,7 +62,9 @@ def attach_key(
 
     flag = f"__{out_col}_hot"
     hot = hot_values.select(*[F.col(d).alias(t) for (_, d), t in zip(pairs, tmp)]).distinct()
-    hot_lookup = lookup.join(F.broadcast(hot), tmp, "left_semi")
+    # A hot member may have a null part, so its dimension row is found null-safely too.
+    same = [lookup[t].eqNullSafe(hot[t]) for t in tmp]
+    hot_lookup = lookup.join(F.broadcast(hot), same, "left_semi")
     marked = facts.join(F.broadcast(hot.withColumn(flag, F.lit(True))), cond(), "left").drop(*tmp)
     hot_rows = marked.where(F.col(flag)).drop(flag).join(F.broadcast(hot_lookup), cond(), "left").drop(*tmp)
     cold_rows = marked.where(F.col(flag).isNull()).drop(flag).join(lookup, cond(), "left").drop(*tmp)
