@@ -143,3 +143,15 @@ def test_instants_do_not_depend_on_the_session_time_zone(spark):
         assert one(spark, parse_instant, "03-10-2024 02:30 AM") == dt.datetime(2024, 3, 10, 2, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_junk_with_letters_or_line_breaks_becomes_null(spark):
+    # Made-up junk: a letter d where a digit belongs, and numbers followed by a line break.
+    from starmart.functions.datetimes import parse_date, parse_instant
+    from starmart.functions.numbers import parse_decimal, parse_integer, parse_whole_number
+
+    rows = spark.createDataFrame([("d024-03-05 14:30:00", "2d/09/2019", "12.5\n", "7\n")], "a string, b string, c string, d string")
+    found = rows.select(
+        parse_instant("a"), parse_date("b"), parse_decimal("c"), parse_integer("d"), parse_whole_number("d")
+    ).first()
+    assert list(found) == [None] * 5

@@ -44,3 +44,18 @@ def test_split_lookup_matches_broadcast_lookup(spark):
     finally:
         spark.conf.unset("starmart.broadcast.maxRows")
     assert small.where(F.col("pid").isNull() | (F.col("pid") == "NOPE")).where(F.col("pk").isNotNull()).count() == 0
+
+
+def test_hot_member_with_a_null_part_keeps_its_key(spark):
+    # Made-up locations: most facts name a country without a city.
+    facts = spark.createDataFrame([(i, "PE", None if i % 5 else "Lima") for i in range(60)], "id int, country string, city string")
+    dim = spark.createDataFrame([(1, "PE", None), (2, "PE", "Lima")], "key bigint, country string, city string")
+    hot = spark.createDataFrame([("PE", None)], "country string, city string")
+    pairs = [("country", "country"), ("city", "city")]
+    spark.conf.set("starmart.broadcast.maxRows", "0")
+    try:
+        found = attach_key(facts, dim, pairs, "key", "k", dim_rows=2, hot_values=hot, null_safe=True).collect()
+    finally:
+        spark.conf.unset("starmart.broadcast.maxRows")
+    assert len(found) == 60
+    assert all(r.k == (1 if r.city is None else 2) for r in found)
