@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import chunked_bpe, minhash, mixing, page_text, rendezvous, simhash, streaming_dedup, toxicity, warc
+from starmart.llm import chunked_bpe, minhash, mixing, page_text, rendezvous, simhash, streaming_dedup, surrogates, toxicity, warc
 from starmart.llm.neighbours import Pairs, Row, compare_neighbours
 from starmart.llm.shared import materialise, new_folder
 from starmart.sources.tables import read_table
@@ -16,6 +17,16 @@ from starmart.sources.tables import read_table
 SHARDS = 24
 
 
+def replace_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with surrogates for the personal data in it, and how many finds were replaced.
+
+    Surrogates repeat between runs that set starmart.surrogates.key to the same secret; else every run draws its own.
+    """
+    secret = spark.conf.get("starmart.surrogates.key", None) or secrets.token_hex(32)
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(documents, secret)
+
+
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's shard among 24 equal ones, its slot there, and its shard once a 25th is added."""
     text = F.coalesce("text", F.lit(""))
