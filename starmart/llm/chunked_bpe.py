@@ -33,7 +33,7 @@ BASE = np.uint32(0x9E3779B1)
 CUT_MASK = np.uint32((CUT_EVERY - 1) << 12)
 # Limits of what a worker remembers, and bytes of text whose new words are encoded in one call.
 CHUNK_BYTES = 4_000_000
-WORDS = 200_000
+WORDS = 400_000
 BATCH_BYTES = 1_000_000
 
 # What a text's tokens can be returned as: type, and value from encoder and ids (little-endian 32-bit numbers).
@@ -146,7 +146,7 @@ class ChunkEncoder:
     def _learn(self, words: set[bytes]) -> None:
         if len(self.words) > WORDS:
             self.words.clear()
-        new = [word for word in words if word not in self.words]
+        new = list(words.difference(self.words))
         encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
         for word, tokens in zip(new, encoded):
             self.words[word] = struct.pack(f"<{len(tokens.ids)}I", *tokens.ids)
@@ -158,6 +158,12 @@ class ChunkEncoder:
         return b"".join([known[word] for word in words])
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(path: str) -> ChunkEncoder:
+    """This process's encoder for a tokenizer file, which later tasks find with all it remembers."""
+    return ChunkEncoder(load_tokenizer(path))
+
+
 def outer_spaces(chunk: bytes) -> tuple[int, int]:
     """Positions of the first and the last ASCII white space of a chunk, or -1 twice."""
     words = chunk.split(None, 1)
@@ -178,7 +184,7 @@ def encode(text: Column, tokenizer_path: str, fields: Sequence[str] = ("ids", "d
 
     @F.pandas_udf(", ".join(f"{name} {FIELDS[name][0]}" for name in fields))
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(load_tokenizer(tokenizer_path))
+        encoder = worker_encoder(tokenizer_path)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 ids = encoder.encode(batch.iloc[start : start + 1000])
