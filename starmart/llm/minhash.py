@@ -5,6 +5,10 @@ fingerprint keeps, for each of 128 universal hash functions, the low byte of
 the smallest value any window gets. Two texts agree in a position about as
 often as their windows overlap, so comparing fingerprints estimates the Jaccard
 similarity of the texts.
+
+To find near duplicates, fingerprints are cut into bands of five positions.
+Texts that share a band meet in a block, where whole fingerprints are compared.
+A pair of similarity 0.8 shares none of the 25 bands once in 20,000 times.
 """
 
 from __future__ import annotations
@@ -12,10 +16,19 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.llm.blocks import link_within_blocks
+from starmart.llm.components import connected_components
+from starmart.llm.shared import materialise
 
 WIDTH = 5
 FUNCTIONS = 128
 SEED = 20_011
+BAND = 5
+SIMILAR_FROM = 0.8
 # An odd base has an inverse modulo 2**64, which turns prefix sums into hashes of any stretch of bytes.
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 2**64)
@@ -79,3 +92,35 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated Jaccard similarity of fingerprints, row by row, without the matches that chance gives single bytes."""
     agree = (a == b).mean(axis=-1)
     return np.clip((agree - 1 / 256) / (1 - 1 / 256), 0, 1)
+
+
+def _decode(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, FUNCTIONS)
+
+
+def link_fingerprints(prints: DataFrame, least: float = SIMILAR_FROM) -> DataFrame:
+    """Links (a, b) that connect fingerprints as all pairs that share a band and are ``least`` alike do.
+
+    ``prints`` has one row per distinct fingerprint with a doc_id that stands for it.
+    """
+    bands = [F.xxhash64(F.lit(at), F.substring("fingerprint", at + 1, BAND)) for at in range(0, FUNCTIONS - BAND + 1, BAND)]
+    prints = prints.where("doc_id is not null")
+    banded = prints.select("doc_id", F.explode(F.array(*bands)).alias("block"))
+    shared = banded.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block")
+    rows = banded.join(shared, "block").join(prints, "doc_id").select("block", "doc_id", "fingerprint")
+    return link_within_blocks(rows, _decode, lambda a, b: likeness(a, b) >= least)
+
+
+def near_duplicates(prints: DataFrame, least: float = SIMILAR_FROM) -> DataFrame:
+    """The group of every distinct fingerprint: columns fingerprint and component_id.
+
+    ``prints`` has the columns doc_id and fingerprint (binary). component_id is
+    the smallest doc_id that links lead to, the fingerprint's own included.
+    Fingerprints that only rows without a doc_id have form groups of their own,
+    with a null component_id.
+    """
+    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "minhash-distinct")
+    components = connected_components(link_fingerprints(distinct, least))
+    return distinct.join(components, F.col("doc_id") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
+    )

@@ -111,7 +111,8 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """MinHash fingerprints of every document and of its edited text, and how alike they and the next document are.
+    """MinHash fingerprints of every document and of its edited text, how alike they and the next document are, and
+    the smallest doc_id among the document's near duplicates.
 
     The edited text ends in the beginning of the next document instead of in its own last quarter.
     """
@@ -143,7 +144,10 @@ def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "near_edited double, near_next double"
     )
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    return compare_neighbours(documents, ["doc_id"], "text", compare, schema)
+    compared = compare_neighbours(documents, ["doc_id"], "text", compare, schema)
+    groups = minhash.near_duplicates(compared.select("doc_id", F.unhex("fingerprint").alias("fingerprint")))
+    groups = groups.select(F.lower(F.hex("fingerprint")).alias("fingerprint"), "component_id")
+    return compared.join(groups, "fingerprint").select(*compared.columns, "component_id")
 
 
 def extract_page_text(spark: SparkSession, source_dir: str) -> DataFrame:

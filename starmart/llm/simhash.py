@@ -15,12 +15,12 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.blocks import link_within_blocks
 from starmart.llm.components import connected_components
 from starmart.llm.shared import materialise
 
@@ -28,8 +28,6 @@ SEED = 42
 SEGMENTS = 8
 SEGMENT_BITS = 8
 CHAIN = 5
-# Most fingerprints compared with each other in one go; larger blocks are split into pairs of parts.
-BLOCK_ROWS = 20_000
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SPACE = 32
@@ -104,55 +102,6 @@ def within(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
     return found
 
 
-def _connect(ids: np.ndarray, prints: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links that connect a block as all its close pairs would, without listing all of them.
-
-    Each fingerprint reached is compared with those not yet reached, which then leave the comparison.
-    """
-    rest, reached = np.arange(len(ids)), []
-    while len(rest):
-        if not reached:
-            reached, rest = [rest[0]], rest[1:]
-        at = reached.pop()
-        close = within(prints[rest], np.full(len(rest), prints[at]), most)
-        if close.any():
-            yield ids[rest[close]], np.full(close.sum(), ids[at])
-            reached.extend(rest[close])
-            rest = rest[~close]
-
-
-def _links(rows: pd.DataFrame, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links between the rows of each block; rows of a block stand together."""
-    block, part, ids = (rows[c].to_numpy() for c in ("block", "part", "doc_id"))
-    prints = rows["fingerprint"].to_numpy().view(np.uint64)
-    starts = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (part[1:] != part[:-1])])
-    sizes = np.diff(np.r_[starts, len(rows)])
-    for start, size in zip(starts[sizes > 32], sizes[sizes > 32]):
-        yield from _connect(ids[start : start + size], prints[start : start + size], most)
-    left = np.repeat(np.where(sizes > 32, 0, starts + sizes), sizes)  # where each row's block ends
-    rows_at = np.arange(len(rows))
-    for step in range(1, 32):
-        rows_at = rows_at[rows_at + step < left[rows_at]]
-        if not len(rows_at):
-            break
-        close = within(prints[rows_at], prints[rows_at + step], most)
-        yield ids[rows_at[close]], ids[rows_at[close] + step]
-
-
-def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same sorted rows, cut only between blocks."""
-    held = None
-    for batch in batches:
-        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        last = held.iloc[-1]
-        begun = ((held["block"] == last["block"]) & (held["part"] == last["part"])).to_numpy()
-        if not begun.all():
-            yield held[~begun]
-            held = held[begun]
-    if held is not None:
-        yield held
-
-
 def link_fingerprints(prints: DataFrame, most: int = 4) -> DataFrame:
     """Links (a, b) that connect fingerprints as all pairs within ``most`` (up to 4) bits do.
 
@@ -168,20 +117,9 @@ def link_fingerprints(prints: DataFrame, most: int = 4) -> DataFrame:
             key = F.shiftleft(key, SEGMENT_BITS).bitwiseOR(segment(k))
         keys.append(key)
     rows = prints.where("doc_id is not null").select("doc_id", "fingerprint", F.explode(F.array(*keys)).alias("block"))
-    large = rows.groupBy("block").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("parts"))
-    rows = rows.join(large.where("parts > 1"), "block", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    mine = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    rows = rows.withColumn("mine", mine).withColumn("other", other)
-    rows = rows.withColumn("part", F.least("mine", "other") * F.col("parts") + F.greatest("mine", "other"))
-    rows = rows.select("block", "part", "doc_id", "fingerprint")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for blocks in _whole_blocks(batches):
-            for a, b in _links(blocks, most):
-                yield pd.DataFrame({"a": a, "b": b})
-
-    return rows.repartition("block", "part").sortWithinPartitions("block", "part").mapInPandas(run, "a long, b long")
+    return link_within_blocks(
+        rows, lambda column: column.to_numpy().view(np.uint64), lambda a, b: within(a, b, most)
+    )
 
 
 def near_duplicates(documents: DataFrame, width: int = 4, most: int = 4) -> DataFrame:

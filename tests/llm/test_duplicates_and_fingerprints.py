@@ -103,3 +103,27 @@ def test_equal_texts_have_equal_fingerprints_in_any_company():
     assert (together[0] == together[5]).all() and (together[1] == together[3]).all()
     assert (together[0] != together[4]).any()
     assert M.signatures([]).shape == (0, M.FUNCTIONS)
+
+
+def test_near_duplicate_groups_match_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(2000)]
+    texts = [None, "", "short"]
+    for _ in range(6):
+        text = list(draw.choice(words, 300))
+        for _ in range(40):
+            text = list(text)
+            text[draw.integers(300)] = "changed"
+            texts.append(" ".join(text))
+        texts.append(texts[-1])
+    prints = M.signatures(texts)
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        near = M.likeness(prints, prints[i : i + 1]) >= 0.8
+        joined = {root[j] for j in np.flatnonzero(near)}
+        root = [min(joined) if r in joined else r for r in root]
+    rows = spark.createDataFrame([(i, bytes(p)) for i, p in enumerate(prints)], "doc_id long, fingerprint binary")
+    found = {bytes(r.fingerprint): r.component_id for r in M.near_duplicates(rows).collect()}
+    assert [found[bytes(p)] for p in prints] == root
+    assert M.near_duplicates(rows.limit(0)).count() == 0
+    assert [r.component_id for r in M.near_duplicates(rows.limit(1).withColumn("doc_id", F.lit(None).cast("long"))).collect()] == [None]

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import xxhash
 
+from starmart.llm import blocks
 from starmart.llm import simhash as S
 from starmart.llm.components import connected_components
 
@@ -54,7 +55,7 @@ def test_chain_filter_loses_no_pair():
 
 
 def test_linked_fingerprints_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(S, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
     draw = random.Random(11)
     prints = {draw.getrandbits(64) for _ in range(60)} | {0}
     for centre in list(prints)[:6]:
