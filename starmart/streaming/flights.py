@@ -11,14 +11,15 @@ counting them once are used:
 * the ingest job checks each micro-batch against the lines already in its
   sink (only the sink partitions the batch touches are read), so a replayed
   batch or a re-delivered file adds nothing, whatever the arrival order;
-* the aggregating jobs drop copies with ``dropDuplicatesWithinWatermark``
-  on the file's arrival time, which keeps the deduplication state bounded:
-  copies share their file's ``received_at`` and arrive together.
+* the monthly and late-line jobs remember the key of every line counted, in
+  disk-backed state that never expires, so files may arrive in any order.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -39,6 +40,14 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 LATE_AFTER = "INTERVAL 7 DAYS"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Small states then take little space.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+# Where a sink of snapshots records those written in full.
+FINISHED = "_finished"
+FINISHED_SCHEMA = "epoch bigint, attempt string"
 INGEST_COLUMNS = ("source_file", "line_no", "received_at", "departure_datetime", "status", "ticket_price_usd_est")
 
 
@@ -67,18 +76,25 @@ def cleaned_stream(lines: DataFrame) -> DataFrame:
     return standardise(null_missing(lines))
 
 
-def unique_lines(lines: DataFrame, lateness: str) -> DataFrame:
-    """Drop repeated copies of a line, keeping state only for files that arrived within ``lateness``.
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """One copy of every line, however late or out of order its file arrives."""
+    return lines.dropDuplicates(list(LINE_KEY))
 
-    Watermarks need a time-zone-aware timestamp, so the arrival time is
-    viewed as one (in the session time zone) for the event-time column only.
-    """
-    return (
-        lines.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrived", lateness)
-        .dropDuplicatesWithinWatermark(list(LINE_KEY))
-        .drop("_arrived")
-    )
+
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, so it may outgrow the executors' memory."""
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _run_until_done(query) -> None:
@@ -140,9 +156,9 @@ def stream_flight_ingest(spark: SparkSession, run: StreamRun) -> DataFrame:
 # ------------------------------------------------------------- monthly KPIs
 
 
-def monthly_kpis(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
+def monthly_kpis(lines: DataFrame) -> DataFrame:
     """Flights, delay, exact revenue and cancellations per departure month, copies counted once."""
-    cleaned = cleaned_stream(unique_lines(lines, lateness)).where(F.col("departure_datetime").isNotNull())
+    cleaned = cleaned_stream(unique_lines(lines)).where(F.col("departure_datetime").isNotNull())
     return cleaned.groupBy(
         F.year("departure_datetime").alias("year"), F.month("departure_datetime").alias("month")
     ).agg(
@@ -154,7 +170,11 @@ def monthly_kpis(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
 
 
 def _write_snapshot(batch: DataFrame, sink: str, epoch: int) -> None:
-    """Write the complete result of micro-batch ``epoch`` into its own new folder (a replay writes another one)."""
+    """Write the complete result of micro-batch ``epoch`` into its own new folder, then record that folder as finished.
+
+    A replay of the micro-batch writes another folder.
+    """
+    attempt = uuid.uuid4().hex
     batch.select(
         F.col("year").cast("int"),
         F.col("month").cast("int"),
@@ -162,32 +182,33 @@ def _write_snapshot(batch: DataFrame, sink: str, epoch: int) -> None:
         "total_delay",
         F.col("_cents").cast("double").alias("revenue"),
         "cancelled",
-    ).write.parquet(f"{sink}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+    ).write.parquet(f"{sink}/epoch={epoch}/attempt={attempt}")
+    finished = batch.sparkSession.createDataFrame([(epoch, attempt)], FINISHED_SCHEMA)
+    finished.coalesce(1).write.mode("append").parquet(f"{sink}/{FINISHED}")
 
 
 def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest complete snapshot: the highest epoch, and one attempt of it (replays of an epoch are equal)."""
-    snaps = spark.read.parquet(sink)
-    top = snaps.agg(F.max("epoch")).first()[0]
-    latest = snaps.where(F.col("epoch") == top)
-    first = latest.agg(F.min("attempt")).first()[0]
-    return latest.where(F.col("attempt") == first).drop("epoch", "attempt")
+    """The newest finished snapshot; replays of one micro-batch are equal, so any finished one of them will do."""
+    finished = spark.read.schema(FINISHED_SCHEMA).parquet(f"{sink}/{FINISHED}")
+    epoch, attempt = finished.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
+    return spark.read.parquet(f"{sink}/epoch={epoch}/attempt={attempt}")
 
 
-def stream_monthly_kpis(spark: SparkSession, run: StreamRun, lateness: str = "1 day") -> DataFrame:
+def stream_monthly_kpis(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Keep monthly KPIs current as files arrive; each micro-batch writes the full (small) result table anew.
 
     The running totals live in the checkpointed state store, so a restart
     continues the counts instead of starting over or counting twice.
     """
-    query = (
-        monthly_kpis(booking_stream(spark, run.landing, run.max_files), lateness)
-        .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, epoch: _write_snapshot(df, run.sink, epoch))
-        .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with disk_backed_state(spark):
+        query = (
+            monthly_kpis(booking_stream(spark, run.landing, run.max_files))
+            .writeStream.outputMode("complete")
+            .foreachBatch(lambda df, epoch: _write_snapshot(df, run.sink, epoch))
+            .option("checkpointLocation", run.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     _run_until_done(query)
     return latest_snapshot(spark, run.sink)
 
@@ -195,9 +216,9 @@ def stream_monthly_kpis(spark: SparkSession, run: StreamRun, lateness: str = "1
 # --------------------------------------------------------------- late lines
 
 
-def late_lines(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
+def late_lines(lines: DataFrame) -> DataFrame:
     """Lines booked more than seven days before their file arrived, one copy each, with the delay in hours."""
-    cleaned = cleaned_stream(unique_lines(lines, lateness))
+    cleaned = cleaned_stream(unique_lines(lines))
     booked = F.col("booking_datetime")
     late = booked.isNotNull() & (booked < F.col("received_at") - F.expr(LATE_AFTER))
     seconds = F.timestamp_diff("SECOND", booked, F.col("received_at"))
@@ -206,17 +227,18 @@ def late_lines(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
     )
 
 
-def stream_late_lines(spark: SparkSession, run: StreamRun, lateness: str = "1 day") -> DataFrame:
+def stream_late_lines(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Append late lines to a Parquet sink (exactly once through the sink's commit log) and return them."""
-    query = (
-        late_lines(booking_stream(spark, run.landing, run.max_files), lateness)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", run.sink)
-        .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with disk_backed_state(spark):
+        query = (
+            late_lines(booking_stream(spark, run.landing, run.max_files))
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", run.sink)
+            .option("checkpointLocation", run.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     _run_until_done(query)
     return spark.read.parquet(run.sink)
 

@@ -92,6 +92,25 @@ def test_late_lines_keep_one_copy_and_measure_hours(spark, scratch):
     assert [(r.line_no, r.lateness_hours) for r in out] == [(2, 216.0)]
 
 
+def test_files_days_out_of_order_are_counted_in_full_and_once(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    monthly = S.StreamRun(landing, os.path.join(scratch, "kpis"), os.path.join(scratch, "kpis-ckpt"))
+    late = S.StreamRun(landing, os.path.join(scratch, "late"), os.path.join(scratch, "late-ckpt"))
+    old = [_line("old.csv", 2, "2024-03-01 10:00:00", received=RECEIVED - dt.timedelta(days=3))]
+    _land(spark, landing, "f1", [_line("a.csv", 2, "2024-03-01 10:00:00")], 1_000)
+    _land(spark, landing, "f2", [_line("b.csv", 2, "2024-03-01 10:00:00")], 2_000)
+    _land(spark, landing, "f3", old, 3_000)
+    assert [r.flights for r in S.stream_monthly_kpis(spark, monthly).collect()] == [3]
+    assert S.stream_late_lines(spark, late).count() == 3
+    # Both jobs restart and find the old file delivered once more.
+    _land(spark, landing, "f4", old, 4_000)
+    assert [r.flights for r in S.stream_monthly_kpis(spark, monthly).collect()] == [3]
+    assert S.stream_late_lines(spark, late).count() == 3
+    # A snapshot that a crash left unfinished is not read.
+    spark.range(0).selectExpr("1 AS year").write.parquet(f"{monthly.sink}/epoch=99/attempt=half")
+    assert [r.flights for r in S.latest_snapshot(spark, monthly.sink).collect()] == [3]
+
+
 def test_hourly_counts_close_hours_and_drop_lines_beyond_the_allowance(spark, scratch):
     landing = os.path.join(scratch, "landing")
     run = S.StreamRun(landing, os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt"), max_files=1)
