@@ -45,7 +45,7 @@ from starmart.plans.flight_cleaning import (
     standardise,
 )
 from starmart.sources.tables import read_flight_bookings
-from starmart.sources.warehouse import ensure_tables, register_tables
+from starmart.sources.warehouse import register_tables
 from starmart.sources.workspace import (
     commit,
     committed_location,
@@ -58,6 +58,7 @@ from starmart.sources.workspace import (
 )
 
 DIMENSION_TABLES = ("dim_airport", "dim_airline", "dim_passenger", "dim_channel", "dim_cabin", "dim_time")
+DATABASE = "flight_warehouse"
 WAREHOUSE_TABLES = (*DIMENSION_TABLES, "fact_flights")
 
 # Typed warehouse tables (declared lengths are checked by check_column_lengths).
@@ -293,7 +294,7 @@ def reject_overlong_codes(clean: DataFrame) -> None:
         raise ValueError(f"values exceed their declared length: {bad}; load not committed")
 
 
-def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str | None = None) -> DataFrame:
+def load_star(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     """Clean ``raw`` booking lines and write the seven warehouse tables under ``folder``.
 
     The tables go to a new attempt folder; the commit marker in ``folder``
@@ -304,9 +305,6 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str, database: str |
     if is_committed(spark, folder):
         return read_commit(spark, folder).select(*SUMMARY_COLUMNS)
     attempt = new_attempt(folder)
-    if database:
-        ensure_tables(spark, attempt, TABLE_SCHEMAS)
-        register_tables(spark, attempt, database, WAREHOUSE_TABLES)
 
     # One aggregate over the distinct lines gives the median age for the fill
     # and the per-column parse failures kept with the load.
@@ -370,7 +368,12 @@ def flight_star(spark: SparkSession, source_dir: str) -> FlightWarehouse:
 
 
 def load_flight_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole flight ETL over ``source_dir``: returns one row per warehouse table with its row count."""
+    """Whole flight ETL over ``source_dir``: returns one row per warehouse table with its row count.
+
+    Afterwards the database ``flight_warehouse`` shows the seven tables of this load.
+    """
     raw = read_flight_bookings(spark, source_dir)
     folder = warehouse_folder(spark, raw)
-    return load_star(spark, raw, folder)
+    summary = load_star(spark, raw, folder)
+    register_tables(spark, committed_location(spark, folder), DATABASE, TABLE_SCHEMAS)
+    return summary

@@ -4,31 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
+def register_tables(spark: SparkSession, folder: str, database: str, schemas: Mapping[str, str]) -> None:
+    """Make ``database`` show the tables in ``folder``, each with its schema (name to DDL).
 
-
-def ensure_tables(spark: SparkSession, folder: str, schemas: Mapping[str, str]) -> None:
-    """Create each table of ``schemas`` (name to DDL) as an empty typed Parquet table if it is absent."""
+    Tables it lacks are created; those it has are pointed at ``folder``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}/_database'")
     for name, ddl in schemas.items():
-        path = f"{folder}/{name}"
-        if not table_exists(spark, path):
-            spark.createDataFrame([], ddl).write.parquet(path)
-
-
-def register_tables(spark: SparkSession, folder: str, database: str, names) -> None:
-    """Declare ``database`` at ``folder`` and each table over its Parquet folder, if absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
-    for name in names:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{folder}/{name}'")
+        table, location = f"`{database}`.`{name}`", f"{folder}/{name}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
 
 
 def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.aggregates import preview
 from starmart.plans import flight_dashboard as D
-from starmart.plans.flight_warehouse import TABLE_SCHEMAS, flight_star, load_star
+from starmart.plans.flight_warehouse import TABLE_SCHEMAS, flight_star, load_flight_warehouse
 from starmart.sources.tables import CUSTOMER_SOURCE_COLUMNS, read_csv_text, read_flight_bookings
 
 
@@ -27,14 +27,15 @@ def test_csv_is_read_as_text_with_quotes_and_padding_kept(spark, scratch):
     assert rows["002"].ciudad == "  Ciudad Jade"
 
 
-def test_load_registers_typed_tables_in_the_catalog(spark, sf001, scratch):
+def test_catalog_shows_the_latest_load(spark, sf001, scratch):
+    load_flight_warehouse(spark, sf001)
+    assert {t.name for t in spark.catalog.listTables("flight_warehouse")} == set(TABLE_SCHEMAS)
     raw = read_flight_bookings(spark, sf001)
-    load_star(spark, raw, os.path.join(scratch, "wh"), database="starmart_test_dw")
-    tables = {t.name for t in spark.catalog.listTables("starmart_test_dw")}
-    assert tables == set(TABLE_SCHEMAS)
-    n = spark.sql("SELECT count(*) FROM starmart_test_dw.fact_flights").first()[0]
-    assert n == raw.select("source_file", "line_no").distinct().count()
-    spark.sql("DROP DATABASE starmart_test_dw CASCADE")
+    assert spark.table("flight_warehouse.fact_flights").count() == raw.select("source_file", "line_no").distinct().count()
+    raw.limit(50).write.parquet(os.path.join(scratch, "flight_bookings.parquet"))
+    load_flight_warehouse(spark, scratch)
+    part = spark.read.parquet(os.path.join(scratch, "flight_bookings.parquet"))
+    assert spark.table("flight_warehouse.fact_flights").count() == part.select("source_file", "line_no").distinct().count()
 
 
 def test_single_slice_selection_matches_the_saved_slice_path(spark, sf001):
