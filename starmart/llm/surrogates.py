@@ -146,7 +146,7 @@ def check_sum(digits: Column) -> Column:
 
 
 def _candidate(secret: str, draw: int) -> Column:
-    """The surrogate that a kind's value gets in the given draw; later draws make longer names."""
+    """The surrogate that a kind's value gets in the given draw; later draws make longer names, mailboxes and domains."""
     value, kind = F.col("value"), F.col("kind")
     keyed = F.concat_ws("\0", F.lit(secret), kind, value, F.lit(str(draw)))
     seed = F.sha2(F.concat(F.lit(secret), F.sha2(keyed, 256)), 256)
@@ -165,14 +165,15 @@ def _candidate(secret: str, draw: int) -> Column:
     body = F.concat(F.left(value, F.lit(1)), F.substr(scrambled, F.lit(2), F.length(value) - 2))
     check = F.pmod(check_sum(value) - check_sum(F.concat(body, F.lit("0"))), F.lit(10))
     octets = [F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(256 if i else 223)) + (0 if i else 1) for i in range(4)]
+    longer = [_pick("0123456789", seed, -i) for i in range(1, draw + 1)]
     return (
-        F.when(kind == "domain", F.concat(_scrambled(F.regexp_replace(value, r"\.[^.]*$", ""), seed), F.lit(".example")))
+        F.when(kind == "domain", F.concat(_scrambled(F.regexp_replace(value, r"\.[^.]*$", ""), seed), *longer, F.lit(".example")))
         .when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind == "card", F.concat(body, check.cast("string")))
         .when(kind.startswith("given"), F.lower(F.when(cyrillic, given("cyrillic")).otherwise(given("latin"))))
         .when(kind == "family", F.when(cyrillic, family("cyrillic")).otherwise(family("latin")))
-        .when((kind == "mailbox") & F.lit(draw > 0), F.concat(scrambled, *[_pick("0123456789", seed, -i) for i in range(1, draw + 1)]))
-        .when((kind == "secret") | (kind == "phone") | (kind == "mailbox"), scrambled)
+        .when(kind == "mailbox", F.concat(scrambled, *longer))
+        .when((kind == "secret") | (kind == "phone"), scrambled)
     )
 
 

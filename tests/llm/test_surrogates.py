@@ -64,5 +64,14 @@ def test_no_two_values_share_a_surrogate_and_none_is_real(spark):
     assert not set(drawn) & set(drawn.values())
 
 
+def test_short_domains_do_not_run_out(spark):
+    # Domains of one letter from a to f, made up for the test, are more than the six letters that could replace them.
+    domains = [f"{letter}.{ending}" for letter in "abcdef" for ending in ("com", "org", "de", "c")]
+    values = spark.createDataFrame([("domain", domain) for domain in domains], "kind string, value string")
+    drawn = {row.value: row.surrogate for row in draw_surrogates(values, "test key").collect()}
+    assert drawn.keys() == set(domains) and len(set(drawn.values())) == len(domains)
+    assert all(re.fullmatch(r"[a-f]\d*\.example", surrogate) for surrogate in drawn.values())
+
+
 def test_empty_table(spark):
     assert replace_personal_data(spark.createDataFrame([], "doc_id long, text string"), "test key").collect() == []
