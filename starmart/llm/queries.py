@@ -6,6 +6,7 @@ import hashlib
 import os
 import secrets
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,8 +125,12 @@ def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         following = [near["text"] or "" for _, near in pairs]
         quarter = [len(text) // 4 for text in texts]
         edited = [text[: len(text) - n] + after[:n] for text, after, n in zip(texts, following, quarter)]
-        own, changed = minhash.signatures(texts + following[-1:]), minhash.signatures(edited)
-        near_edited, near_next = minhash.likeness(own[:-1], changed), minhash.likeness(own[:-1], own[1:])
+        # The neighbour mostly is the next pair's own row, whose fingerprint serves twice.
+        apart = [i for i, (_, near) in enumerate(pairs) if i + 1 == len(pairs) or near is not pairs[i + 1][0]]
+        own, changed = minhash.signatures(texts), minhash.signatures(edited)
+        after = np.roll(own, -1, axis=0)
+        after[apart] = minhash.signatures([following[i] for i in apart])
+        near_edited, near_next = minhash.likeness(own, changed), minhash.likeness(own, after)
         return [
             {
                 "doc_id": row["doc_id"],

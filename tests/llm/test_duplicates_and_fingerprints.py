@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import minhash as M
 from starmart.llm.neighbours import compare_neighbours
+from starmart.llm.queries import fingerprint_documents
 from starmart.llm.streaming_dedup import exact_duplicates, without_exact_duplicates
 
 DOCS = [(5, "a b"), (3, "ab"), (9, " a\tb\n"), (2, None), (1, ""), (4, "  "), (7, "A b"), (8, "a b"), (6, "ab"), (6, "ab")]
@@ -95,6 +96,24 @@ def test_likeness_estimates_the_overlap_of_windows():
         assert likeness == pytest.approx(plain_similarity(" ".join(base), text), abs=0.16)
 
 
+def test_next_document_is_the_real_one_in_every_partition(spark, scratch):
+    # Made-up texts; every second one equals the one before it.
+    texts = [" ".join(f"w{i // 2}x{j}" for j in range(30)) for i in range(60)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    held = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in held}
+    for key, value in held.items():
+        spark.conf.set(key, value)
+    try:
+        found = {r.doc_id: r.near_next for r in fingerprint_documents(spark, scratch).select("doc_id", "near_next").collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    prints = M.signatures(texts)
+    assert found == {i: float(M.likeness(prints[i], prints[(i + 1) % 60])) for i in range(60)}
+    assert all(found[i] == 1 for i in range(0, 60, 2))
+
+
 def test_equal_texts_have_equal_fingerprints_in_any_company():
     texts = ["one two three", None, "", " ", "x", "one  TWO\nthree", "a b c d e f g" * 500]
     together = M.signatures(texts)
