@@ -1,6 +1,6 @@
 """Document fingerprints by MinHash over word shingles, computed for many texts at once in numpy.
 
-Every window of five words (fewer at both ends of a text) is hashed. A
+Every window of five words is hashed; a shorter text is one window. A
 fingerprint keeps, for each of 128 universal hash functions, the low byte of
 the smallest value any window gets. Two texts agree in a position about as
 often as their windows overlap, so comparing fingerprints estimates the Jaccard
@@ -61,13 +61,13 @@ def window_hashes(texts: list[str | None], width: int = WIDTH) -> tuple[np.ndarr
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * _powers(BASE, size)[: len(data)], dtype=np.uint64)])
     word_start = np.concatenate([[0], np.cumsum(lengths + 1)])
 
-    windows = np.where(counts > 0, counts + width - 1, 1)
+    windows = np.maximum(counts - width + 1, 1)
     starts = np.cumsum(windows) - windows
     owner = np.repeat(np.arange(len(texts)), windows)
-    at = np.arange(windows.sum()) - starts[owner] - (width - 1)
+    at = np.arange(windows.sum()) - starts[owner]
     base = (np.cumsum(counts) - counts)[owner]
     full = counts[owner] > 0
-    low = np.where(full, base + np.maximum(at, 0), 0)
+    low = np.where(full, base + at, 0)
     high = np.where(full, base + np.minimum(at + width, counts[owner]), 0)
     begin = word_start[low]
     end = np.where(full, word_start[high] - 1, begin)

@@ -82,7 +82,7 @@ def plain_similarity(a, b):
     sets = []
     for text in (a, b):
         words = text.lower().split()
-        sets.append({tuple(words[max(0, i) : i + 5]) for i in range(-4, len(words))})
+        sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))})
     return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
 
 
@@ -124,6 +124,19 @@ def test_equal_texts_have_equal_fingerprints_in_any_company():
     assert M.signatures([]).shape == (0, M.FUNCTIONS)
 
 
+def test_short_texts_with_changed_ends_stay_near_duplicates(spark):
+    # Made-up texts of 40 to 60 words, each followed by a copy whose first and last word differ.
+    texts = []
+    for size in range(40, 61):
+        words = [f"w{size}x{i}" for i in range(size)]
+        texts += [" ".join(words), " ".join(["first", *words[1:-1], "last"])]
+    assert all(plain_similarity(*texts[i : i + 2]) > 0.88 for i in range(0, len(texts), 2))
+    prints = [bytes(p) for p in M.signatures(texts)]
+    rows = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint binary")
+    found = {bytes(r.fingerprint): r.component_id for r in M.near_duplicates(rows).collect()}
+    assert [found[p] for p in prints] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     draw = np.random.default_rng(5)
     words = [f"w{i}" for i in range(2000)]
