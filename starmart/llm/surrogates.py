@@ -56,17 +56,29 @@ _KNOWN = rf"(?:{'|'.join(name for names in GIVEN.values() for name in names)})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"[\p{L}\p{N}_.%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}"
 IP = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\d]|\.\d)"
-CARD = r"(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}|\d{13,19})(?![\p{L}\d])"
+# Short forms need two groups before the double colon and begin like an assigned address, so code such as a::b stays.
+_HEX = r"[0-9A-Fa-f]{1,4}"
+IPV6 = (
+    rf"(?<![0-9A-Fa-f]:)(?:{_HEX}(?::{_HEX}){{7}}"
+    rf"|(?:[23][0-9A-Fa-f]{{3}}:{_HEX}|[Ff][C-Fc-f][0-9A-Fa-f]{{2}})(?::{_HEX}){{0,5}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\p{{L}}\p{{N}}_:])"
+)
+CARD = r"(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}|\d{4}(?<by>[ -])\d{6}\k<by>\d{4,5}|\d{13,19})(?![\p{L}\d])"
+# A subscriber's number in one piece or in groups, after a country code or an area code with its leading zero.
+_SUBSCRIBER = r"(?:\d{5}[ -]\d{3,6}|\d{5,8}(?:-\d{1,4})?|\d{2,4}(?:[ .-]\d{2,4}){1,4})(?![\p{L}\d]|:\d)"
+_DATE = r"\d\d ?[ ./-] ?(?:\d\d[ ./-])?(?:19|20)\d\d(?!\d)"
 PHONE = (
+    r"(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?[1-9]|0[1-9])(?<gap>[ .-])\d\d(?:\k<gap>\d\d){3}(?![\p{L}\d]|:\d)|"
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}|(?<=\+\d{1,3})\d{7,12})(?![\p{L}\d])"
     r"|\d{3}-\d{2}-\d{4}(?![\p{L}\d])"
+    rf"|\+(?=(?:[ ()./-]{{0,3}}\d){{8}})\d{{1,3}}[ .-]?(?:\(0\) ?)?(?:\(\d{{1,5}}\) ?|\d{{1,5}}(?: ?[/-] ?|[ .])){_SUBSCRIBER}"
+    rf"|(?<!\d[./-])(?=\(?0[1-9](?:[ ()./-]{{0,3}}\d){{7}})(?!{_DATE})(?:\(0\d{{1,5}}\) ?|0\d{{1,5}}(?: ?[/-] ?| )){_SUBSCRIBER}"
 )
 SECRET = r"(?=[A-Za-z_]{0,80}\d)(?=[\d_]{0,80}[A-Za-z])\w{20,}+(?!\p{L})"
 NAME = rf"(?:{_TITLE}{_WORD}(?: {_WORD})?|{_KNOWN} {_WORD})"
 # Every find begins where no letter, digit or sign of an address stands before it.
 FINDS = (
     rf"(?<![\p{{L}}\p{{N}}_.%+-])(?:{EMAIL})"
-    rf"|(?<![\p{{L}}\p{{N}}_])(?:(?=[\d(+])(?:{IP}|{CARD}|{PHONE})|(?=\w{{20}}){SECRET}|(?=\p{{Lu}}){NAME})"
+    rf"|(?<![\p{{L}}\p{{N}}_])(?:(?=[0-9A-Fa-f]{{1,4}}:){IPV6}|(?=[\d(+])(?:{IP}|{CARD}|{PHONE})|(?=\w{{20}}){SECRET}|(?=\p{{Lu}}){NAME})"
 )
 
 
@@ -75,10 +87,16 @@ def find(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(FINDS), F.lit(0))
 
 
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with all eight groups of four digits."""
+    start, end = (F.filter(F.split(F.coalesce(F.get(F.split(address, "::"), at), F.lit("")), ":"), lambda g: g != "") for at in (0, 1))
+    left_out = F.array_repeat(F.lit("0"), F.lit(8) - F.size(start) - F.size(end))
+    return F.array_join(F.transform(F.concat(start, left_out, end), lambda group: F.lpad(group, 4, "0")), ":")
+
+
 def _values(finds: DataFrame) -> DataFrame:
     """Each find's values: find, place among its values, what stands before it, kind, written form and plain value."""
     found = F.col("find")
-    digits = F.regexp_replace(found, r"\D", "")
     title = F.regexp_extract(found, rf"^({_TITLE})", 1)
     names = F.split(F.substr(found, F.length(title) + 1), " ")
     told = F.rtrim(F.regexp_replace(title, r"\.", ""))
@@ -91,7 +109,8 @@ def _values(finds: DataFrame) -> DataFrame:
         before = F.lit(before) if isinstance(before, str) else before
         return F.struct(before.alias("before"), kind.alias("kind"), written.alias("written"))
 
-    country = F.regexp_extract(found, r"^(\+\d{1,3}[ .-])", 1)
+    # Country code and leading zero stay, so a number is the same with either.
+    country = F.regexp_extract(found, r"^((?:\+\d{1,3}[ .-])?(?:\(0\) ?|\(?0)?)", 1)
     given = value(title, F.concat(F.lit("given "), gender), names[0])
     parts = (
         F.when(
@@ -102,8 +121,9 @@ def _values(finds: DataFrame) -> DataFrame:
             ),
         )
         .when(found.rlike(rf"^{IP}$"), F.array(value("", F.lit("ip"), found)))
-        .when(found.rlike(r"^[\d -]+$") & (F.length(digits) >= 13), F.array(value("", F.lit("card"), found)))
-        .when(found.rlike(r"^[\d +().-]+$"), F.array(value(country, F.lit("phone"), F.substr(found, F.length(country) + 1))))
+        .when(found.rlike(rf"^{IPV6}$"), F.array(value("", F.lit("ipv6"), found)))
+        .when(found.rlike(rf"^{CARD}$"), F.array(value("", F.lit("card"), found)))
+        .when(found.rlike(r"^[\d +()./-]+$"), F.array(value(country, F.lit("phone"), F.substr(found, F.length(country) + 1))))
         .when(found.rlike(r"\d"), F.array(value("", F.lit("secret"), found)))
         .when(F.size(names) == 1, F.array(value(title, F.lit("family"), names[0])))
         .otherwise(F.array(given, value(" ", F.lit("family"), names[1])))
@@ -111,6 +131,7 @@ def _values(finds: DataFrame) -> DataFrame:
     plain = (
         F.when(F.col("kind").isin("card", "phone"), F.regexp_replace("written", r"\D", ""))
         .when(F.col("kind").isin("secret", "ip"), F.col("written"))
+        .when(F.col("kind") == "ipv6", _all_groups(F.lower("written")))
         .otherwise(F.lower("written"))
     )
     return finds.select("find", F.posexplode(parts).alias("place", "part")).select("find", "place", "part.*").withColumn("value", plain)
@@ -165,10 +186,13 @@ def _candidate(secret: str, draw: int) -> Column:
     body = F.concat(F.left(value, F.lit(1)), F.substr(scrambled, F.lit(2), F.length(value) - 2))
     check = F.pmod(check_sum(value) - check_sum(F.concat(body, F.lit("0"))), F.lit(10))
     octets = [F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(256 if i else 223)) + (0 if i else 1) for i in range(4)]
+    # 2001:db8 is set aside for examples.
+    groups = F.regexp_replace(F.left(seed, F.lit(24)), "(.{4})", ":$1")
     longer = [_pick("0123456789", seed, -i) for i in range(1, draw + 1)]
     return (
         F.when(kind == "domain", F.concat(_scrambled(F.regexp_replace(value, r"\.[^.]*$", ""), seed), *longer, F.lit(".example")))
         .when(kind == "ip", F.concat_ws(".", *octets))
+        .when(kind == "ipv6", F.concat(F.lit("2001:0db8"), groups))
         .when(kind == "card", F.concat(body, check.cast("string")))
         .when(kind.startswith("given"), F.lower(F.when(cyrillic, given("cyrillic")).otherwise(given("latin"))))
         .when(kind == "family", F.when(cyrillic, family("cyrillic")).otherwise(family("latin")))
@@ -209,7 +233,7 @@ def _written_alike(written: Column, surrogate: Column) -> Column:
     )
     return (
         F.when(F.col("kind").isin("card", "phone"), F.array_join(punctuated, ""))
-        .when(F.col("kind").isin("secret", "ip"), surrogate)
+        .when(F.col("kind").isin("secret", "ip", "ipv6"), surrogate)
         .when((written == F.upper(written)) & (written != F.lower(written)), F.upper(surrogate))
         .when(F.col("kind") == "family", F.initcap(surrogate))
         .when(F.col("kind").startswith("given"), F.replace(F.initcap(F.replace(surrogate, F.lit("-"), F.lit(" "))), F.lit(" "), F.lit("-")))

@@ -73,5 +73,35 @@ def test_short_domains_do_not_run_out(spark):
     assert all(re.fullmatch(r"[a-f]\d*\.example", surrogate) for surrogate in drawn.values())
 
 
+FORMS = {
+    "+49 30 1234567": r"\+49 \d\d \d{7}",
+    "+49 (0)30 1234567": r"\+49 \(0\)\d\d \d{7}",
+    "030 1234567": r"0\d\d \d{7}",
+    "0171/5550123": r"0\d{3}/\d{7}",
+    "(06221) 123456": r"\(0\d{4}\) \d{6}",
+    "044 668 18 00": r"0\d\d \d{3} \d\d \d\d",
+    "+33 6 12 34 56 78": r"\+33 \d( \d\d){4}",
+    "06 12 34 56 78": r"0\d( \d\d){4}",
+    "06.12.34.56.78": r"0\d(\.\d\d){4}",
+    "3782 822463 10005": r"\d{4} \d{6} \d{5}",
+    "2001:db8:85a3::8a2e:370:7334": r"2001:0db8(:[0-9a-f]{4}){6}",
+    "2001:DB8:85A3:0:0:8A2E:370:7334": r"2001:0db8(:[0-9a-f]{4}){6}",
+    "fe80::1": r"2001:0db8(:[0-9a-f]{4}){6}",
+}
+OTHERS = "01-02-2023 04:15:22, 05.12.2020, 2021-09-30 1234567 bytes, std::add, a::b, x[2000::2], 12:30:45, 0.25 1234567, ab:cd:ef:01:23:45"
+
+
+def test_every_written_form_is_replaced_and_others_stay(spark):
+    texts = [f"Reach {form}, or not." for form in FORMS] + [OTHERS]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in replace_personal_data(documents, "test key").collect()}
+    new = {form: found[i].removeprefix("Reach ").removesuffix(", or not.") for i, form in enumerate(FORMS)}
+    assert found[len(FORMS)] == OTHERS
+    for form, pattern in FORMS.items():
+        assert new[form] != form and re.fullmatch(pattern, new[form]), (form, new[form])
+    assert new["+33 6 12 34 56 78"][4:] == new["06 12 34 56 78"][1:] and luhn(re.sub(r"\D", "", new["3782 822463 10005"])) == 0
+    assert new["2001:db8:85a3::8a2e:370:7334"] == new["2001:DB8:85A3:0:0:8A2E:370:7334"] != new["fe80::1"]
+
+
 def test_empty_table(spark):
     assert replace_personal_data(spark.createDataFrame([], "doc_id long, text string"), "test key").collect() == []
