@@ -59,7 +59,7 @@ IP = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\d]|\.\d)"
 # Short forms need two groups before the double colon and begin like an assigned address, so code such as a::b stays.
 _HEX = r"[0-9A-Fa-f]{1,4}"
 IPV6 = (
-    rf"(?<![0-9A-Fa-f]:)(?:{_HEX}(?::{_HEX}){{7}}"
+    rf"(?<!(?<![\p{{L}}\p{{N}}]){_HEX}:)(?:{_HEX}(?::{_HEX}){{7}}"
     rf"|(?:[23][0-9A-Fa-f]{{3}}:{_HEX}|[Ff][C-Fc-f][0-9A-Fa-f]{{2}})(?::{_HEX}){{0,5}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\p{{L}}\p{{N}}_:])"
 )
 CARD = r"(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}|\d{4}(?<by>[ -])\d{6}\k<by>\d{4,5}|\d{13,19})(?![\p{L}\d])"

@@ -92,10 +92,10 @@ OTHERS = "01-02-2023 04:15:22, 05.12.2020, 2021-09-30 1234567 bytes, std::add, a
 
 
 def test_every_written_form_is_replaced_and_others_stay(spark):
-    texts = [f"Reach {form}, or not." for form in FORMS] + [OTHERS]
+    texts = [f"Adresse:{form}, or not." for form in FORMS] + [OTHERS]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.text for r in replace_personal_data(documents, "test key").collect()}
-    new = {form: found[i].removeprefix("Reach ").removesuffix(", or not.") for i, form in enumerate(FORMS)}
+    new = {form: found[i].removeprefix("Adresse:").removesuffix(", or not.") for i, form in enumerate(FORMS)}
     assert found[len(FORMS)] == OTHERS
     for form, pattern in FORMS.items():
         assert new[form] != form and re.fullmatch(pattern, new[form]), (form, new[form])
