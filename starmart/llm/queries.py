@@ -10,7 +10,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import chunked_bpe, minhash, mixing, page_text, rendezvous, simhash, streaming_dedup, surrogates, toxicity, warc
+from starmart.llm import (
+    chunked_bpe,
+    line_rules,
+    minhash,
+    mixing,
+    page_text,
+    rendezvous,
+    simhash,
+    streaming_dedup,
+    surrogates,
+    toxicity,
+    warc,
+)
 from starmart.llm.neighbours import Pairs, Row, compare_neighbours
 from starmart.llm.shared import materialise, new_folder
 from starmart.sources.tables import read_table
@@ -179,3 +191,9 @@ def extract_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     schema = "page_id long, url string, text string, n_chars long"
     return compare_neighbours(pages, ["host", "path", "page_id"], "html", compare, schema, group="host")
+
+
+def judge_document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's counts and whether it stays once its bad lines are gone."""
+    judged = line_rules.judge(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", *line_rules.COUNTS, "base_failed", "kept")
