@@ -21,10 +21,9 @@ SYMBOLS = "#*$%&|<>"
 # A line of prose ends in one of these, closing quotes and brackets aside.
 SENTENCE_END = r"[.!?:;…。！？।؟۔][\p{Pe}\p{Pf}\p{Pi}\"'*_]*[\s\p{Z}]*\z"
 SENTENCE_INSIDE = r"[.!?…。！？।؟۔][\p{Pe}\p{Pf}\p{Pi}\"'*_]*[\s\p{Z}]"
-# Signs that part the entries of a menu when they stand alone.
-SEPARATOR = r"(?<![^\x20\x09-\x0D])[|/\\>»›•·–-]+(?![^\x20\x09-\x0D])"
-# A word that is followed by itself.
-STUTTER = r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)(?=[\x20\x09-\x0D]+\1(?![^\x20\x09-\x0D]))"
+# A sign that parts the entries of a menu when it stands alone, and a word that is followed by itself.
+SEPARATOR = r"(?:\A|[\x20\x09-\x0D])[|/\\>»›•·–-]+(?![^\x20\x09-\x0D])"
+STUTTER = r"(?:\A|[\x20\x09-\x0D])([^\x20\x09-\x0D]++)(?=[\x20\x09-\x0D]+\1(?![^\x20\x09-\x0D]))"
 # Notices that pages repeat, in lower case.
 NOTICES = (
     "all rights reserved",
@@ -68,23 +67,29 @@ def _characters_of(text: Column, characters: str) -> Column:
 
 def is_prose(line: Column) -> Column:
     """True for lines that end like a sentence, or that were cut off but hold two whole sentences."""
-    return line.rlike(SENTENCE_END) | (F.regexp_count(line, F.lit(SENTENCE_INSIDE)) >= 2)
+    end = F.substring(F.rtrim(line, F.lit(SPACES)), -6, 6)
+    return end.rlike(SENTENCE_END) | (F.regexp_count(line, F.lit(SENTENCE_INSIDE)) >= 2)
+
+
+def _often(line: Column, pattern: str, most: float) -> Column:
+    """True when the pattern is found more than ``most`` times a word; lines without it need no count."""
+    return line.rlike(pattern) & (F.regexp_count(line, F.lit(pattern)) > most * _words(line))
 
 
 def is_menu(line: Column) -> Column:
-    return F.regexp_count(line, F.lit(SEPARATOR)) > MOST_SEPARATORS * _words(line)
+    return _often(line, SEPARATOR, MOST_SEPARATORS)
 
 
 def is_symbols(line: Column) -> Column:
-    return _characters_of(line, SYMBOLS) > MOST_SYMBOLS * _words(line)
+    return _often(line, f"[{SYMBOLS}]", MOST_SYMBOLS)
 
 
 def is_stutter(line: Column) -> Column:
-    return F.regexp_count(line, F.lit(STUTTER)) > MOST_STUTTERS * _words(line)
+    return _often(line, STUTTER, MOST_STUTTERS)
 
 
 def is_notice(line: Column) -> Column:
-    return F.lower(line).rlike("|".join(NOTICES))
+    return F.lower(line).rlike(rf"(?:\A|[^a-z])(?:{'|'.join(NOTICES)})")
 
 
 def is_good_line(line: Column) -> Column:
@@ -93,22 +98,33 @@ def is_good_line(line: Column) -> Column:
     return ~line.rlike(WORD) | ~fails
 
 
-def repeated_words(windows: Column) -> Column:
-    """How many words lie in windows that occur more than once.
+def sorted_windows(words: Column) -> Column:
+    """(hash, start) of every window of three words, equal ones side by side; empty if no window occurs twice."""
+    n = F.size(words) - 2
+    windows = F.transform(
+        F.arrays_zip(F.slice(words, 1, n).alias("a"), F.slice(words, 2, n).alias("b"), F.slice(words, 3, n).alias("c")),
+        lambda w: F.xxhash64(w["a"], w["b"], w["c"]),
+    )
 
-    ``windows`` holds a hash of the window of three words that starts at each
-    word. Sorting (hash, start) pairs puts equal windows side by side.
-    """
-    pairs = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    size = F.size(windows)
-    none = F.array(F.struct(F.lit(None).cast("long").alias("h"), F.lit(None).cast("int").alias("i")))
-    before = F.concat(none, F.slice(pairs, 1, size - 1))
-    after = F.concat(F.slice(pairs, 2, size - 1), none)
-    near = F.arrays_zip(before.alias("b"), pairs.alias("p"), after.alias("a"))
-    again = F.filter(near, lambda x: F.coalesce(x["b"]["h"] == x["p"]["h"], F.lit(False)) | F.coalesce(x["a"]["h"] == x["p"]["h"], F.lit(False)))
-    covered = F.flatten(F.transform(again, lambda x: F.sequence(x["p"]["i"], x["p"]["i"] + 2)))
-    # Most texts repeat no window at all, which a set of hashes tells without sorting.
-    return F.when(F.size(F.array_distinct(windows)) == size, 0).otherwise(F.size(F.array_distinct(covered)))
+    def pairs(hashes: Column) -> Column:
+        repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(repeats, F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start")))))
+
+    # Binding the hashes to a lambda's variable computes them once.
+    found = F.transform(F.array(windows), pairs)[0]
+    return F.when(n > 1, found)
+
+
+def repeated_words(pairs: Column) -> Column:
+    """How many words lie in windows that occur more than once, given the :func:`sorted_windows`."""
+
+    def with_equal_neighbour(hashes: Column) -> Column:
+        same = lambda p, i: p["hash"].eqNullSafe(F.get(hashes, i - 1)) | p["hash"].eqNullSafe(F.get(hashes, i + 1))
+        return F.filter(pairs, same)
+
+    again = F.transform(F.array(pairs["hash"]), with_equal_neighbour)[0]
+    covered = F.flatten(F.transform(again["start"], lambda start: F.sequence(start, start + 2)))
+    return F.coalesce(F.size(F.array_distinct(covered)), F.lit(0))
 
 
 def judge(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -131,24 +147,18 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
         F.filter(lines, lambda line: line.rlike(WORD)).alias("_worded"),
         F.array_join(F.filter(lines, is_good_line), "\n").alias("cleaned_text"),
     )
-    n = F.size("_words")
-    windows = F.when(
-        n >= 3,
-        F.transform(
-            F.arrays_zip(F.slice("_words", 1, n - 2).alias("a"), F.slice("_words", 2, n - 2).alias("b"), F.slice("_words", 3, n - 2).alias("c")),
-            lambda w: F.xxhash64(w["a"], w["b"], w["c"]),
-        ),
-    ).otherwise(F.array().cast("array<long>"))
     counted = split.select(
         *others,
-        n.cast("long").alias("n_words"),
+        F.size("_words").cast("long").alias("n_words"),
         F.length(F.translate("_text", SPACES, "")).cast("long").alias("word_chars"),
         _characters_of(F.col("_text"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long").alias("n_dup_lines"),
-        windows.alias("_windows"),
+        sorted_windows(F.col("_words")).alias("_windows"),
         "cleaned_text",
     )
-    measured = counted.select(*others, *COUNTS[:-1], repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"), "cleaned_text")
+    measured = counted.select(
+        *others, *COUNTS[:-1], repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"), "cleaned_text"
+    )
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     enough = _words(F.col("cleaned_text")) >= (1 - MOST_LOST) * F.col("n_words")
     return measured.select(*others, *COUNTS, failed.alias("base_failed"), (~failed & enough).alias("kept"), "cleaned_text")

@@ -63,7 +63,8 @@ def test_line_rules(spark, line, good):
 def test_documents_stay_unless_they_lose_too_much(spark):
     prose = " ".join(f"word{i}" for i in range(60)) + "."
     menu = " | ".join(f"entry{i}" for i in range(20))
-    rows = judged(spark, [f"{menu}\n{prose}", f"{menu} | {menu} | {menu}\n{prose}", prose[:200], "a b c " * 40 + prose])
+    long_menu = " | ".join(f"entry{i}" for i in range(40))
+    rows = judged(spark, [f"{menu}\n{prose}", f"{long_menu}\n{prose}", prose[:200], "a b c " * 40 + prose])
     assert [r.kept for r in rows] == [True, False, False, False]
     assert [r.base_failed for r in rows] == [False, False, True, True]
     assert rows[0].cleaned_text == prose
