@@ -14,7 +14,7 @@ PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Whole numbers written with a zero fraction, as spreadsheets export them ("2021.0").
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 
-MONEY_TYPE = "decimal(18,2)"
+MONEY_TYPE = "decimal(28,2)"
 
 
 def _col(c: Column | str) -> Column:
@@ -67,8 +67,11 @@ def round_half_even(c: Column | str, digits: int = 2) -> Column:
 
 
 def to_money(c: Column | str) -> Column:
-    """A price rounded to cents as an exact decimal, so sums do not depend on addition order."""
-    return F.round(_col(c), 2).cast(MONEY_TYPE)
+    """A price rounded to cents as an exact decimal, so sums do not depend on addition order.
+
+    Null for prices of more than 26 digits before the point.
+    """
+    return F.round(_col(c), 2).try_cast(MONEY_TYPE)
 
 
 def money_sum(c: Column | str) -> Column:

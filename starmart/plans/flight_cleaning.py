@@ -118,11 +118,11 @@ PARSED_COLUMNS = (
 )
 
 
-def standardise(lines: DataFrame) -> DataFrame:
+def standardise(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, standardised rows from lines whose missing cells are already null.
 
     ``passenger_age`` is parsed but not yet filled; ``received_at`` is kept
-    when present.
+    when present, and so are the ``keep`` columns.
     """
     c = F.col
     out = {
@@ -158,7 +158,7 @@ def standardise(lines: DataFrame) -> DataFrame:
     cols = [expr.alias(name) for name, expr in out.items()]
     if "received_at" in lines.columns:
         cols.append(F.col("received_at"))
-    return lines.select(*cols)
+    return lines.select(*cols, *keep)
 
 
 def parsed_value(column: str, text) -> F.Column:

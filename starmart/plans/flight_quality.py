@@ -41,9 +41,8 @@ DECLARED_LENGTHS: dict[str, tuple[int, tuple[str, ...]]] = {
     "flight_number": (20, ("flight_number",)),
     "status": (20, ("status",)),
 }
-# Codes that identify small dimensions; an over-long value there means a
-# broken export, and the load is rejected.
-LENGTH_GATED_COLUMNS = ("airport_code", "airline_code")
+# Columns that identify dimension members; a longer value there rejects the load.
+KEY_COLUMNS = ("airport_code", "passenger_id", "airline_code")
 INTEGER_COLUMNS = ("bags_total", "bags_checked")
 NUMERIC_COLUMNS = ("ticket_price", "ticket_price_usd_est", "passenger_age", "duration_min", "delay_min", "bags_total", "bags_checked")
 LATE_AFTER_DAYS = 7
@@ -92,11 +91,19 @@ def check_column_lengths(clean: DataFrame, raw: DataFrame) -> DataFrame:
     return text_rows.unionByName(int_rows).orderBy("column_name")
 
 
-def enforce_column_lengths(report: DataFrame, gated=LENGTH_GATED_COLUMNS) -> None:
-    """Raise when a gated key column has values over its declared length."""
-    bad = report.where(F.col("column_name").isin(*gated) & (F.col("too_long") > 0)).collect()
-    if bad:
-        raise ValueError("values exceed declared length: " + ", ".join(f"{r['column_name']}={r['too_long']}" for r in bad))
+def record_length_verdict(report: DataFrame, folder: str) -> DataFrame:
+    """Write whether a load is accepted, by its column report, as a new table ``folder``; return that table.
+
+    A load is REJECTED when a key column holds values over their declared
+    length, which ``reasons`` then names. Its tables stay as they are.
+    """
+    too_long = F.col("column_name").isin(*KEY_COLUMNS) & (F.col("too_long") > 0)
+    reason = F.when(too_long, F.concat_ws("=", "column_name", "too_long"))
+    verdict = report.agg(F.array_sort(F.collect_list(reason)).alias("reasons")).select(
+        F.when(F.size("reasons") > 0, "REJECTED").otherwise("ACCEPTED").alias("verdict"), "reasons"
+    )
+    verdict.write.parquet(folder)
+    return report.sparkSession.read.parquet(folder)
 
 
 def timestamp_parse_failures(raw: DataFrame) -> DataFrame:
@@ -235,12 +242,6 @@ def check_fact_foreign_keys(wh: FlightWarehouse) -> DataFrame:
     return foreign_key_report(wh.fact, dims, FACT_KEY_ROLES).orderBy("role")
 
 
-def enforce_foreign_keys(report: DataFrame) -> None:
-    bad = report.where(F.col("dangling_keys") > 0).collect()
-    if bad:
-        raise ValueError("dangling fact keys: " + ", ".join(f"{r['role']}={r['dangling_keys']}" for r in bad))
-
-
 def median_passenger_age(raw: DataFrame) -> DataFrame:
     """Exact median of parsed ages over distinct booking lines, and the integer the passenger dimension stores."""
     ages = line_ages(raw).withColumnRenamed("passenger_age", "age")

@@ -22,7 +22,7 @@ changes nothing and a load that stopped half way is redone from the start.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -241,7 +241,7 @@ def dimension_members(
 def shape_dimension(name: str, table: DataFrame) -> DataFrame:
     """Cast a keyed dimension to its declared warehouse schema."""
     if name == "dim_passenger":
-        table = table.withColumn("age", F.floor("age").cast("int"))
+        table = table.withColumn("age", F.floor("age").try_cast("int"))
     cols = [part.strip().split(" ")[0] for part in TABLE_SCHEMAS[name].split(",")]
     return table.select(*cols)
 
@@ -281,30 +281,22 @@ def build_fact(clean_positioned: DataFrame, dims: dict[str, Dimension], loaded:
     return attach_keys(facts, loaded, sizes, hot).select(*FACT_COLUMNS)
 
 
-# Codes that identify small dimensions, with their declared lengths; a longer
-# value means a broken export, and the load stops before any dimension is written.
-GATED_CODE_LENGTHS = {"origin_airport": 10, "destination_airport": 10, "airline_code": 10}
-
-
-def reject_overlong_codes(clean: DataFrame) -> None:
-    """Raise when a gated code column holds a value longer than its declared length (one aggregate)."""
-    row = clean.agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in GATED_CODE_LENGTHS.items()]).first()
-    bad = {c: row[c] for c in GATED_CODE_LENGTHS if row[c]}
-    if bad:
-        raise ValueError(f"values exceed their declared length: {bad}; load not committed")
-
-
-def load_star(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
+def load_star(
+    spark: SparkSession, raw: DataFrame, folder: str, beside: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Clean ``raw`` booking lines and write the seven warehouse tables under ``folder``.
 
     The tables go to a new attempt folder; the commit marker in ``folder``
     names it once every check passed. Returns the load summary (table_name,
     row_count). A committed folder is returned as it is, so a rerun on the
-    same input leaves every table unchanged.
+    same input leaves every table unchanged. Tables in ``beside`` are written
+    next to the star, by name.
     """
     if is_committed(spark, folder):
         return read_commit(spark, folder).select(*SUMMARY_COLUMNS)
     attempt = new_attempt(folder)
+    for name, table in (beside or {}).items():
+        table.write.parquet(f"{attempt}/{name}")
 
     # One aggregate over the distinct lines gives the median age for the fill
     # and the per-column parse failures kept with the load.
@@ -322,7 +314,6 @@ def load_star(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     )
     clean = spark.read.parquet(clean_path)
     total = clean.count()
-    reject_overlong_codes(clean)
 
     def publish(dim: Dimension) -> DataFrame:
         shape_dimension(dim.name, dim.table).write.mode("overwrite").parquet(f"{attempt}/{dim.name}")

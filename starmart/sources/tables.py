@@ -139,6 +139,11 @@ def read_dashboard_slices(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def read_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries of export files, each with its whole text in ``content``."""
+    return read_table(spark, source_dir, "export_files").select("delivery_id", "source_file", "received_at", "content")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode(mode)
     if partition_by:
@@ -186,6 +191,7 @@ __all__ = [
     "read_csv_text",
     "read_customer_records",
     "read_dashboard_slices",
+    "read_export_files",
     "read_flight_bookings",
     "read_job_postings",
     "read_load_runs",

@@ -102,6 +102,22 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     return digest.hexdigest()[:16]
 
 
+def store_folder(spark: SparkSession, kind: str, source: str) -> str:
+    """Where the lasting store of ``kind`` lies that is fed from ``source``, a path as the caller gave it.
+
+    It stays the same while files are added to the source.
+    """
+    return f"{work_root(spark)}/{kind}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one of that schema."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when the marker exists; resolving the path needs no Spark job."""
     try:

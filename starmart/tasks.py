@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import customers as C
+from starmart.plans import export_files as X
 from starmart.plans import flight_dashboard as D
 from starmart.plans import flight_quality as Q
 from starmart.plans import flight_reports as R
@@ -26,9 +27,11 @@ from starmart.plans.flight_warehouse import load_flight_warehouse as _load_fligh
 from starmart.sources.tables import (
     read_customer_records,
     read_dashboard_slices,
+    read_export_files,
     read_flight_bookings,
     read_job_postings,
 )
+from starmart.sources.workspace import input_fingerprint, store_folder, table_root, work_root
 
 # ------------------------------------------------------------ flight cleaning
 
@@ -65,6 +68,28 @@ dim_time = _wh_table("dim_time")
 fact_flights = _wh_table("fact_flights")
 
 
+# ----------------------------------------------------------------- export files
+
+
+def load_flight_csv_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned records of the latest delivery of every export file, after loading the star from them."""
+    deliveries = read_export_files(spark, source_dir)
+    folder = f"{work_root(spark)}/flight_exports/{input_fingerprint(spark, table_root(deliveries.inputFiles()))}"
+    return X.load_export_files(spark, deliveries, folder).clean().select(*CLEAN_FLIGHT_COLUMNS)
+
+
+def strict_export_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per delivery: whether its facts were loaded or the delivery refused, and whether they are current."""
+    folder = store_folder(spark, "strict_exports", f"{source_dir}/export_files")
+    store = X.load_strictly(spark, read_export_files(spark, source_dir), folder)
+    return store.log().select("delivery_id", "source_file", "status", "records", "bad_records", "current")
+
+
+def export_delivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each corrected delivery of an export file changes against the one before it."""
+    return X.delivery_changes(read_export_files(spark, source_dir))
+
+
 # --------------------------------------------------------------- flight reports
 
 
@@ -127,8 +152,11 @@ def flight_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_column_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values over their declared length, and the verdict on the load recorded beside its tables."""
     wh = flight_star(spark, source_dir)
-    return Q.check_column_lengths(wh.clean(), read_flight_bookings(spark, source_dir))
+    report = Q.check_column_lengths(wh.clean(), read_flight_bookings(spark, source_dir))
+    Q.record_length_verdict(report, f"{wh.location}/length_checks/run-{P.run_stamp()}")
+    return report
 
 
 def timestamp_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
