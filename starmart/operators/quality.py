@@ -75,49 +75,20 @@ def dense_key_violations(fact: DataFrame, dim_sizes: Mapping[str, int], roles: M
     return {role: row[f"bad__{i}"] for i, role in enumerate(roles) if row[f"bad__{i}"]}
 
 
-def foreign_key_report(
-    fact: DataFrame, dims: Mapping[str, DataFrame], roles: Mapping[str, tuple[str, str, str]]
-) -> DataFrame:
+def foreign_key_report(fact: DataFrame, dim_sizes: Mapping[str, int], roles: Mapping[str, tuple[str, str, str]]) -> DataFrame:
     """Per role: facts checked, null keys, and non-null keys naming no dimension row.
 
-    The fact is read once: every (role, key) pair is emitted and counted per
-    distinct key with map-side partial aggregation, so at most one row per
-    dimension member and role is shuffled. Those counts are anti-joined with
-    the dimension keys.
+    Dimensions hold exactly the keys 1..n, so a key names no row when it lies
+    outside. All roles are counted in one pass over the fact, without a join.
     """
-    role_names = list(roles)
-    nulls = fact.agg(
-        F.count(F.lit(1)).alias("checked"),
-        *[F.count_if(F.col(roles[r][0]).isNull()).alias(f"null__{i}") for i, r in enumerate(role_names)],
-    )
-    null_rows = nulls.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(r).alias("role"), F.col("checked"), F.col(f"null__{i}").alias("null_keys"))
-                    for i, r in enumerate(role_names)
-                ]
-            )
-        ).alias("p")
-    ).select("p.*")
-    pairs = fact.select(
-        F.explode(F.array(*[F.struct(F.lit(r).alias("role"), F.col(roles[r][0]).alias("key")) for r in role_names])).alias(
-            "p"
-        )
-    ).select("p.*")
-    used = pairs.where(F.col("key").isNotNull()).groupBy("role", "key").agg(F.count(F.lit(1)).alias("uses"))
-    known = None
-    for r in role_names:
-        _, dim_name, dim_key = roles[r]
-        part = dims[dim_name].select(F.lit(r).alias("role"), F.col(dim_key).alias("key"))
-        known = part if known is None else known.unionByName(part)
-    dangling = (
-        used.join(known, ["role", "key"], "left_anti").groupBy("role").agg(F.sum("uses").alias("dangling_keys"))
-    )
-    return (
-        null_rows.join(dangling, "role", "left")
-        .select("role", "checked", "null_keys", F.coalesce("dangling_keys", F.lit(0)).cast("bigint").alias("dangling_keys"))
-    )
+    aggs = [F.count(F.lit(1)).alias("checked")]
+    rows = []
+    for i, (role, (key, dim, _)) in enumerate(roles.items()):
+        outside = ~F.col(key).between(1, dim_sizes[dim])
+        aggs += [F.count_if(F.col(key).isNull()).alias(f"null__{i}"), F.count_if(outside).alias(f"dangling__{i}")]
+        counts = F.col(f"null__{i}").alias("null_keys"), F.col(f"dangling__{i}").alias("dangling_keys")
+        rows.append(F.struct(F.lit(role).alias("role"), "checked", *counts))
+    return fact.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def length_report(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:

@@ -4,7 +4,8 @@ A saved slice filters facts by airline names, destination codes, a month
 range and a year; a null filter means "all". Evaluating every slice against
 every fact would be a cross product of slices and facts. Instead:
 
-1. Facts are aggregated once into *cells*, one per (airline name,
+1. Facts are aggregated once into a stored extract (see
+   :func:`dashboard_extract`), and that into *cells*, one per (airline name,
    destination code, departure year, departure month), holding additive
    measures (count, delay sum, exact price cents, priced count, duration sum
    and count). The number of cells is bounded by the dimensions, not by the
@@ -29,49 +30,80 @@ from starmart.functions import to_money
 from starmart.operators.aggregates import top_n_per_group
 from starmart.operators.joins import broadcast_row_limit
 from starmart.plans.flight_warehouse import FlightWarehouse
+from starmart.sources.workspace import commit, committed_location, is_committed, new_attempt
 
 ATTRS = (("a", "airline_name", "string"), ("d", "destination_code", "string"), ("y", "year", "int"), ("m", "month", "int"))
 MATCH_COLS = [f"{p}_{s}" for p, _, _ in ATTRS for s in ("any", "val")]
 MEASURES = ("flights", "delay", "_cents", "_priced", "_dur", "_durn")
 
 
+EXTRACT_KEY = ("year", "month", "airline_name", "destination", "cabin_class", "gender")
+
+
 def labelled_facts(wh: FlightWarehouse, *extra: str) -> DataFrame:
     """Facts with airline name, destination code and departure (year, month); null where a key is null."""
     airlines = wh.dim("airline").select("airline_key", "airline_name")
     airports = wh.dim("airport").select(F.col("airport_key").alias("destination_key"), F.col("airport_code").alias("destination_code"))
-    months = wh.dim("time").select(F.col("time_key").alias("departure_key"), "year", "month")
-    return (
-        wh.fact.select("airline_key", "destination_key", "departure_key", *extra)
-        .join(airlines, "airline_key", "left")
-        .join(airports, "destination_key", "left")
-        .join(months, "departure_key", "left")
-    )
+    facts = wh.fact.select("airline_key", "destination_key", "departure_key", *extra)
+    return wh.with_departure(facts, "left").join(airlines, "airline_key", "left").join(airports, "destination_key", "left")
 
 
-def slice_cells(wh: FlightWarehouse) -> DataFrame:
-    """Additive measures per (airline name, destination code, year, month) cell.
+def dashboard_extract(wh: FlightWarehouse) -> DataFrame:
+    """Additive figures for every combination of departure month, airline name, destination, cabin class and gender.
 
-    Facts are first aggregated on their surrogate keys (partial aggregation
-    on the map side), then labelled and re-aggregated on the labels.
+    Any dashboard figure under any choice of slicers is a sum, or a quotient of
+    sums, over rows of this table; its size depends on the dimensions, not on the
+    number of facts. Facts are combined on their keys first. A passenger id on
+    very many bookings then has a few rows for each airline and month, and none
+    of the lookups meets a hot key.
     """
-    per_key = wh.fact.groupBy("airline_key", "destination_key", "departure_key").agg(
+    facts = wh.with_departure(wh.fact, "left")
+    cabins = wh.dim("cabin").select("cabin_key", "cabin_class")
+    airports = wh.dim("airport").select(F.col("airport_key").alias("destination_key"), F.col("airport_code").alias("destination"))
+    keys = ("airline_key", "destination_key", "cabin_key", "passenger_key")
+    per_key = facts.groupBy("year", "month", *keys).agg(
         F.count(F.lit(1)).alias("flights"),
-        F.sum("delay_min").alias("delay"),
+        F.sum("delay_min").alias("delay_min"),
+        F.sum("duration_min").alias("duration_min"),
         F.sum(to_money("ticket_price_usd_est")).alias("_cents"),
-        F.count("ticket_price_usd_est").alias("_priced"),
-        F.sum("duration_min").alias("_dur"),
-        F.count("duration_min").alias("_durn"),
+        F.count("ticket_price_usd_est").alias("priced_flights"),
     )
-    airlines = wh.dim("airline").select("airline_key", "airline_name")
-    airports = wh.dim("airport").select(F.col("airport_key").alias("destination_key"), F.col("airport_code").alias("destination_code"))
-    months = wh.dim("time").select(F.col("time_key").alias("departure_key"), "year", "month")
     labelled = (
-        per_key.join(airlines, "airline_key", "left")
+        per_key.join(wh.dim("airline").select("airline_key", "airline_name"), "airline_key", "left")
         .join(airports, "destination_key", "left")
-        .join(months, "departure_key", "left")
+        .join(cabins, "cabin_key", "left")
+        .join(wh.dim("passenger").select("passenger_key", "gender"), "passenger_key", "left")
     )
-    return labelled.groupBy("airline_name", "destination_code", "year", "month").agg(
-        *[F.sum(m).alias(m) for m in MEASURES]
+    sums = labelled.groupBy(*EXTRACT_KEY).agg(
+        *[F.sum(c).alias(c) for c in ("flights", "delay_min", "duration_min", "_cents", "priced_flights")]
+    )
+    return sums.select(
+        *EXTRACT_KEY, "flights", "delay_min", "duration_min", F.col("_cents").cast("double").alias("revenue"), "priced_flights"
+    )
+
+
+def stored_extract(wh: FlightWarehouse) -> DataFrame:
+    """The dashboard extract of a warehouse, written beside its tables on first use."""
+    folder = f"{wh.location}/dashboard_extract"
+    if not is_committed(wh.spark, folder):
+        attempt = new_attempt(folder)
+        dashboard_extract(wh).write.parquet(attempt)
+        rows = wh.spark.read.parquet(attempt).count()
+        summary = wh.spark.createDataFrame([("dashboard_extract", rows)], "table_name string, row_count bigint")
+        commit(wh.spark, folder, summary, attempt)
+    return wh.spark.read.parquet(committed_location(wh.spark, folder))
+
+
+def slice_cells(wh: FlightWarehouse) -> DataFrame:
+    """Additive measures per (airline name, destination code, year, month) cell, added up from the stored extract."""
+    cells = stored_extract(wh).withColumnRenamed("destination", "destination_code")
+    return cells.groupBy("airline_name", "destination_code", "year", "month").agg(
+        F.sum("flights").alias("flights"),
+        F.sum("delay_min").alias("delay"),
+        F.sum(to_money("revenue")).alias("_cents"),
+        F.sum("priced_flights").alias("_priced"),
+        F.sum("duration_min").alias("_dur"),
+        F.sum("flights").alias("_durn"),
     )
 
 

@@ -238,8 +238,8 @@ def reconcile_flight_load(raw: DataFrame, wh: FlightWarehouse) -> DataFrame:
 
 def check_fact_foreign_keys(wh: FlightWarehouse) -> DataFrame:
     """Per fact key role: facts checked, null keys, and keys naming no dimension row."""
-    dims = {name: wh.table(name) for _, name, _ in FACT_KEY_ROLES.values()}
-    return foreign_key_report(wh.fact, dims, FACT_KEY_ROLES).orderBy("role")
+    sizes = {row["table_name"]: row["row_count"] for row in wh.summary().collect()}
+    return foreign_key_report(wh.fact, sizes, FACT_KEY_ROLES).orderBy("role")
 
 
 def median_passenger_age(raw: DataFrame) -> DataFrame:

@@ -49,10 +49,6 @@ def _airlines(wh: FlightWarehouse) -> DataFrame:
     return wh.dim("airline").select("airline_key", "airline_name")
 
 
-def _months(wh: FlightWarehouse, key: str = "departure_key") -> DataFrame:
-    return wh.dim("time").select(F.col("time_key").alias(key), "year", "month")
-
-
 def table_row_counts(wh: FlightWarehouse) -> DataFrame:
     """Row count of each warehouse table, largest first (one count per table, stacked)."""
     parts = [wh.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in WAREHOUSE_TABLES]
@@ -162,9 +158,8 @@ def top_routes_per_airline(wh: FlightWarehouse, n: int = 3) -> DataFrame:
 
 
 def _by_departure_month(wh: FlightWarehouse, *aggs) -> DataFrame:
-    """Aggregate facts with a departure key per departure key, then label with (year, month)."""
-    per_key = wh.fact.where(F.col("departure_key").isNotNull()).groupBy("departure_key").agg(*aggs)
-    return per_key.join(_months(wh), "departure_key")
+    """Aggregate facts with a departure per (year, month)."""
+    return wh.with_departure(wh.fact).groupBy("year", "month").agg(*aggs)
 
 
 def _with_total(monthly: DataFrame, measures: dict[str, F.Column]) -> DataFrame:
@@ -210,14 +205,12 @@ def avg_duration_by_month(wh: FlightWarehouse) -> DataFrame:
 def delay_by_year_airline(wh: FlightWarehouse) -> DataFrame:
     """Plain (not running) total delay per departure year and airline name."""
     per_key = (
-        wh.fact.where(F.col("departure_key").isNotNull() & F.col("airline_key").isNotNull())
-        .groupBy("departure_key", "airline_key")
+        wh.with_departure(wh.fact.where(F.col("airline_key").isNotNull()))
+        .groupBy("year", "airline_key")
         .agg(F.sum("delay_min").alias("d"))
     )
-    years = wh.dim("time").select(F.col("time_key").alias("departure_key"), "year")
     return (
-        per_key.join(years, "departure_key")
-        .join(_airlines(wh), "airline_key")
+        per_key.join(_airlines(wh), "airline_key")
         .groupBy("year", "airline_name")
         .agg(F.sum("d").alias("delay_min"))
         .select(F.col("year").cast("int"), "airline_name", "delay_min")
@@ -228,8 +221,8 @@ def delay_by_year_airline(wh: FlightWarehouse) -> DataFrame:
 def airline_monthly_scorecard(wh: FlightWarehouse) -> DataFrame:
     """Per airline name and departure month: flights, cancellations, delays, revenue and mean duration."""
     per_key = (
-        wh.fact.where(F.col("departure_key").isNotNull() & F.col("airline_key").isNotNull())
-        .groupBy("departure_key", "airline_key")
+        wh.with_departure(wh.fact.where(F.col("airline_key").isNotNull()))
+        .groupBy("year", "month", "airline_key")
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.count_if(F.col("status") == CANCELLED).alias("cancelled"),
@@ -241,8 +234,7 @@ def airline_monthly_scorecard(wh: FlightWarehouse) -> DataFrame:
         )
     )
     out = (
-        per_key.join(_months(wh), "departure_key")
-        .join(_airlines(wh), "airline_key")
+        per_key.join(_airlines(wh), "airline_key")
         .groupBy("airline_name", "year", "month")
         .agg(
             F.sum("flights").cast("bigint").alias("flights"),
@@ -270,16 +262,12 @@ def airline_monthly_scorecard(wh: FlightWarehouse) -> DataFrame:
 def route_revenue_by_month(wh: FlightWarehouse) -> DataFrame:
     """Revenue and flights per directed route and departure month, cancelled flights excluded."""
     per_key = (
-        _flown(wh.fact)
-        .where(
-            F.col("origin_key").isNotNull() & F.col("destination_key").isNotNull() & F.col("departure_key").isNotNull()
-        )
-        .groupBy("origin_key", "destination_key", "departure_key")
+        wh.with_departure(_flown(wh.fact).where(F.col("origin_key").isNotNull() & F.col("destination_key").isNotNull()))
+        .groupBy("origin_key", "destination_key", "year", "month")
         .agg(F.count(F.lit(1)).alias("flights"), F.sum(to_money("ticket_price_usd_est")).alias("_cents"))
     )
     out = (
-        per_key.join(_months(wh), "departure_key")
-        .join(_airports(wh, "origin_key", "origin"), "origin_key")
+        per_key.join(_airports(wh, "origin_key", "origin"), "origin_key")
         .join(_airports(wh, "destination_key", "destination"), "destination_key")
         .groupBy("origin", "destination", "year", "month")
         .agg(F.sum("flights").cast("bigint").alias("flights"), F.sum("_cents").alias("_cents"))
@@ -311,19 +299,8 @@ def cancellation_rate_by_route(wh: FlightWarehouse) -> DataFrame:
 
 def delay_by_departure_hour(wh: FlightWarehouse) -> DataFrame:
     """Mean and total delay per hour (0-23) of the scheduled departure time."""
-    per_key = (
-        wh.fact.where(F.col("departure_key").isNotNull())
-        .groupBy("departure_key")
-        .agg(F.count(F.lit(1)).alias("flights"), F.sum("delay_min").alias("total_delay"))
-    )
-    hours = wh.dim("time").select(
-        F.col("time_key").alias("departure_key"), F.substring("time_of_day", 1, 2).cast("int").alias("hour")
-    )
-    out = (
-        per_key.join(hours, "departure_key")
-        .groupBy("hour")
-        .agg(F.sum("flights").cast("bigint").alias("flights"), F.sum("total_delay").alias("total_delay"))
-    )
+    per_hour = wh.with_departure(wh.fact).groupBy("hour")
+    out = per_hour.agg(F.count(F.lit(1)).alias("flights"), F.sum("delay_min").alias("total_delay"))
     return out.select(
         "hour", "flights", "total_delay", (F.col("total_delay") / F.col("flights").cast("double")).alias("avg_delay")
     ).orderBy("hour")
@@ -338,23 +315,17 @@ def passenger_travel_summary(wh: FlightWarehouse) -> DataFrame:
     (passenger, destination) pairs, deduplicated by a first aggregation.
     """
     fact = wh.fact.where(F.col("passenger_key").isNotNull())
-    departures = wh.dim("time").select(F.col("time_key").alias("departure_key"), F.col("instant").alias("dep"))
-    per_time = (
-        fact.groupBy("passenger_key", "departure_key")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(F.col("status").isNull() | (F.col("status") != CANCELLED), to_money("ticket_price_usd_est"))).alias(
-                "_cents"
-            ),
-        )
-        .join(departures, "departure_key", "left")
-        .groupBy("passenger_key")
-        .agg(
-            F.sum("n").cast("bigint").alias("bookings"),
-            F.sum("_cents").alias("_cents"),
-            F.min("dep").alias("first_departure"),
-            F.max("dep").alias("last_departure"),
-        )
+    flown = F.when(F.col("status").isNull() | (F.col("status") != CANCELLED), to_money("ticket_price_usd_est"))
+    # Time keys follow the instants, so only the smallest and largest of each passenger are looked up.
+    per_passenger = fact.groupBy("passenger_key").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.sum(flown).alias("_cents"),
+        F.min("departure_key").alias("_first"),
+        F.max("departure_key").alias("_last"),
+    )
+    first, last = (
+        wh.dim("time").select(F.col("time_key").alias(f"_{end}"), F.col("instant").alias(f"{end}_departure"))
+        for end in ("first", "last")
     )
     dests = (
         fact.where(F.col("destination_key").isNotNull())
@@ -365,7 +336,9 @@ def passenger_travel_summary(wh: FlightWarehouse) -> DataFrame:
     )
     ids = wh.dim("passenger").select("passenger_key", "passenger_id")
     return (
-        per_time.join(dests, "passenger_key", "left")
+        per_passenger.join(dests, "passenger_key", "left")
+        .join(first, "_first", "left")
+        .join(last, "_last", "left")
         .join(ids, "passenger_key")
         .select(
             "passenger_id",
@@ -381,27 +354,17 @@ def passenger_travel_summary(wh: FlightWarehouse) -> DataFrame:
 def approx_distinct_passengers_by_month(wh: FlightWarehouse, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct passengers per departure month from mergeable HyperLogLog sketches.
 
-    The fact is reduced to one sketch per departure instant with map-side
-    partial aggregation, so only sketches (not fact rows) meet the time
-    dimension; the sketches of a month are then unioned and estimated. With
-    ``lg_config_k`` 14 the relative standard error is about 0.8%.
+    Each task keeps one sketch for every month it meets; those of a month are
+    merged after the shuffle. With ``lg_config_k`` 14 the relative standard
+    error is about 0.8%.
     """
-    per_instant = (
-        wh.fact.where(F.col("passenger_key").isNotNull() & F.col("departure_key").isNotNull())
-        .groupBy("departure_key")
-        .agg(F.hll_sketch_agg("passenger_key", lg_config_k).alias("_sketch"))
-    )
-    return (
-        per_instant.join(_months(wh), "departure_key")
-        .groupBy("year", "month")
-        .agg(F.hll_union_agg("_sketch", True).alias("_sketch"))
-        .select(
-            F.col("year").cast("int"),
-            F.col("month").cast("int"),
-            F.hll_sketch_estimate("_sketch").cast("bigint").alias("distinct_passengers"),
-        )
-        .orderBy("year", "month")
-    )
+    per_month = wh.with_departure(wh.fact.where(F.col("passenger_key").isNotNull())).groupBy("year", "month")
+    sketches = per_month.agg(F.hll_sketch_agg("passenger_key", lg_config_k).alias("_sketch"))
+    return sketches.select(
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        F.hll_sketch_estimate("_sketch").cast("bigint").alias("distinct_passengers"),
+    ).orderBy("year", "month")
 
 
 def approx_delay_quantiles_by_airline(wh: FlightWarehouse, accuracy: int = 10000) -> DataFrame:
@@ -440,30 +403,16 @@ def approx_top_routes(wh: FlightWarehouse, support: float = 0.02) -> DataFrame:
 def booking_lead_time_by_month(wh: FlightWarehouse) -> DataFrame:
     """How far ahead flights are booked: per departure month, bookings with both instants and mean lead days.
 
-    Lead time is departure minus booking in days (fractional). Facts are
-    aggregated per (departure key, booking key) first; the pairs are labelled
-    with both instants, and the lead-time sums are combined per month.
+    Lead time is departure minus booking in days (fractional). The cleaned rows
+    hold both instants, so no lookup is needed; seconds are summed exactly.
     """
-    pairs = (
-        wh.fact.where(F.col("departure_key").isNotNull() & F.col("booking_key").isNotNull())
-        .groupBy("departure_key", "booking_key")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    times = wh.dim("time")
-    dep = times.select(F.col("time_key").alias("departure_key"), F.col("instant").alias("dep"), "year", "month")
-    book = times.select(F.col("time_key").alias("booking_key"), F.col("instant").alias("booked"))
-    lead_days = F.timestamp_diff("SECOND", F.col("booked"), F.col("dep")) / F.lit(86400.0)
-    return (
-        pairs.join(dep, "departure_key")
-        .join(book, "booking_key")
-        .groupBy("year", "month")
-        .agg(
-            F.sum("n").cast("bigint").alias("bookings"),
-            (F.sum(lead_days * F.col("n")) / F.sum("n")).alias("avg_lead_days"),
-        )
-        .select(F.col("year").cast("int"), F.col("month").cast("int"), "bookings", "avg_lead_days")
-        .orderBy("year", "month")
-    )
+    booked = wh.clean().where(F.col("departure_datetime").isNotNull() & F.col("booking_datetime").isNotNull())
+    seconds = F.timestamp_diff("SECOND", F.col("booking_datetime"), F.col("departure_datetime"))
+    per_month = booked.groupBy(F.year("departure_datetime").alias("year"), F.month("departure_datetime").alias("month"))
+    sums = per_month.agg(F.count(F.lit(1)).alias("bookings"), F.sum(seconds).alias("_seconds"))
+    return sums.select(
+        "year", "month", "bookings", (F.col("_seconds") / F.lit(86400.0) / F.col("bookings")).alias("avg_lead_days")
+    ).orderBy("year", "month")
 
 
 def airline_on_time_performance(wh: FlightWarehouse) -> DataFrame:

@@ -391,6 +391,16 @@ FROM dashboard_slices s LEFT JOIN (
   FROM sel GROUP BY 1) k USING (slice_id)"""
 )
 
+DASHBOARD_EXTRACT_SQL = _q(
+    f"""SELECT t.year, t.month, al.airline_name, d.airport_code AS destination, cb.cabin_class, p.gender,
+  count(*)::BIGINT AS flights, sum(f.delay_min) AS delay_min, sum(f.duration_min) AS duration_min,
+  CAST(sum({_money('f.ticket_price_usd_est')}) AS DOUBLE) AS revenue, count(f.ticket_price_usd_est)::BIGINT AS priced_flights
+FROM fact_flights f LEFT JOIN dim_time t ON f.departure_key = t.time_key
+LEFT JOIN dim_airline al USING (airline_key) LEFT JOIN dim_airport d ON f.destination_key = d.airport_key
+LEFT JOIN dim_cabin cb USING (cabin_key) LEFT JOIN dim_passenger p USING (passenger_key)
+GROUP BY ALL"""
+)
+
 DASH_TOP_DESTINATIONS_SQL = _q(
     f""", {_SLICE_MATCH.strip()}
 SELECT slice_id, CAST(dest_rank AS INTEGER) AS dest_rank, airport_code, flights FROM (

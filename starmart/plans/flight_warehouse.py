@@ -12,7 +12,10 @@ Load order, each step reading what the previous one wrote:
    ``fact_key`` without another shuffle; resolve the nine dimension keys with
    broadcast lookups for small dimensions or split shuffle joins for big
    ones; write ``fact_flights``.
-4. Check that no non-null fact key dangles, then write the commit marker with
+4. Note which keys of the time dimension belong to each hour; since keys
+   follow the instants, each hour is one range, and reports by month, year or
+   hour need no join with the whole dimension.
+5. Check that no non-null fact key dangles, then write the commit marker with
    the row count of each table.
 
 A folder holds one load of one input (named by a fingerprint of the input
@@ -146,6 +149,29 @@ class FlightWarehouse:
         """Per parsed column: values present as text and values that failed to parse, counted while cleaning."""
         return self.table("parse_failures")
 
+    @cached_property
+    def _hours(self) -> tuple[int, DataFrame]:
+        """Keys in a block, and the key ranges of all hours, to be broadcast if they are few enough."""
+        table = self.table("time_ranges")
+        first = table.select("block_keys", "hours").first()
+        names = {"block": "_block", "low": "_low", "high": "_high"}
+        ranges = table.drop("block_keys", "hours").withColumnsRenamed(names)
+        if first is None:
+            return 1, ranges
+        # An hour has one row for each block it reaches into, at most twice as many rows as there are hours.
+        return first["block_keys"], F.broadcast(ranges) if 2 * first["hours"] <= broadcast_row_limit(table) else ranges
+
+    def with_departure(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """``facts`` with the year, month and hour of their departure.
+
+        Facts are matched with the key range of an hour instead of with single
+        instants. With ``how`` "left", facts without a departure stay.
+        """
+        block_keys, ranges = self._hours
+        key = F.col("departure_key")
+        inside = (F.floor(key / block_keys) == F.col("_block")) & key.between(F.col("_low"), F.col("_high"))
+        return facts.join(ranges, inside, how).drop("_block", "_low", "_high")
+
     def summary(self) -> DataFrame:
         return read_commit(self.spark, self.folder).select(*SUMMARY_COLUMNS)
 
@@ -246,6 +272,31 @@ def shape_dimension(name: str, table: DataFrame) -> DataFrame:
     return table.select(*cols)
 
 
+def time_ranges(times: DataFrame, stage: str) -> DataFrame:
+    """The key range of every hour in the time dimension, one row for each block of keys it reaches into.
+
+    Blocks hold as many keys as an hour does on average, so that looking up a
+    key's block leaves few ranges to compare with.
+    """
+    hour = F.substring("time_of_day", 1, 2).cast("int").alias("hour")
+    hours = times.groupBy("date", "year", "month", hour).agg(F.min("time_key").alias("low"), F.max("time_key").alias("high"))
+    hours.write.parquet(stage)
+    staged = times.sparkSession.read.parquet(stage)
+    size = staged.agg(F.count("*").alias("hours"), F.max("high").alias("keys")).first()
+    block_keys = max(1, (size["keys"] or 0) // max(1, size["hours"]))
+    blocks = F.sequence(F.floor(F.col("low") / block_keys), F.floor(F.col("high") / block_keys))
+    return staged.select(
+        F.explode(blocks).alias("block"),
+        "low",
+        "high",
+        "year",
+        "month",
+        "hour",
+        F.lit(block_keys).cast("long").alias("block_keys"),
+        F.lit(size["hours"]).cast("long").alias("hours"),
+    )
+
+
 def attach_keys(facts: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int], hot: dict[str, DataFrame]) -> DataFrame:
     """Resolve the nine dimension keys of cleaned rows that carry a unique ``fact_key``.
 
@@ -326,6 +377,8 @@ def load_star(
     loaded = {name: b[1] for name, b in built.items()}
     counts: dict[str, int] = {name: dim.rows for name, dim in dims.items()}
 
+    time_ranges(loaded["dim_time"], f"{attempt}/_stage/hours").write.parquet(f"{attempt}/time_ranges")
+
     positioned = read_with_position(spark, clean_path, clean.schema)
     fact = build_fact(positioned, dims, loaded)
     fact_path = f"{attempt}/fact_flights"

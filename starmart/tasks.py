@@ -138,6 +138,7 @@ def _on_slices(report):
     return run
 
 
+dashboard_extract = _on_star(D.stored_extract)
 sliced_kpis = _on_slices(D.sliced_kpis)
 dash_top_destinations = _on_slices(D.dash_top_destinations)
 dash_revenue_by_airline = _on_slices(D.dash_revenue_by_airline)

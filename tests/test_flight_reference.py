@@ -42,6 +42,7 @@ CASES = [
     ("median_passenger_age", tasks.median_passenger_age, S.MEDIAN_PASSENGER_AGE_SQL),
     ("flight_null_profile", tasks.flight_null_profile, S.FLIGHT_NULL_PROFILE_SQL),
     ("batch_load_quality", tasks.batch_load_quality, S.BATCH_LOAD_QUALITY_SQL),
+    ("dashboard_extract", tasks.dashboard_extract, S.DASHBOARD_EXTRACT_SQL),
     ("sliced_kpis", tasks.sliced_kpis, S.SLICED_KPIS_SQL),
     ("dash_top_destinations", tasks.dash_top_destinations, S.DASH_TOP_DESTINATIONS_SQL),
     ("dash_revenue_by_airline", tasks.dash_revenue_by_airline, S.DASH_REVENUE_BY_AIRLINE_SQL),
