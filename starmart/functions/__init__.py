@@ -7,6 +7,7 @@ from starmart.functions.datetimes import (
     format_date,
     format_instant,
     format_time_of_day,
+    other_reading,
     parse_date,
     parse_instant,
     swapped_reading_used,
@@ -58,6 +59,7 @@ __all__ = [
     "money_sum",
     "null_if_empty",
     "null_if_missing",
+    "other_reading",
     "parse_date",
     "parse_decimal",
     "parse_instant",

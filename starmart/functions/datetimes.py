@@ -163,6 +163,17 @@ def swapped_reading_used(c: Column | str, formats: tuple[InstantFormat, ...] = F
     return out if out is not None else F.lit(None).cast("boolean")
 
 
+def other_reading(c: Column | str, formats: tuple[InstantFormat, ...] = FLIGHT_INSTANT_FORMATS) -> Column:
+    """An ambiguous layout's instant with day and month swapped, if both readings are possible and differ; else null."""
+    c = F.col(c) if isinstance(c, str) else c
+    out = F.lit(None).cast("timestamp_ntz")
+    for spec in formats:
+        if spec.swap_day_month:
+            as_written, swapped = _build(c, spec, swapped=False), _build(c, spec, swapped=True)
+            out = F.when(_matches(shape(c), spec), F.when(as_written != swapped, swapped)).otherwise(out)
+    return out
+
+
 def parse_date(c: Column | str, formats: tuple[InstantFormat, ...] = CUSTOMER_DATE_FORMATS) -> Column:
     """Text to ``date`` with the same shape matching as :func:`parse_instant`."""
     return F.to_date(parse_instant(c, formats))

@@ -34,6 +34,19 @@ clean AS (
 
 CLEAN_CUSTOMERS_SQL = f"WITH {CLEAN_CUSTOMERS_CTES}\nSELECT * FROM clean"
 
+CUSTOMER_CLEANING_REVIEW_SQL = f"""WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY id_cliente, nombre, genero, gasto_q, ciudad, fecha_registro, categoria) AS copy
+  FROM customer_records
+),
+judged AS (
+  SELECT * EXCLUDE (copy), CASE WHEN copy > 1 THEN 'REPEATED'
+    WHEN length(id_cliente) > 0 AND length(nombre) > 0 AND length(genero) > 0 THEN 'KEPT' ELSE 'INCOMPLETE' END AS outcome
+  FROM numbered
+),
+k AS (SELECT * FROM judged WHERE outcome = 'KEPT'),
+{CLEAN_CUSTOMERS_CTES[CLEAN_CUSTOMERS_CTES.index("clean AS (") :].replace("SELECT id_cliente AS", "SELECT k.*, id_cliente AS")}
+SELECT * FROM clean UNION ALL BY NAME SELECT * FROM judged WHERE outcome <> 'KEPT'"""
+
 CUSTOMER_SPEND_BY_CITY_SQL = f"""WITH {CLEAN_CUSTOMERS_CTES}
 SELECT city, category, count(*)::BIGINT AS customers, sum(spend) AS total_spend, sum(spend) / count(*) AS avg_spend
 FROM clean GROUP BY 1, 2"""

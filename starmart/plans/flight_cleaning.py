@@ -19,7 +19,7 @@ Repeated lines (same file, same line number) are exact copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import (
@@ -118,6 +118,11 @@ PARSED_COLUMNS = (
 )
 
 
+def standard_gender(c: Column) -> Column:
+    """Upper-cased gender with its synonyms mapped; null stays null."""
+    return map_values(F.upper(trim_text(c)), GENDER_SYNONYMS)
+
+
 def standardise(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, standardised rows from lines whose missing cells are already null.
 
@@ -136,9 +141,7 @@ def standardise(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "arrival_datetime": parse_instant(c("arrival_datetime"), FLIGHT_INSTANT_FORMATS),
         "booking_datetime": parse_instant(c("booking_datetime"), FLIGHT_INSTANT_FORMATS),
         "passenger_id": c("passenger_id"),
-        "passenger_gender": F.coalesce(
-            map_values(F.upper(trim_text(c("passenger_gender"))), GENDER_SYNONYMS), F.lit(UNKNOWN)
-        ),
+        "passenger_gender": F.coalesce(standard_gender(c("passenger_gender")), F.lit(UNKNOWN)),
         "passenger_age": parse_decimal(c("passenger_age")),
         "passenger_nationality": F.coalesce(c("passenger_nationality"), F.lit(UNKNOWN)),
         "sales_channel": F.coalesce(c("sales_channel"), F.lit(UNKNOWN)),

@@ -30,7 +30,7 @@ from starmart.functions import to_money
 from starmart.operators.aggregates import top_n_per_group
 from starmart.operators.joins import broadcast_row_limit
 from starmart.plans.flight_warehouse import FlightWarehouse
-from starmart.sources.workspace import commit, committed_location, is_committed, new_attempt
+from starmart.sources.workspace import stored_table
 
 ATTRS = (("a", "airline_name", "string"), ("d", "destination_code", "string"), ("y", "year", "int"), ("m", "month", "int"))
 MATCH_COLS = [f"{p}_{s}" for p, _, _ in ATTRS for s in ("any", "val")]
@@ -84,14 +84,7 @@ def dashboard_extract(wh: FlightWarehouse) -> DataFrame:
 
 def stored_extract(wh: FlightWarehouse) -> DataFrame:
     """The dashboard extract of a warehouse, written beside its tables on first use."""
-    folder = f"{wh.location}/dashboard_extract"
-    if not is_committed(wh.spark, folder):
-        attempt = new_attempt(folder)
-        dashboard_extract(wh).write.parquet(attempt)
-        rows = wh.spark.read.parquet(attempt).count()
-        summary = wh.spark.createDataFrame([("dashboard_extract", rows)], "table_name string, row_count bigint")
-        commit(wh.spark, folder, summary, attempt)
-    return wh.spark.read.parquet(committed_location(wh.spark, folder))
+    return stored_table(wh.spark, f"{wh.location}/dashboard_extract", "dashboard_extract", lambda: dashboard_extract(wh))
 
 
 def slice_cells(wh: FlightWarehouse) -> DataFrame:

@@ -438,3 +438,68 @@ FROM fact_flights f JOIN dim_airline a ON f.airline_key = a.airline_key
 WHERE f.status IS NOT NULL AND f.status <> 'CANCELLED'
 GROUP BY 1"""
 )
+
+# Last known values carried forward over each passenger's arrivals, then one row for each change.
+PASSENGER_HISTORY_SQL = f"""WITH {CLEAN_FLIGHTS_CTES},
+said AS (
+  SELECT n.passenger_id, n.received_at, n.source_file, n.line_no,
+    CASE WHEN n.passenger_gender IS NOT NULL THEN s.passenger_gender END AS gender,
+    CAST(floor(s.passenger_age) AS INTEGER) AS age, n.passenger_nationality AS nationality
+  FROM nulled n JOIN std s USING (source_file, line_no) WHERE n.passenger_id IS NOT NULL
+),
+carried AS (
+  SELECT passenger_id, received_at, source_file, line_no, last_value(gender IGNORE NULLS) OVER w AS gender,
+    last_value(age IGNORE NULLS) OVER w AS age, last_value(nationality IGNORE NULLS) OVER w AS nationality
+  FROM said WINDOW w AS (PARTITION BY passenger_id ORDER BY received_at, source_file, line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+after_arrival AS (
+  SELECT * FROM carried
+  QUALIFY row_number() OVER (PARTITION BY passenger_id, received_at ORDER BY source_file DESC, line_no DESC) = 1
+),
+changes AS (
+  SELECT * FROM after_arrival WINDOW t AS (PARTITION BY passenger_id ORDER BY received_at)
+  QUALIFY row_number() OVER t = 1 OR gender IS DISTINCT FROM lag(gender) OVER t OR age IS DISTINCT FROM lag(age) OVER t
+    OR nationality IS DISTINCT FROM lag(nationality) OVER t
+)
+SELECT passenger_id, CAST(row_number() OVER t AS INTEGER) AS version, gender, age, nationality, received_at AS valid_from,
+  lead(received_at) OVER t AS valid_to
+FROM changes WINDOW t AS (PARTITION BY passenger_id ORDER BY received_at)"""
+
+
+def _readings(c: str) -> str:
+    """The cleaned instant and, for the ambiguous layout, the one with day and month swapped."""
+    swapped = f"CASE WHEN regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}') THEN try_strptime({c}, '%d/%m/%Y %H:%M') END"
+    first = f"try_strptime({c}, '%m/%d/%Y %H:%M')"
+    return f"CASE WHEN {first} <> {swapped} THEN [{_instant(c)}, {swapped}] ELSE [{_instant(c)}] END"
+
+
+REPAIR_FLIGHT_DATES_SQL = f"""WITH {CLEAN_FLIGHTS_CTES},
+readings AS (
+  SELECT source_file, line_no, received_at, {_readings('departure_datetime')} AS ds, {_readings('arrival_datetime')} AS rs,
+    {_readings('booking_datetime')} AS bs
+  FROM nulled
+),
+choices AS (
+  SELECT source_file, line_no, received_at, unnest(ds) AS d, ds, rs, bs FROM readings
+),
+choices2 AS (SELECT *, unnest(rs) AS r FROM choices),
+choices3 AS (SELECT *, unnest(bs) AS b FROM choices2),
+judged AS (
+  SELECT *, d IS NOT DISTINCT FROM ds[1] AND r IS NOT DISTINCT FROM rs[1] AND b IS NOT DISTINCT FROM bs[1] AS cleaned,
+    coalesce(b <= d, true) AND coalesce(b <= received_at, true)
+      AND coalesce(r BETWEEN d AND d + INTERVAL 24 HOUR, true) AS fits
+  FROM choices3
+),
+lines_judged AS (
+  SELECT source_file, line_no, any_value(ds) AS ds, any_value(rs) AS rs, any_value(bs) AS bs,
+    bool_or(cleaned AND fits) AS kept, count(*) FILTER (fits) AS fitting,
+    list({{'d': d, 'r': r, 'b': b}}) FILTER (fits) AS choice
+  FROM judged GROUP BY 1, 2
+)
+SELECT source_file, CAST(line_no AS BIGINT) AS line_no,
+  CASE WHEN NOT kept AND fitting = 1 THEN choice[1].d ELSE ds[1] END AS departure_datetime,
+  CASE WHEN NOT kept AND fitting = 1 THEN choice[1].r ELSE rs[1] END AS arrival_datetime,
+  CASE WHEN NOT kept AND fitting = 1 THEN choice[1].b ELSE bs[1] END AS booking_datetime,
+  CASE WHEN kept THEN 'KEPT' WHEN fitting = 1 THEN 'REPAIRED' ELSE 'UNRESOLVED' END AS outcome
+FROM lines_judged"""

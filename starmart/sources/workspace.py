@@ -25,6 +25,7 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -154,6 +155,16 @@ def committed_location(spark: SparkSession, folder: str) -> str:
     return marker.agg(F.min("location")).first()[0]
 
 
+def stored_table(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The committed table in ``folder``; what ``build`` returns is written there first if there is none."""
+    if not is_committed(spark, folder):
+        attempt = new_attempt(folder)
+        build().write.parquet(attempt)
+        rows = spark.read.parquet(attempt).count()
+        commit(spark, folder, spark.createDataFrame([(name, rows)], "table_name string, row_count bigint"), attempt)
+    return spark.read.parquet(committed_location(spark, folder))
+
+
 def read_commit(spark: SparkSession, folder: str) -> DataFrame:
     """The load summary of the committed attempt."""
     marker = spark.read.schema(SUMMARY_SCHEMA).json(f"{folder}/{COMMIT_MARKER}")

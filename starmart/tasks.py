@@ -16,13 +16,15 @@ from starmart.plans import customers as C
 from starmart.plans import export_files as X
 from starmart.plans import flight_dashboard as D
 from starmart.plans import flight_quality as Q
+from starmart.plans import flight_repairs as repairs
 from starmart.plans import flight_reports as R
 from starmart.plans import incremental as I
 from starmart.plans import jobs as J
+from starmart.plans import passenger_history as H
 from starmart.plans import publishing as P
-from starmart.plans.flight_cleaning import CLEAN_FLIGHT_COLUMNS
+from starmart.plans.flight_cleaning import CLEAN_FLIGHT_COLUMNS, INSTANT_COLUMNS, line_ages, median_age
 from starmart.plans.flight_cleaning import clean_flights as _clean_flights
-from starmart.plans.flight_warehouse import flight_star
+from starmart.plans.flight_warehouse import flight_star, warehouse_folder
 from starmart.plans.flight_warehouse import load_flight_warehouse as _load_flight_warehouse
 from starmart.sources.tables import (
     read_customer_records,
@@ -31,7 +33,7 @@ from starmart.sources.tables import (
     read_flight_bookings,
     read_job_postings,
 )
-from starmart.sources.workspace import input_fingerprint, store_folder, table_root, work_root
+from starmart.sources.workspace import input_fingerprint, store_folder, stored_table, table_root, work_root
 
 # ------------------------------------------------------------ flight cleaning
 
@@ -180,6 +182,20 @@ def airline_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.airline_name_conflicts(flight_star(spark, source_dir).clean())
 
 
+def passenger_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every passenger's attributes with its period, read from the table the job wrote."""
+    raw = read_flight_bookings(spark, source_dir)
+    return stored_table(spark, f"{warehouse_folder(spark, raw)}-passengers", "passenger_history", lambda: H.passenger_history(raw))
+
+
+def repair_flight_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each booking line's instants after repair and what became of them; the table written has all cleaned columns."""
+    raw = read_flight_bookings(spark, source_dir)
+    build = lambda: repairs.repair_flight_dates(raw, median_age(line_ages(raw)))
+    table = stored_table(spark, f"{warehouse_folder(spark, raw)}-repaired", "repaired_flights", build)
+    return table.select("source_file", "line_no", *INSTANT_COLUMNS, "outcome")
+
+
 def reconcile_flight_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.reconcile_flight_load(read_flight_bookings(spark, source_dir), flight_star(spark, source_dir))
 
@@ -239,6 +255,11 @@ def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.stored_clean_customers(spark, source_dir)
 
 
+def customer_cleaning_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw customer row before and after cleaning, or why it was removed."""
+    return C.customer_cleaning_review(read_customer_records(spark, source_dir))
+
+
 def customer_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.customer_duplicate_report(read_customer_records(spark, source_dir))
 

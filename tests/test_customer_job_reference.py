@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     ("clean_customers", tasks.clean_customers, C.CLEAN_CUSTOMERS_SQL),
+    ("customer_cleaning_review", tasks.customer_cleaning_review, C.CUSTOMER_CLEANING_REVIEW_SQL),
     ("customer_spend_by_city", tasks.customer_spend_by_city, C.CUSTOMER_SPEND_BY_CITY_SQL),
     ("customer_signups_by_month", tasks.customer_signups_by_month, C.CUSTOMER_SIGNUPS_BY_MONTH_SQL),
     ("customer_duplicate_report", tasks.customer_duplicate_report, C.CUSTOMER_DUPLICATE_REPORT_SQL),

@@ -47,6 +47,8 @@ CASES = [
     ("dash_top_destinations", tasks.dash_top_destinations, S.DASH_TOP_DESTINATIONS_SQL),
     ("dash_revenue_by_airline", tasks.dash_revenue_by_airline, S.DASH_REVENUE_BY_AIRLINE_SQL),
     ("sliced_fact_members", tasks.sliced_fact_members, S.SLICED_FACT_MEMBERS_SQL),
+    ("passenger_history", tasks.passenger_history, S.PASSENGER_HISTORY_SQL),
+    ("repair_flight_dates", tasks.repair_flight_dates, S.REPAIR_FLIGHT_DATES_SQL),
     ("booking_lead_time_by_month", tasks.booking_lead_time_by_month, S.BOOKING_LEAD_TIME_BY_MONTH_SQL),
     ("airline_on_time_performance", tasks.airline_on_time_performance, S.AIRLINE_ON_TIME_PERFORMANCE_SQL),
 ]
