@@ -164,33 +164,32 @@ def standardise(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return lines.select(*cols, *keep)
 
 
-def parsed_value(column: str, text) -> F.Column:
-    """The typed value of a parsed column, before any fill (null where missing or unparseable)."""
-    if column in INSTANT_COLUMNS:
-        return parse_instant(text, FLIGHT_INSTANT_FORMATS)
-    if column in ("bags_total", "bags_checked"):
-        return parse_whole_number(text)
-    return parse_decimal(text)
+# Parsed columns in which standardise fills what is missing, so that a failure shows only before.
+FILLED_COLUMNS = ("duration_min", "delay_min")
 
 
-def age_and_parse_profile(raw: DataFrame) -> tuple[float | None, list[tuple[str, int, int]]]:
-    """Exact median age and, per parsed column, values present and values failing to parse.
+def standardise_with_marks(lines: DataFrame) -> DataFrame:
+    """:func:`standardise`, plus ``_present`` and ``_failed``: a bit for each parsed column whose text was there or unreadable."""
 
-    Both come from one aggregate over the distinct booking lines, reading
-    only the line key and the parsed columns. Only one row of numbers
-    reaches the Spark driver.
-    """
-    lines = null_missing(distinct_lines(raw, PARSED_COLUMNS), PARSED_COLUMNS)
-    aggs = [F.median(parsed_value("passenger_age", F.col("passenger_age"))).alias("median_age")]
-    for c in PARSED_COLUMNS:
-        text = F.col(c)
-        aggs += [
-            F.count(text).alias(f"present__{c}"),
-            F.count_if(text.isNotNull() & parsed_value(c, text).isNull()).alias(f"failed__{c}"),
-        ]
-    row = lines.agg(*aggs).first()
-    profile = [(c, int(row[f"present__{c}"]), int(row[f"failed__{c}"])) for c in PARSED_COLUMNS]
-    return row["median_age"], profile
+    def bits(conditions: dict[str, Column]) -> Column:
+        return sum((F.when(c, 1 << PARSED_COLUMNS.index(name)).otherwise(0) for name, c in conditions.items()), F.lit(0))
+
+    marked = lines.withColumns({
+        "_present": bits({c: F.col(c).isNotNull() for c in PARSED_COLUMNS}),
+        "_early": bits({c: F.col(c).isNotNull() & parse_decimal(c).isNull() for c in FILLED_COLUMNS}),
+    })
+    typed = standardise(marked, keep=("_present", "_early"))
+    missing = bits({c: F.col(c).isNull() for c in PARSED_COLUMNS if c not in FILLED_COLUMNS})
+    return typed.withColumn("_failed", F.col("_early").bitwiseOR(F.col("_present").bitwiseAND(missing))).drop("_early")
+
+
+def parse_profile(marked: DataFrame) -> DataFrame:
+    """Per parsed column, values present and values that could not be read, from the marks of the cleaned rows."""
+    counts = []
+    for i, name in enumerate(PARSED_COLUMNS):
+        times = lambda mark: F.count_if(F.getbit(mark, F.lit(i)) == 1)
+        counts.append(F.struct(F.lit(name).alias("column_name"), times("_present").alias("present"), times("_failed").alias("failed")))
+    return marked.agg(F.array(*counts).alias("c")).select(F.inline("c"))
 
 
 def median_age(standardised: DataFrame) -> float | None:

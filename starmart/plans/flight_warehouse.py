@@ -41,11 +41,13 @@ from starmart.operators.quality import check_dimension, dense_key_violations
 from starmart.plans.flight_cleaning import (
     CLEAN_FLIGHT_COLUMNS,
     LINE_KEY,
-    age_and_parse_profile,
     fill_age,
+    line_ages,
+    median_age,
+    parse_profile,
+    standardise_with_marks,
     first_copy_per_line,
     null_missing,
-    standardise,
 )
 from starmart.sources.tables import read_flight_bookings
 from starmart.sources.warehouse import register_tables
@@ -116,6 +118,7 @@ FACT_KEY_ROLES: dict[str, tuple[str, str, str]] = {
     "booking": ("booking_key", "dim_time", "time_key"),
 }
 
+PARSE_MARKS = ("_present", "_failed")
 SUMMARY_COLUMNS = ("table_name", "row_count")
 
 
@@ -143,7 +146,7 @@ class FlightWarehouse:
 
     def clean(self) -> DataFrame:
         """The cleaned booking rows the star was built from."""
-        return self.table("clean_flights")
+        return self.table("clean_flights").drop(*PARSE_MARKS)
 
     def parse_failures(self) -> DataFrame:
         """Per parsed column: values present as text and values that failed to parse, counted while cleaning."""
@@ -349,21 +352,18 @@ def load_star(
     for name, table in (beside or {}).items():
         table.write.parquet(f"{attempt}/{name}")
 
-    # One aggregate over the distinct lines gives the median age for the fill
-    # and the per-column parse failures kept with the load.
-    median, parse_profile = age_and_parse_profile(raw)
+    # Only line keys and ages are shuffled for the median that fills missing ages.
+    median = median_age(line_ages(raw))
     # One shuffle: range-partition the raw lines on (file, line), drop the
     # repeated copies inside each partition (the range partitioning already
     # clusters equal lines), clean, sort and write. The written files are
     # ordered slices of the line key, which later gives fact_key for free.
     ranged = first_copy_per_line(raw.repartitionByRange(*LINE_KEY))
-    cleaned = fill_age(standardise(null_missing(ranged)), median).select(*CLEAN_FLIGHT_COLUMNS)
+    cleaned = fill_age(standardise_with_marks(null_missing(ranged)), median).select(*CLEAN_FLIGHT_COLUMNS, *PARSE_MARKS)
     clean_path = f"{attempt}/clean_flights"
     cleaned.sortWithinPartitions(*LINE_KEY).write.parquet(clean_path)
-    spark.createDataFrame(parse_profile, "column_name string, present bigint, failed bigint").coalesce(1).write.parquet(
-        f"{attempt}/parse_failures"
-    )
     clean = spark.read.parquet(clean_path)
+    parse_profile(clean).write.parquet(f"{attempt}/parse_failures")
     total = clean.count()
 
     def publish(dim: Dimension) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,10 +151,31 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     writer.parquet(path)
 
 
+# How line breaks, and the backslash that marks them, are written in audit files.
+ESCAPES = {"\\": "\\b", "\n": "\\n", "\r": "\\r"}
+
+
+def _escape(text: Column) -> Column:
+    for character, written in ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(written))
+    return text
+
+
+def _unescape(text: Column) -> Column:
+    for character, written in reversed(ESCAPES.items()):
+        text = F.replace(text, F.lit(written), F.lit(character))
+    return text
+
+
 def write_audit_csv(df: DataFrame, path: str, null_text: str = "NaN") -> None:
-    """Write a new headed CSV folder for human review: instants as ``yyyy-MM-dd HH:mm:ss``, nulls as ``null_text``."""
+    """Write a new headed CSV folder for human review: instants as ``yyyy-MM-dd HH:mm:ss``, nulls as ``null_text``.
+
+    Line breaks are written as ``\\n`` and ``\\r`` and backslashes as ``\\b``, so
+    every row is one line and large files can still be read by many tasks.
+    """
+    escaped = {f.name: _escape(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     (
-        df.write.option("header", True)
+        df.withColumns(escaped).write.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", null_text)
@@ -168,8 +189,8 @@ def write_audit_csv(df: DataFrame, path: str, null_text: str = "NaN") -> None:
 
 
 def read_audit_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read an audit folder back as text, keeping the null marker as written."""
-    return (
+    """Read an audit folder back as text, with the null marker as written and line breaks restored."""
+    written = (
         spark.read.schema(text_schema(columns))
         .option("header", True)
         .option("escape", '"')
@@ -178,6 +199,7 @@ def read_audit_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
         .option("nullValue", "\u0000never\u0000")
         .csv(path)
     )
+    return written.select(*[_unescape(F.col(c)).alias(c) for c in columns])
 
 
 __all__ = [

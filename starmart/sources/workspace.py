@@ -59,12 +59,16 @@ def work_root(spark: SparkSession) -> str:
 
 
 def _code_digest() -> str:
-    """A digest of this library's source, so tables built by other code are never reused."""
+    """A digest of this library's source, so tables built by other code are never reused.
+
+    The text-corpus package builds no stored table and does not count.
+    """
     digest = hashlib.sha256()
     package = pathlib.Path(__file__).resolve().parent.parent
     for source in sorted(package.rglob("*.py")):
-        digest.update(source.relative_to(package).as_posix().encode())
-        digest.update(source.read_bytes())
+        if source.relative_to(package).parts[0] != "llm":
+            digest.update(source.relative_to(package).as_posix().encode())
+            digest.update(source.read_bytes())
     return digest.hexdigest()
 
 

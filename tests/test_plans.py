@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -64,3 +65,25 @@ def test_fact_is_aggregated_before_it_is_shuffled(spark, sf001):
     text = plan_text(tasks.flights_by_status(spark, sf001))
     assert text.index("Exchange") < text.rindex("HashAggregate")
     assert "ReadSchema: struct<status:string>" in text
+
+
+MONTH_REPORTS = [
+    "flights_by_month",
+    "delay_by_month",
+    "avg_price_by_month",
+    "avg_duration_by_month",
+    "delay_by_year_airline",
+    "airline_monthly_scorecard",
+    "route_revenue_by_month",
+    "delay_by_departure_hour",
+    "approx_distinct_passengers_by_month",
+    "booking_lead_time_by_month",
+    "sliced_fact_members",
+    "passenger_travel_summary",
+]
+
+
+@pytest.mark.parametrize("name", MONTH_REPORTS)
+def test_no_report_shuffles_facts_by_their_departure(spark, sf001, name):
+    text = plan_text(getattr(tasks, name)(spark, sf001))
+    assert not re.search(r"hashpartitioning\([^)]*departure_key", text)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from starmart import tasks
 from starmart.plans.flight_cleaning import CLEAN_FLIGHT_COLUMNS
 from starmart.plans.flight_warehouse import flight_star
+from starmart.sources.tables import read_audit_csv, write_audit_csv
 
 
 def test_audit_export_renders_every_cleaned_value_or_nan(spark, sf001):
@@ -28,7 +29,6 @@ def test_audit_export_renders_every_cleaned_value_or_nan(spark, sf001):
 def test_audit_export_parses_back_to_the_cleaned_rows(spark, sf001):
     wh = flight_star(spark, sf001)
     from starmart.plans import publishing as P
-    from starmart.sources.tables import read_audit_csv
 
     folder = f"{wh.location}/exports/roundtrip-{P.run_stamp()}"
     P.flight_audit_export(wh, folder)
@@ -61,3 +61,11 @@ def test_report_and_dashboard_runs_write_every_table(spark, sf001):
     assert dash["sliced_kpis"] == spark.read.parquet(f"{sf001}/dashboard_slices.parquet").count()
     jobs = {r.table_name: r.row_count for r in tasks.refresh_jobs_dashboard(spark, sf001).collect()}
     assert jobs["jobs_kpis"] == 1
+
+
+def test_audit_files_keep_line_breaks_quotes_and_backslashes(spark, scratch):
+    texts = ["a\nb", "\r\n", 'say "x",\n"', "\\", "\\n", "\\\\n\\b\n\\", " padded ", "é", "NaN"]
+    rows = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "id string, text string")
+    write_audit_csv(rows, f"{scratch}/audit")
+    assert [r.text for r in read_audit_csv(spark, f"{scratch}/audit", ["id", "text"]).orderBy("id").collect()] == texts
+    assert spark.read.text(f"{scratch}/audit").where("value <> 'id,text'").count() == len(texts)
