@@ -77,17 +77,28 @@ def _draw(doc_id: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(doc_id, F.lit("mix")), 64 - DRAW_BITS)
 
 
+def _with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
+    """``documents`` joined to their source's plan, with ``_copies``."""
+    names = {c: f"_plan_{c}" for c in ("source_size", "target")}
+    taken = documents.join(small_side(plan.withColumnsRenamed(names)), F.col("source").eqNullSafe(F.col("_source")), "left")
+    copies = F.col("_whole") + (_draw(F.col("doc_id")) < F.col("_below")).cast("int")
+    return taken.withColumn("_copies", F.coalesce(copies, F.lit(0)).cast("int"))
+
+
 def mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """``documents`` with copies, how often the plan takes each, and their source's source_size and target.
 
     Columns of these names that the documents already have are replaced.
     """
-    added = "source_size", "target", "copies"
-    bare = documents.drop(*added)
-    taken = bare.join(small_side(plan), F.col("source").eqNullSafe(F.col("_source")), "left")
-    copies = F.col("_whole") + (_draw(F.col("doc_id")) < F.col("_below")).cast("int")
-    taken = taken.withColumn("copies", F.coalesce(copies, F.lit(0)).cast("int"))
-    return taken.select(*bare.columns, *added)
+    others = [c for c in documents.columns if c not in ("source_size", "target", "copies")]
+    added = {"_plan_source_size": "source_size", "_plan_target": "target", "_copies": "copies"}
+    return _with_copies(documents, plan).select(*others, *[F.col(c).alias(name) for c, name in added.items()])
+
+
+def take(documents: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each of the ``documents``, with all its columns, as often as the plan takes it."""
+    taken = _with_copies(documents, plan).where("_copies > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)
 
 
 def _thresholds(drawn: DataFrame, plan: DataFrame) -> DataFrame:
@@ -133,9 +144,3 @@ def _boundary(state: DataFrame, histogram: DataFrame) -> DataFrame:
         F.col("b._first").alias("_first"),
         F.col("b._last").alias("_last"),
     )
-
-
-def repeat_rows(taken: DataFrame) -> DataFrame:
-    """Each row as often as ``copies`` says; rows with 0 copies go."""
-    chosen = taken.where("copies > 0")
-    return chosen.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")

@@ -4,8 +4,11 @@ A word is the mean of the vectors of its character n-grams, a passage of eight
 words the mean of its words, and a softmax over two classes reads the
 passage's vector. Vectors and softmax are trained together, so a misspelling
 that was never seen still shares most n-grams, and their vectors, with the word
-it stands for. A text is as toxic as its most toxic passage; passages cover the
-whole text.
+it stands for.
+
+Passages cover the whole text, and their most toxic thirtieth decides: a text is
+as toxic as the mildest passage in it, which is the worst passage of a short
+text. With the worst one alone, long texts would be accused for their length.
 
 Labels speak of texts, not of passages. Training therefore starts with every
 passage of a toxic text marked toxic, and then once more with only those marked
@@ -33,6 +36,8 @@ BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 4
 GRAMS = (3, 4, 5)
 PASSAGE_WORDS = 8
+# One passage in so many must be toxic for a text to count as toxic.
+PASSAGES_PER_TOXIC = 30
 STEPS = 60
 RATE = 0.05
 DECAY = 1e-4
@@ -92,7 +97,7 @@ class ToxicityModel:
     offset: float = 0.0
 
     def margins(self, texts: Sequence[str | None], known: dict[str, float] | None = None) -> Iterator[float]:
-        """The margin of each text's most toxic passage; ``known`` remembers words between calls."""
+        """The margin of the passage that decides each text; ``known`` remembers words between calls."""
         known = {} if known is None else known
         waiting: list[list[str]] = []
         size = 0
@@ -112,7 +117,8 @@ class ToxicityModel:
         for words in texts:
             effects = np.array([known[word] for word in words])
             sums = np.add.reduceat(effects, range(0, len(words), PASSAGE_WORDS)) if words else np.zeros(1)
-            yield SCALE / PASSAGE_WORDS * float(sums.max())
+            worst = -(-len(sums) // PASSAGES_PER_TOXIC)
+            yield SCALE / PASSAGE_WORDS * float(np.partition(sums, -worst)[-worst])
 
     def probability(self, margin: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.offset + self.slope * margin, -60, 60))))

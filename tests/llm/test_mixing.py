@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.mixing import count_words, mix, plan_mix, repeat_rows, source_targets
+from starmart.llm.mixing import count_words, mix, plan_mix, source_targets, take
 
 
 def shared_out(sizes, weights, budget, most):
@@ -65,6 +66,11 @@ def test_null_texts_repeated_rows_and_empty_tables(spark):
     assert mix(empty, plan_mix(empty, source_targets(empty))).count() == 0
 
 
-def test_rows_are_repeated_as_taken(spark):
-    taken = spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "doc_id long, copies int")
-    assert sorted(r.doc_id for r in repeat_rows(taken).collect()) == [2, 3, 3]
+def test_rows_are_repeated_as_taken(sized):
+    """Documents keep columns that are named like those of the plan."""
+    plan = plan_mix(sized, source_targets(sized))
+    copies = {r.doc_id: r.copies for r in mix(sized, plan).collect()}
+    named = sized.withColumn("copies", F.lit("x")).withColumn("target", F.lit("y"))
+    taken = take(named, plan)
+    assert taken.columns == named.columns
+    assert Counter(r.doc_id for r in taken.collect()) == Counter(copies)

@@ -86,6 +86,16 @@ def test_toxic_texts_are_told_apart_and_misspellings_found():
     assert 0 <= score("") <= 1 and score("") == score(None)
 
 
+def test_long_clean_texts_are_not_accused_for_their_length():
+    """Long texts joined from clean ones; a third of a long text that is toxic still counts."""
+    model = T.fit(*map(list, zip(*made_up_texts(400, 1))))
+    held_out = made_up_texts(400, 3)
+    clean, toxic = ([text for text, label in held_out if label == wanted] for wanted in (0, 1))
+    accused = lambda texts: np.mean([model.probability(m) >= T.TOXIC_FROM for m in model.margins(texts)])
+    assert accused([" ".join(clean[i : i + 100]) for i in range(0, 300, 10)]) <= accused(clean) + 0.01
+    assert accused([" ".join([*toxic[i : i + 20], *clean[i : i + 40]]) for i in range(0, 80, 10)]) == 1
+
+
 def test_without_both_classes_the_share_is_the_score():
     assert T.fit(["a b"] * 9, [0] * 9, 0.25).probability(3.0) == pytest.approx(0.25)
     assert 0 < T.fit([], []).probability(0.0) < 1
@@ -97,6 +107,8 @@ def test_stages_keep_columns_and_handle_odd_rows(spark, odd):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(60), odd).columns == docs.columns
         assert stage(spark, docs.limit(0), odd).count() == 0
+    encode = corpus_pipeline.STAGES[-1][1]
+    assert encode(spark, docs, odd).count() == docs.count() and encode(spark, docs.limit(0), odd).count() == 0
 
 
 def test_pipeline_result(spark, sf001):
