@@ -18,7 +18,7 @@ from starmart.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that score below the border for toxic texts."""
+    """Documents that score below the border for toxic texts; null and empty texts stay unless most texts are toxic."""
     return docs.where(toxicity.score(F.col("text"), toxicity_model(spark, source_dir)) < toxicity.TOXIC_FROM)
 
 
@@ -40,11 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
     sized = materialise(sized, "sizes")
     plan = mixing.plan_mix(sized, mixing.source_targets(sized))
-    return mixing.repeat_rows(mixing.mix(docs, plan)).select(*docs.columns)
+    return mixing.take(docs, plan)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Every document's token ids, with digests of them and of the text they decode to."""
+    """Every document's token ids, with digests of them and of the text they decode to; a null text has none."""
     fields = "n_tokens", "ids", "ids_sha256", "decoded_sha256"
     tokens = chunked_bpe.encode(F.col("text"), word_tokenizer(), fields)
     return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
