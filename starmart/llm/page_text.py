@@ -5,14 +5,16 @@ the order of host and URL path; each is aligned with its neighbour by the
 longest common subsequence of their text lines, and lines that both share are
 deleted. Three things bound what a comparison may delete:
 
-* Lines inside an ``article`` or ``main`` element are the page's own, even if
-  another page quotes them. If a page has such an element, nothing outside it is
-  kept.
-* Neighbours that share most of their text are copies of one article; their
+* Lines inside an ``article`` or ``main`` element stay, even if another page
+  quotes them. Lines outside it stay if the comparison leaves more text there
+  than inside, as on pages whose only ``article`` is a teaser.
+* Neighbours that share most of their prose are copies of one article; their
   common lines are no frame.
 * Regions that HTML itself marks as something else (menus, forms, scripts,
   comments and the like, by element, role or class) go in any case, since
   adverts and comments differ from page to page.
+
+A null or empty page has no lines and an empty text.
 """
 
 from __future__ import annotations
@@ -23,9 +25,13 @@ from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import dataclass
 
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|title|svg(?![^>]*/>)|iframe|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>",
     re.S | re.I,
@@ -37,6 +43,8 @@ INLINE = frozenset(
     "time tt u var wbr img".split()
 )
 MAIN = frozenset(("article", "main"))
+# Elements that hold the whole page, whatever their class says.
+WHOLE = frozenset(("html", "body"))
 # Elements that never hold main text.
 FRAME = frozenset("nav aside form menu dialog head".split())
 # Elements, and words in class or id, that are frame unless they stand inside the main element.
@@ -47,7 +55,10 @@ FRAME_WORDS = frozenset(
     "sidebar cookie cookies consent gdpr notice popup modal overlay newsletter subscribe signup login share sharing social "
     "related recommended comment comments disqus respond reply replies pagination pager toolbar widget".split()
 )
-# Share of a page's text that its neighbour may have in common before both count as copies.
+# Classes that say whether a page has such a part, like no-sidebar and comments-open, mark no part.
+STATE = re.compile(r"(?:^|\s)(?:(?:no|has|with|without|is)-\S+|\S+-(?:open|closed|enabled|disabled|active|visible))(?=\s|$)", re.I)
+# Lines of so many words are prose; two pages are copies when they share more than this part of it.
+PROSE_WORDS = 12
 COPY_SHARE = 0.5
 
 
@@ -62,10 +73,13 @@ class Line:
 def _is_frame(name: str, attributes: str, main: bool) -> bool:
     if name in FRAME or (name in OUTER_FRAME and not main):
         return True
+    if name in WHOLE:
+        return False
     values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     if not values and "hidden" not in attributes:
         return False
-    words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", f"{values.get('class', '')} {values.get('id', '')}").lower()))
+    names = STATE.sub(" ", f"{values.get('class', '')} {values.get('id', '')}")
+    words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
     return (
         bool(words & FRAME_WORDS or (words & OUTER_FRAME and not main and name not in MAIN))
         or values.get("role", "").lower() in FRAME_ROLES
@@ -116,7 +130,7 @@ def text_lines(page: str | None) -> list[Line]:
             block.append(" ")
         elif name not in INLINE:
             flush(main)
-        if name in VOID:
+        if name in VOID or (name == "svg" and token[4].endswith("/")):
             continue
         if token[2]:
             depth = next((d for d in range(len(opened) - 1, -1, -1) if opened[d][0] == name), None)
@@ -168,8 +182,33 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 def main_text(page: list[Line], neighbour: list[Line] | None) -> str:
     """The page's lines without those it shares with its neighbour, joined by spaces; empty if nothing is left."""
     shared = shared_lines([line.text for line in page], [line.text for line in neighbour or []])
-    common, whole = (sum(len(page[i].text) for i in some) for some in (shared, range(len(page))))
-    if common > COPY_SHARE * whole:
-        shared = set()
-    has_main = any(line.main for line in page)
-    return " ".join(line.text for i, line in enumerate(page) if line.main or not (has_main or i in shared))
+    size = lambda lines: sum(len(page[i].text) for i in lines)
+    inside = {i for i, line in enumerate(page) if line.main}
+    prose = {i for i, line in enumerate(page) if line.text.count(" ") >= PROSE_WORDS - 1}
+    outside = set(range(len(page))) - inside
+    if inside:
+        own = outside - shared if neighbour else set()
+        kept = inside | own if size(own) > size(inside) else inside
+    else:
+        copies = size(prose & shared) > COPY_SHARE * size(prose)
+        kept = outside if copies else outside - shared
+    return " ".join(page[i].text for i in sorted(kept))
+
+
+def pack(lines: list[Line]) -> str:
+    """Lines as one text, each with a sign for its place; lines hold no line breaks of their own."""
+    return "\n".join(f"{'+' if line.main else '-'}{line.text}" for line in lines)
+
+
+def unpack(packed: str) -> list[Line]:
+    return [Line(line[1:], line[0] == "+") for line in packed.split("\n")] if packed else []
+
+
+def packed_lines(html: Column) -> Column:
+    """The packed text lines of each page, a fraction of its HTML."""
+
+    @F.pandas_udf("string")
+    def packed(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: pack(text_lines(page)))
+
+    return packed(html)

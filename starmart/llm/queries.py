@@ -171,11 +171,9 @@ def extract_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page, without the frame it shares with the page next to it on its host."""
 
     def compare(pairs: Pairs) -> list[Row]:
-        lines: dict[int, list[page_text.Line]] = {}
-        for row in (row for pair in pairs for row in pair if row):
-            if id(row) not in lines:
-                lines[id(row)] = page_text.text_lines(row["html"])
-        texts = [page_text.main_text(lines[id(row)], near and lines[id(near)]) for row, near in pairs]
+        texts = [
+            page_text.main_text(page_text.unpack(row["lines"]), near and page_text.unpack(near["lines"])) for row, near in pairs
+        ]
         return [
             {"page_id": row["page_id"], "url": row["url"], "text": text, "n_chars": len(text)}
             for (row, _), text in zip(pairs, texts)
@@ -187,10 +185,10 @@ def extract_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
         F.regexp_extract("url", address, 2).alias("path"),
         "page_id",
         "url",
-        "html",
+        page_text.packed_lines(F.col("html")).alias("lines"),
     )
     schema = "page_id long, url string, text string, n_chars long"
-    return compare_neighbours(pages, ["host", "path", "page_id"], "html", compare, schema, group="host")
+    return compare_neighbours(pages, ["host", "path", "page_id"], "lines", compare, schema, group="host")
 
 
 def judge_document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import toxicity as T
-from starmart.llm.page_text import main_text, shared_lines, text_lines
+from starmart.llm.page_text import main_text, pack, shared_lines, text_lines, unpack
+from starmart.llm.queries import extract_page_text
 
 
 def texts(page):
@@ -36,6 +38,54 @@ def test_shared_lines_go_where_no_element_marks_the_article():
     assert main_text(copy, copy) == " ".join(line.text for line in copy)
 
 
+def test_classes_that_name_a_state_mark_nothing():
+    for page in (
+        '<body class="page no-sidebar"><p>Story</p></body>',
+        '<body class="sidebar"><p>Story</p></body>',
+        '<div class="has-sidebar wide"><p>Story</p></div>',
+        '<article class="post comments-open"><p>Story</p></article>',
+        '<p>Sto<svg class="x"/>ry</p><svg><text>no</text></svg>',
+    ):
+        assert " ".join(texts(page)).replace("Sto ry", "Story") == "Story", page
+    assert texts('<div class="left-sidebar">x</div><div class="site-nav">y</div><div id="comments">z</div>') == []
+
+
+def test_the_neighbour_decides_outside_a_teaser():
+    frame = "<div>Example news</div><div>Contact</div>"
+    story = "<p>" + " ".join(f"word{i}" for i in range(40)) + "</p>"
+    page, other = (f"{frame}<article>Read more</article>{text}" for text in (story, "<p>Another story altogether</p>"))
+    assert main_text(text_lines(page), text_lines(other)) == f"Read more {story[3:-4]}"
+    article = f"{frame}<article>{story}</article><div>Seen 12 times</div>"
+    assert main_text(text_lines(article), text_lines(other)) == story[3:-4]
+
+
+def test_a_short_article_in_a_large_unmarked_frame():
+    frame = "".join(f"<div>Section {i}</div>" for i in range(60))
+    own, other = (text_lines(f"{frame}<p>{text}</p>") for text in ("Rain fell all day in the north of the country, and nobody minded it.", "Sun."))
+    assert main_text(own, other).startswith("Rain fell") and "Section" not in main_text(own, other)
+
+
+def test_packed_lines_come_back():
+    lines = text_lines("<p>-a</p><article>+b<p>c d</article>")
+    assert unpack(pack(lines)) == lines and unpack(pack([])) == []
+
+
+def plain_texts(pages):
+    """The query's result page by page, for tables small enough to sort in one list."""
+    address = lambda url: re.match(r"\w[\w+.-]*://([^/?#]*)([^?#]*)", url or "")
+    rows = sorted((*((m[1].lower(), m[2]) if (m := address(p.url)) else ("", "")), p.page_id, p.html) for p in pages)
+    for i, (host, _, number, page) in enumerate(rows):
+        near = next((r for r in (*rows[i + 1 : i + 2], *rows[max(0, i - 1) : i]) if r[0] == host), None)
+        yield number, main_text(text_lines(page), near and text_lines(near[3]))
+
+
+def test_text_of_every_page(spark, sf001, odd):
+    for folder in (sf001, odd):
+        pages = spark.read.parquet(f"{folder}/pages.parquet").where("url is not null").collect()
+        found = {r.page_id: r.text for r in extract_page_text(spark, folder).where("url is not null").collect()}
+        assert found == dict(plain_texts(pages))
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     def longest(a, b):
         table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
