@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import dataclass
@@ -195,19 +196,19 @@ def main_text(page: list[Line], neighbour: list[Line] | None) -> str:
     return " ".join(page[i].text for i in sorted(kept))
 
 
-def pack(lines: list[Line]) -> str:
-    """Lines as one text, each with a sign for its place; lines hold no line breaks of their own."""
-    return "\n".join(f"{'+' if line.main else '-'}{line.text}" for line in lines)
+def pack(lines: list[Line]) -> bytes:
+    """Lines as one compressed text, each with a sign for its place; lines hold no line breaks of their own."""
+    return zlib.compress("\n".join(f"{'+' if line.main else '-'}{line.text}" for line in lines).encode("utf-8", "replace"))
 
 
-def unpack(packed: str) -> list[Line]:
-    return [Line(line[1:], line[0] == "+") for line in packed.split("\n")] if packed else []
+def unpack(packed: bytes) -> list[Line]:
+    return [Line(line[1:], line[0] == "+") for line in zlib.decompress(packed).decode().split("\n") if line]
 
 
 def packed_lines(html: Column) -> Column:
     """The packed text lines of each page, a fraction of its HTML."""
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def packed(pages: pd.Series) -> pd.Series:
         return pages.map(lambda page: pack(text_lines(page)))
 
