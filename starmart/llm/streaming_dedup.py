@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.shared import materialise, new_folder
+from starmart.sources.workspace import read_if_present
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # The state lives on disk. Without preallocated log files, a store of few entries takes little space.
@@ -100,6 +101,20 @@ def _run_to_end(spark: SparkSession, groups: DataFrame, folder: str) -> None:
     query.awaitTermination()
 
 
+def _recognised(arrivals: DataFrame, folder: str) -> DataFrame:
+    """``arrivals`` with ``entry``, the place under which the state in ``folder`` knows each; null for new ones.
+
+    A document is known by its doc_id and digest, or by its place if it has no
+    doc_id. Of rows that repeat both, the first is matched with the first, and so on.
+    """
+    earlier = read_if_present(arrivals.sparkSession, f"{folder}/arrivals", ARRIVAL)
+    name = F.coalesce(F.col("doc_id").cast("string"), "located")
+    nth = F.row_number().over(Window.partitionBy("_name", "digest").orderBy("located"))
+    numbered = lambda rows: rows.withColumn("_name", name).withColumn("_nth", nth)
+    known = numbered(earlier).select("_name", "digest", "_nth", F.col("located").alias("entry"))
+    return numbered(arrivals).join(known, ["_name", "digest", "_nth"], "left").select(*arrivals.columns, "entry")
+
+
 def exact_duplicates(
     documents: DataFrame, folder: str | None = None, digest: Callable[[Column], Column] = sha256
 ) -> DataFrame:
@@ -109,7 +124,8 @@ def exact_duplicates(
     code points stays, then the one with the smallest doc_id. Null and empty
     texts are equal. With a ``folder`` from earlier calls, documents also meet
     those of the earlier calls, which then keep their place in the groups; the
-    folder belongs to this operator alone. An empty table gives no rows. Rows
+    folder belongs to this operator alone. Documents passed again, as after a
+    failed job, are recognised and count once. An empty table gives no rows. Rows
     that already went through :func:`located` keep their places.
     """
     contents = documents if "located" in documents.columns else located(documents)
@@ -124,8 +140,15 @@ def exact_duplicates(
         "arrivals",
     )
     if arrivals.isEmpty():
-        return _verdict(arrivals.withColumn("group_size", F.lit(0).cast("long")).withColumn("best", _best()))
-    groups = remember(arrivals, folder or new_folder(documents.sparkSession, "dedup-state"))
+        nothing = {"group_size": F.lit(0).cast("long"), "best": _best(), "entry": F.col("located")}
+        return _verdict(arrivals.withColumns(nothing))
+    if folder is None:
+        groups = remember(arrivals, new_folder(documents.sparkSession, "dedup-state"))
+        arrivals = arrivals.withColumn("entry", F.col("located"))
+    else:
+        arrivals = materialise(_recognised(arrivals, folder), "recognised")
+        groups = remember(arrivals.where("entry is null").drop("entry"), folder)
+        arrivals = arrivals.withColumn("entry", F.coalesce("entry", "located"))
     members = arrivals.join(groups, "digest")
     texts = contents.select("located", plain.alias("plain"))
     clashes = materialise(_clashing_digests(members, texts), "clashes")
@@ -146,7 +169,7 @@ def _verdict(members: DataFrame) -> DataFrame:
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("located") == F.col("best.located")).alias("kept"),
+        (F.col("entry") == F.col("best.located")).alias("kept"),
         "digest",
         "located",
     )

@@ -65,17 +65,20 @@ def write_archives(marked: DataFrame, folder: str, segment_chars: int = SEGMENT_
 
     Control characters and spaces in a URL are dropped, since they would end its header line.
     """
-    body = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise("")
-    segments = F.greatest(F.lit(1), F.ceil(F.length(body) / F.lit(segment_chars))).cast("int")
-    rows = marked.withColumn("_segments", segments).withColumn("_number", F.explode(F.sequence(F.lit(1), "_segments")))
+    others = "page_id", "url", "payload_bytes", "payload_digest", "refers_to"
+    body = F.when(F.col("refers_to").isNull(), F.coalesce("payload", F.lit(""))).otherwise("")
+    # The payload is cut in one pass, and only its pieces go on from here.
+    cut = F.regexp_extract_all(body, F.lit(f"(?s).{{1,{segment_chars}}}"), F.lit(0))
+    pieces = marked.select(*others, F.when(F.length(body) > segment_chars, cut).otherwise(F.array(body)).alias("_pieces"))
+    rows = pieces.select(*others, F.size("_pieces").alias("_segments"), F.posexplode("_pieces").alias("_at", "_piece"))
+    rows = rows.withColumn("_number", F.col("_at") + 1)
     first, final, whole = F.col("_number") == 1, F.col("_number") == F.col("_segments"), F.col("_segments") == 1
     http = F.concat(
         F.lit("HTTP/1.1 200 OK"),
         _lines(("Content-Type", "text/html; charset=utf-8"), ("Content-Length", F.col("payload_bytes"))),
         F.lit(BREAK),
     )
-    piece = F.substring(body, (F.col("_number") - 1) * segment_chars + 1, F.lit(segment_chars))
-    rows = rows.withColumn("_block", F.when(first, F.concat(http, piece)).otherwise(piece))
+    rows = rows.withColumn("_block", F.when(first, F.concat(http, "_piece")).otherwise(F.col("_piece")))
     revisit = F.col("refers_to").isNotNull()
     header = F.concat(
         F.lit("WARC/1.1"),

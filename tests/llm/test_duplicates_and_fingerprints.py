@@ -159,3 +159,18 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert [found[bytes(p)] for p in prints] == root
     assert M.near_duplicates(rows.limit(0)).count() == 0
     assert [r.component_id for r in M.near_duplicates(rows.limit(1).withColumn("doc_id", F.lit(None).cast("long"))).collect()] == [None]
+
+
+def test_documents_passed_again_count_once(spark, scratch):
+    """As after a failed job: the same rows, from files or not, meet the state that already knows them."""
+    rows = spark.createDataFrame([(1, "a b"), (2, "ab"), (3, "c"), (3, "c"), (None, "c")], "doc_id long, text string")
+    rows.write.parquet(f"{scratch}/rows")
+    for name, again in (("files", spark.read.parquet(f"{scratch}/rows")), ("rows", rows.where("doc_id is not null"))):
+        verdicts = [
+            sorted((r.doc_id or 0, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(again, f"{scratch}/{name}").collect())
+            for _ in range(2)
+        ]
+        assert verdicts[0] == verdicts[1] and sum(v[3] for v in verdicts[0]) == 2
+    later = spark.createDataFrame([(4, "a  b "), (1, "a b")], "doc_id long, text string")
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates(later, f"{scratch}/rows").collect()}
+    assert found == {4: (4, 3, True), 1: (4, 3, False)}
