@@ -68,11 +68,16 @@ def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def link_within_blocks(rows: DataFrame, decode: Callable[[pd.Series], np.ndarray], close: Close) -> DataFrame:
-    """Links (a, b) that connect doc_ids as all close pairs within the blocks do.
+    """Links (a, b) that connect doc_ids as all close pairs within the blocks do; see :func:`link_by_tests`."""
+    return link_by_tests(rows, decode, close).select("a", "b")
+
+
+def link_by_tests(rows: DataFrame, decode: Callable[[pd.Series], np.ndarray], *tests: Close) -> DataFrame:
+    """For every test, links (a, b, test) that connect doc_ids as all pairs within the blocks that pass it do.
 
     ``rows`` has the columns block (long), doc_id and fingerprint, with each
     fingerprint once per block. ``decode`` turns a column of fingerprints into an
-    array with one row each, which ``close`` compares.
+    array with one row each, which the tests compare. ``test`` counts from 0.
     """
     large = rows.groupBy("block").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("parts"))
     rows = rows.join(large.where("parts > 1"), "block", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
@@ -84,7 +89,8 @@ def link_within_blocks(rows: DataFrame, decode: Callable[[pd.Series], np.ndarray
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for blocks in _whole_blocks(batches):
-            for a, b in _links(blocks, decode, close):
-                yield pd.DataFrame({"a": a, "b": b})
+            for number, close in enumerate(tests):
+                for a, b in _links(blocks, decode, close):
+                    yield pd.DataFrame({"a": a, "b": b, "test": number})
 
-    return rows.repartition("block", "part").sortWithinPartitions("block", "part").mapInPandas(run, "a long, b long")
+    return rows.repartition("block", "part").sortWithinPartitions("block", "part").mapInPandas(run, "a long, b long, test int")

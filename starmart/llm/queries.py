@@ -162,7 +162,7 @@ def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     compared = compare_neighbours(documents, ["doc_id"], "text", compare, schema)
-    groups = minhash.near_duplicates(compared.select("doc_id", F.unhex("fingerprint").alias("fingerprint")))
+    groups = minhash.verified_near_duplicates(compared.select("doc_id", F.unhex("fingerprint").alias("fingerprint")), documents)
     groups = groups.select(F.lower(F.hex("fingerprint")).alias("fingerprint"), "component_id")
     return compared.join(groups, "fingerprint").select(*compared.columns, "component_id")
 

@@ -174,3 +174,24 @@ def test_documents_passed_again_count_once(spark, scratch):
     later = spark.createDataFrame([(4, "a  b "), (1, "a b")], "doc_id long, text string")
     found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates(later, f"{scratch}/rows").collect()}
     assert found == {4: (4, 3, True), 1: (4, 3, False)}
+
+
+def test_pairs_near_the_border_are_grouped_by_their_exact_overlap(spark):
+    """Made-up texts, each with a copy whose overlap lies below, at or above 0.8."""
+    texts, expected = [None, ""], [0, 0]
+    for size in range(100, 260, 4):
+        words = [f"w{size}x{i}" for i in range(size)]
+        for changed in (size // 10 - 2, size // 10, size // 10 + 2, size // 9 + 3):
+            words = [f"{word}y{changed}" for word in words]
+            # Changed words at the end leave one window less each.
+            copy = words[: size - changed] + [f"new{i}" for i in range(changed)]
+            pair = " ".join(words), " ".join(copy)
+            expected += [len(texts), len(texts) + (plain_similarity(*pair) < 0.8)]
+            texts += pair
+    assert 20 < sum(expected[i] == i - 1 for i in range(3, len(texts), 2)) < 140
+    rows = spark.createDataFrame(list(enumerate(texts)) + [(5, "another text with a known number"), (None, "x")], "doc_id long, text string")
+    prints = [bytes(p) for p in M.signatures(texts)]
+    own = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint binary")
+    found = {bytes(r.fingerprint): r.component_id for r in M.verified_near_duplicates(own, rows).collect()}
+    assert [found[p] for p in prints] == expected
+    assert M.verified_near_duplicates(own.limit(0), rows.limit(0)).count() == 0
