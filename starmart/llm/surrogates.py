@@ -1,7 +1,9 @@
 """Personal data replaced by made-up values of the same kind and form.
 
 One pattern finds mail addresses, access keys, IP addresses, card and telephone
-numbers, and names that follow a title or begin with a well-known given name.
+numbers, and names that follow a title or words such as "my name is", or begin
+with a well-known given name. Where such a person is later called by one name
+only, that name gets the same surrogate.
 A find is made of values: a mail address of a mailbox and a domain, a name of
 given and family name. Every distinct value gets one surrogate, drawn from a
 secret key, so it is the same wherever the value occurs, however it is written
@@ -41,6 +43,8 @@ FAMILY = {
     "latin": ("ba co da fe ga hi jo ka le mi no pa ri so tu va".split(), "rell"),
     "cyrillic": ("ба ве га до жу за ки ла ме но по ра си та фе ша".split(), "ренко"),
 }
+# Given names beyond the listed ones are made of the same syllables and an ending that tells the gender.
+GIVEN_ENDINGS = {("latin", "f"): "lina", ("latin", "m"): "mir", ("cyrillic", "f"): "лина", ("cyrillic", "m"): "мир"}
 # Letters that letters of a script are replaced by.
 LETTERS = {
     r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя",
@@ -50,9 +54,12 @@ LETTERS = {
 # Draws after which a kind of value is taken to have no free surrogates left.
 MOST_DRAWS = 60
 
-_WORD = r"\p{Lu}[\p{L}'’-]{1,40}"
+# A possessive s does not belong to the name.
+_WORD = r"\p{Lu}(?:[\p{L}-]|['’](?!s(?!\p{L}))(?=\p{L})){1,40}"
 _TITLE = rf"(?:{'|'.join(title for titles in TITLES.values() for title in titles)})\.? "
 _KNOWN = rf"(?:{'|'.join(name for names in GIVEN.values() for name in names)})"
+# Words after which two capitalised ones are a person's name.
+_INTRODUCED = r"(?<=(?:[Nn]ame is|[Nn]ame:|[Nn]amed|[Ss]igned by|[Ss]incerely,|[Rr]egards,|Dear)[ \n])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"[\p{L}\p{N}_.%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}"
 IP = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\d]|\.\d)"
@@ -74,7 +81,7 @@ PHONE = (
     rf"|(?<!\d[./-])(?=\(?0[1-9](?:[ ()./-]{{0,3}}\d){{7}})(?!{_DATE})(?:\(0\d{{1,5}}\) ?|0\d{{1,5}}(?: ?[/-] ?| )){_SUBSCRIBER}"
 )
 SECRET = r"(?=[A-Za-z_]{0,80}\d)(?=[\d_]{0,80}[A-Za-z])\w{20,}+(?!\p{L})"
-NAME = rf"(?:{_TITLE}{_WORD}(?: {_WORD})?|{_KNOWN} {_WORD})"
+NAME = rf"(?:{_TITLE}{_WORD}(?: {_WORD})?|{_KNOWN} {_WORD}|{_INTRODUCED}{_WORD} {_WORD})"
 # Every find begins where no letter, digit or sign of an address stands before it.
 FINDS = (
     rf"(?<![\p{{L}}\p{{N}}_.%+-])(?:{EMAIL})"
@@ -134,7 +141,16 @@ def _values(finds: DataFrame) -> DataFrame:
         .when(F.col("kind") == "ipv6", _all_groups(F.lower("written")))
         .otherwise(F.lower("written"))
     )
-    return finds.select("find", F.posexplode(parts).alias("place", "part")).select("find", "place", "part.*").withColumn("value", plain)
+    values = finds.select("find", F.posexplode(parts).alias("place", "part"), F.lower(F.array_join(names, " ")).alias("person"))
+    return _same_gender(values.select("find", "place", "part.*", "person").withColumn("value", plain)).drop("person")
+
+
+def _same_gender(values: DataFrame) -> DataFrame:
+    """Given names whose title tells no gender take the one that the same person's other titles tell, if they agree."""
+    told = values.where("kind in ('given f', 'given m')").groupBy("person").agg(F.min("kind").alias("told"), F.max("kind").alias("also"))
+    open_ones = values.where("kind = 'given '").join(told.where("told = also"), "person", "left")
+    settled = open_ones.withColumn("kind", F.coalesce("told", "kind")).select(*values.columns)
+    return values.where("kind != 'given '").unionByName(settled)
 
 
 def _pick(options: list[str] | str, *seed: Column | int) -> Column:
@@ -174,8 +190,13 @@ def _candidate(secret: str, draw: int) -> Column:
     cyrillic = value.rlike(r"\p{IsCyrillic}")
 
     def given(script: str) -> Column:
-        names = {sex: GIVEN[script, sex] for sex in "fm"} | {"": GIVEN[script, "f"] + GIVEN[script, "m"]}
-        drawn = {sex: F.concat_ws("-", *[_pick(some, seed, i) for i in range(draw + 1)]) for sex, some in names.items()}
+        if draw:
+            stem = [_pick(FAMILY[script][0], seed, i) for i in range(draw + 1)]
+            drawn = {sex: F.concat(*stem, F.lit(GIVEN_ENDINGS[script, sex])) for sex in "fm"}
+            drawn[""] = F.concat(*stem, _pick([GIVEN_ENDINGS[script, sex] for sex in "fm"], seed, -1))
+        else:
+            drawn = {sex: _pick(GIVEN[script, sex], seed, 0) for sex in "fm"}
+            drawn[""] = _pick(GIVEN[script, "f"] + GIVEN[script, "m"], seed, 0)
         return F.when(kind == "given f", drawn["f"]).when(kind == "given m", drawn["m"]).otherwise(drawn[""])
 
     def family(script: str) -> Column:
@@ -225,6 +246,10 @@ def draw_surrogates(values: DataFrame, secret: str) -> DataFrame:
     raise ValueError(f"no free surrogates left for {[row.kind for row in left.select('kind').distinct().collect()]}")
 
 
+def _is_name() -> Column:
+    return F.col("kind").startswith("given") | (F.col("kind") == "family")
+
+
 def _written_alike(written: Column, surrogate: Column) -> Column:
     """The surrogate in the letter case or with the punctuation of the value it replaces."""
     place = lambda at: F.length(F.regexp_replace(F.substr(written, F.lit(1), at + 1), r"\D", ""))
@@ -235,14 +260,37 @@ def _written_alike(written: Column, surrogate: Column) -> Column:
         F.when(F.col("kind").isin("card", "phone"), F.array_join(punctuated, ""))
         .when(F.col("kind").isin("secret", "ip", "ipv6"), surrogate)
         .when((written == F.upper(written)) & (written != F.lower(written)), F.upper(surrogate))
-        .when(F.col("kind") == "family", F.initcap(surrogate))
-        .when(F.col("kind").startswith("given"), F.replace(F.initcap(F.replace(surrogate, F.lit("-"), F.lit(" "))), F.lit(" "), F.lit("-")))
+        .when(_is_name(), F.initcap(surrogate))
         .otherwise(surrogate)
     )
 
 
+def _filled(pieces: Column, between: Column) -> Column:
+    """The pieces as one text, with the n-th of ``between`` after the n-th piece."""
+    return F.array_join(F.transform(pieces, lambda piece, at: F.concat(piece, F.coalesce(F.get(between, at), F.lit("")))), "")
+
+
+def _rename_mentions(text: Column, pieces: Column, names: Column) -> Column:
+    """The pieces between a text's finds, with surrogates for single names (old, new) of the people found.
+
+    A word that the text also writes small, between spaces, is taken for a common word and stays.
+    """
+    names = F.filter(names, lambda name: ~F.contains(text, F.concat(F.lit(" "), F.lower(name["old"]), F.lit(" "))))
+    any_name = F.array_join(F.transform(names, lambda name: name["old"]), "|")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_@-])(?=\p{Lu})(?:"), any_name, F.lit(r")(?![\p{L}\p{N}_@-])"))
+
+    def rename(piece: Column, known: Column) -> Column:
+        new = lambda word: F.get(F.filter(known["names"], lambda name: name["old"] == word), F.lit(0))["new"]
+        return _filled(F.split(piece, known["pattern"], -1), F.transform(F.regexp_extract_all(piece, known["pattern"], F.lit(0)), new))
+
+    # As the one element of an array, the names and their pattern are built once for all pieces.
+    known = F.array(F.struct(names.alias("names"), pattern.alias("pattern")))
+    renamed = lambda k: F.when(F.size(k["names"]) > 0, F.transform(pieces, lambda piece: rename(piece, k))).otherwise(pieces)
+    return F.get(F.transform(known, renamed), F.lit(0))
+
+
 def replace_personal_data(documents: DataFrame, secret: str, text: str = "text") -> DataFrame:
-    """The documents with surrogates in ``text``, and ``replaced``, the number of finds in it.
+    """The documents with surrogates in ``text``, and ``replaced``, the number of finds in it (later single names aside).
 
     Null texts stay null with 0 finds, and texts without finds stay as they
     are. Equal texts stay equal. Other columns pass through, except an older
@@ -261,17 +309,20 @@ def replace_personal_data(documents: DataFrame, secret: str, text: str = "text")
     named = values.join(draw_surrogates(values, secret), ["kind", "value"])
     part = F.struct("place", F.concat("before", _written_alike(F.col("written"), F.col("surrogate"))).alias("new"))
     joined = lambda parts: F.array_join(F.transform(F.array_sort(parts), lambda p: p["new"]), "")
-    renamed = materialise(named.groupBy("find").agg(joined(F.collect_list(part)).alias("new")), "renamed")
+    forms = [F.col("written"), F.initcap("value"), F.upper("value")]
+    names = F.array(*[F.struct(form.alias("old"), _written_alike(form, F.col("surrogate")).alias("new")) for form in forms])
+    names = F.flatten(F.collect_list(F.when(_is_name(), names))).alias("names")
+    renamed = materialise(named.groupBy("find").agg(joined(F.collect_list(part)).alias("new"), names), "renamed")
     new = F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda p: p["new"])
-    new_lists = materialise(placed.join(renamed, "find").groupBy("list").agg(new.alias("_new")), "new-finds")
+    names = F.array_distinct(F.flatten(F.collect_list("names"))).alias("_names")
+    new_lists = materialise(placed.join(renamed, "find").groupBy("list").agg(new.alias("_new"), names), "new-finds")
 
     # Texts without finds get keys of their own, so that they do not meet in one partition.
     apart = F.xxhash64(*[F.col(c) for c in columns if c != text and not _nested(documents, c)], F.col(text)).cast("string")
     keyed = documents.select(*columns, finds.alias("_finds"))
     keyed = keyed.withColumn("_list", F.when(F.size("_finds") > 0, list_key(F.col("_finds"))).otherwise(apart))
     keyed = keyed.withColumn("_count", F.greatest(F.size("_finds"), F.lit(0))).drop("_finds")
-    between = F.split(F.col(text), FINDS, -1)
-    filled = F.array_join(F.transform(between, lambda piece, at: F.concat(piece, F.coalesce(F.get("_new", at), F.lit("")))), "")
+    filled = _filled(_rename_mentions(F.col(text), F.split(F.col(text), FINDS, -1), F.col("_names")), F.col("_new"))
     result = keyed.join(new_lists, keyed["_list"] == new_lists["list"], "left")
     replaced = F.when(F.col("_count") > 0, filled).otherwise(F.col(text)).alias(text)
     return result.select(*[replaced if c == text else c for c in columns], F.col("_count").alias("replaced"))

@@ -105,3 +105,26 @@ def test_every_written_form_is_replaced_and_others_stay(spark):
 
 def test_empty_table(spark):
     assert replace_personal_data(spark.createDataFrame([], "doc_id long, text string"), "test key").collect() == []
+
+
+def test_people_keep_one_surrogate_however_they_are_called(spark):
+    """Made-up people, named in full once and by one name or with another title later."""
+    texts = [
+        "Mr. Tarek Smithson came. Later Smithson's car left, and SMITHSON said so. Tarek agreed; Smithsonian did not.",
+        "My name is Wei Zhanglu. Zhanglu is a family name.",
+        "Dr. Robin Haleton met us. Ms Robin Haleton left.",
+        "Dear Hiring Manager, the manager of Manager Tools is here.",
+        "Nobody is named here, and Smithson is a town.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [r.text for r in replace_personal_data(rows, "made-up key").orderBy("doc_id").collect()]
+    first = re.fullmatch(r"Mr\. (\w+) (\w+) came\. Later (\w+)'s car left, and (\w+) said so\. (\w+) agreed; Smithsonian did not\.", found[0])
+    given, family, later, loud, again = first.groups()
+    assert family == later and loud == family.upper() and given == again
+    assert "Tarek" not in found[0] and "Smithson " not in found[0]
+    second = re.fullmatch(r"My name is (\w+) (\w+)\. (\w+) is a family name\.", found[1])
+    assert second[2] == second[3] != "Zhanglu" and second[1] != "Wei"
+    third = re.fullmatch(r"Dr\. (\w+ \w+) met us\. Ms (\w+ \w+) left\.", found[2])
+    assert third[1] == third[2] != "Robin Haleton"
+    assert found[3].endswith("the manager of Manager Tools is here.")
+    assert found[4] == texts[4]
