@@ -9,9 +9,9 @@ Load order, each step reading what the previous one wrote:
    number its members densely (see :mod:`starmart.operators.keys`) and write
    it. Check that natural keys are unique and keys dense.
 3. Read the cleaned table with each row's file position, which gives
-   ``fact_key`` without another shuffle; resolve the nine dimension keys with
-   broadcast lookups for small dimensions or split shuffle joins for big
-   ones; write ``fact_flights``.
+   ``fact_key`` without another shuffle; resolve the three time keys by hour
+   (see :func:`hour_keys`) and the other six with broadcast lookups for small
+   dimensions or split shuffle joins for big ones; write ``fact_flights``.
 4. Note which keys of the time dimension belong to each hour; since keys
    follow the instants, each hour is one range, and reports by month, year or
    hour need no join with the whole dimension.
@@ -29,7 +29,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import format_time_of_day
@@ -42,7 +42,6 @@ from starmart.plans.flight_cleaning import (
     CLEAN_FLIGHT_COLUMNS,
     LINE_KEY,
     fill_age,
-    line_ages,
     median_age,
     parse_profile,
     standardise_with_marks,
@@ -146,7 +145,11 @@ class FlightWarehouse:
 
     def clean(self) -> DataFrame:
         """The cleaned booking rows the star was built from."""
-        return self.table("clean_flights").drop(*PARSE_MARKS)
+        return fill_age(self.table("clean_flights").drop(*PARSE_MARKS), self._median_age)
+
+    @cached_property
+    def _median_age(self) -> float | None:
+        return self.table("median_age").first()["median_age"]
 
     def parse_failures(self) -> DataFrame:
         """Per parsed column: values present as text and values that failed to parse, counted while cleaning."""
@@ -300,24 +303,71 @@ def time_ranges(times: DataFrame, stage: str) -> DataFrame:
     )
 
 
+def _seconds(instant: Column | str) -> Column:
+    """Seconds since 1970 of a wall-clock instant, whatever the session's time zone."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), instant)
+
+
+def hour_keys(times: DataFrame) -> DataFrame:
+    """The keys of a time dimension whose keys follow the instants, one row per hour.
+
+    For each minute of the hour it holds the first key and a bit for every
+    second that occurs: the key of an instant is the first key plus the number
+    of bits before its own. The table grows with the hours covered, not with
+    the number of instants.
+    """
+    second = _seconds("instant")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(second, F.lit(60)).cast("int"))
+    minutes = times.groupBy(F.floor(second / 3600).alias("hour"), F.floor(F.pmod(second, F.lit(3600)) / 60).alias("minute")).agg(
+        F.min("time_key").alias("first"), F.bit_or(bit).alias("seconds")
+    )
+    found = F.map_from_entries(F.collect_list(F.struct("minute", F.struct("first", "seconds"))))
+    slots = F.sequence(F.lit(0), F.lit(59))
+    return minutes.groupBy("hour").agg(found.alias("found")).select(
+        "hour", F.transform(slots, lambda minute: F.try_element_at("found", minute.cast("long"))).alias("minutes")
+    )
+
+
+def attach_instants(facts: DataFrame, hours: DataFrame, n_hours: int) -> DataFrame:
+    """Resolve the time keys of cleaned rows with :func:`hour_keys`: no instant is shuffled while the hours fit a broadcast."""
+    # A row of an hour is as large as some sixteen rows of an ordinary lookup.
+    few = 16 * n_hours <= broadcast_row_limit(facts)
+    for dim_name, pairs, out in FACT_LOOKUPS:
+        if dim_name != "dim_time":
+            continue
+        second = _seconds(pairs[0][0])
+        lookup = hours.select(F.col("hour").alias("_hour"), F.col("minutes").alias("_minutes"))
+        facts = facts.join(F.broadcast(lookup) if few else lookup, F.floor(second / 3600) == F.col("_hour"), "left")
+        minute = F.get("_minutes", F.floor(F.pmod(second, F.lit(3600)) / 60).cast("int"))
+        bit = F.pmod(second, F.lit(60)).cast("int")
+        earlier = F.bit_count(minute["seconds"].bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bit) - 1))
+        key = F.when(F.getbit(minute["seconds"], bit) == 1, minute["first"] + earlier)
+        facts = facts.withColumn(out, key).drop("_hour", "_minutes")
+    return facts
+
+
 def attach_keys(facts: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int], hot: dict[str, DataFrame]) -> DataFrame:
-    """Resolve the nine dimension keys of cleaned rows that carry a unique ``fact_key``.
+    """Resolve the dimension keys that cleaned rows with a unique ``fact_key`` still lack.
 
     Dimensions under the broadcast limit are joined straight onto the wide
-    rows (map side, no shuffle). Each larger dimension is looked up on a
-    narrow projection (fact_key and the natural key) with the skew-split
-    join, and the narrow results are joined back on ``fact_key``; all of
-    them share that join key, so the wide rows are shuffled once, not once
-    per big lookup.
+    rows (map side, no shuffle). A single larger dimension is joined onto them
+    too, with the skew-split join. Several larger ones are each looked up that
+    way on a narrow projection (fact_key and the natural key), and the narrow
+    results are joined back on ``fact_key``; all of them share that join key,
+    so the wide rows are shuffled once, not once per big lookup.
     """
     limit = broadcast_row_limit(facts)
-    big = []
-    for dim_name, pairs, out in FACT_LOOKUPS:
+    missing = [lookup for lookup in FACT_LOOKUPS if lookup[2] not in facts.columns]
+    alone = sum(sizes[dim_name] > limit for dim_name, _, _ in missing) == 1
+    lines, big = facts, []
+    for dim_name, pairs, out in missing:
         key = next(s.key for s in DIMENSION_SPECS if s.name == dim_name)
-        if sizes[dim_name] <= limit:
-            facts = attach_key(facts, dims[dim_name], list(pairs), key, out, dim_rows=sizes[dim_name])
+        if sizes[dim_name] <= limit or alone:
+            facts = attach_key(
+                facts, dims[dim_name], list(pairs), key, out, dim_rows=sizes[dim_name], hot_values=hot.get(dim_name)
+            )
         else:
-            narrow = facts.select("fact_key", *[f for f, _ in pairs])
+            narrow = lines.select("fact_key", *[f for f, _ in pairs])
             looked_up = attach_key(
                 narrow, dims[dim_name], list(pairs), key, out, dim_rows=sizes[dim_name], hot_values=hot.get(dim_name)
             )
@@ -327,9 +377,12 @@ def attach_keys(facts: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, i
     return facts
 
 
-def build_fact(clean_positioned: DataFrame, dims: dict[str, Dimension], loaded: dict[str, DataFrame]) -> DataFrame:
-    """Facts from cleaned rows (read with file positions) and the written dimensions."""
+def build_fact(
+    clean_positioned: DataFrame, dims: dict[str, Dimension], loaded: dict[str, DataFrame], hours: DataFrame
+) -> DataFrame:
+    """Facts from cleaned rows (read with file positions), the written dimensions and the stored :func:`hour_keys`."""
     facts = number_rows(clean_positioned, list(LINE_KEY), "fact_key").table
+    facts = attach_instants(facts, hours, hours.count())
     sizes = {name: d.rows for name, d in dims.items()}
     hot = {name: d.hot for name, d in dims.items()}
     return attach_keys(facts, loaded, sizes, hot).select(*FACT_COLUMNS)
@@ -352,17 +405,18 @@ def load_star(
     for name, table in (beside or {}).items():
         table.write.parquet(f"{attempt}/{name}")
 
-    # Only line keys and ages are shuffled for the median that fills missing ages.
-    median = median_age(line_ages(raw))
     # One shuffle: range-partition the raw lines on (file, line), drop the
     # repeated copies inside each partition (the range partitioning already
     # clusters equal lines), clean, sort and write. The written files are
     # ordered slices of the line key, which later gives fact_key for free.
     ranged = first_copy_per_line(raw.repartitionByRange(*LINE_KEY))
-    cleaned = fill_age(standardise_with_marks(null_missing(ranged)), median).select(*CLEAN_FLIGHT_COLUMNS, *PARSE_MARKS)
+    cleaned = standardise_with_marks(null_missing(ranged)).select(*CLEAN_FLIGHT_COLUMNS, *PARSE_MARKS)
     clean_path = f"{attempt}/clean_flights"
     cleaned.sortWithinPartitions(*LINE_KEY).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
+    # Missing ages are filled when the rows are read: their median is known only now.
+    median = median_age(clean)
+    spark.createDataFrame([(median,)], "median_age double").coalesce(1).write.parquet(f"{attempt}/median_age")
     parse_profile(clean).write.parquet(f"{attempt}/parse_failures")
     total = clean.count()
 
@@ -372,7 +426,7 @@ def load_star(
         check_dimension(written, dim.name, dim.key, list(dim.natural))
         return written
 
-    built = dimension_members(clean, total, f"{attempt}/_stage", publish)
+    built = dimension_members(fill_age(clean, median), total, f"{attempt}/_stage", publish)
     dims = {name: b[0] for name, b in built.items()}
     loaded = {name: b[1] for name, b in built.items()}
     counts: dict[str, int] = {name: dim.rows for name, dim in dims.items()}
@@ -380,7 +434,8 @@ def load_star(
     time_ranges(loaded["dim_time"], f"{attempt}/_stage/hours").write.parquet(f"{attempt}/time_ranges")
 
     positioned = read_with_position(spark, clean_path, clean.schema)
-    fact = build_fact(positioned, dims, loaded)
+    hour_keys(loaded["dim_time"]).write.parquet(f"{attempt}/_stage/hour_keys")
+    fact = build_fact(positioned, dims, loaded, spark.read.parquet(f"{attempt}/_stage/hour_keys"))
     fact_path = f"{attempt}/fact_flights"
     fact.write.mode("overwrite").parquet(fact_path)
     written = spark.read.parquet(fact_path)
