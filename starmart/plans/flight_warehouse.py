@@ -37,6 +37,7 @@ from starmart.operators.concurrent import run_side_by_side
 from starmart.operators.dimensions import Dimension, build_dimension, members
 from starmart.operators.joins import attach_key, broadcast_row_limit
 from starmart.operators.keys import number_rows, read_with_position
+from starmart.operators.partitions import shuffles_sized_for
 from starmart.operators.quality import check_dimension, dense_key_violations
 from starmart.plans.flight_cleaning import (
     CLEAN_FLIGHT_COLUMNS,
@@ -401,8 +402,15 @@ def load_star(
     """
     if is_committed(spark, folder):
         return read_commit(spark, folder).select(*SUMMARY_COLUMNS)
+    with shuffles_sized_for(spark, raw.count()):
+        _write_star(spark, raw, folder, beside or {})
+    return read_commit(spark, folder).select(*SUMMARY_COLUMNS)
+
+
+def _write_star(spark: SparkSession, raw: DataFrame, folder: str, beside: Mapping[str, DataFrame]) -> None:
+    """Write and check all tables of :func:`load_star` in a new attempt folder, then commit it."""
     attempt = new_attempt(folder)
-    for name, table in (beside or {}).items():
+    for name, table in beside.items():
         table.write.parquet(f"{attempt}/{name}")
 
     # One shuffle: range-partition the raw lines on (file, line), drop the
@@ -449,7 +457,6 @@ def load_star(
 
     summary = spark.createDataFrame([(n, int(counts[n])) for n in WAREHOUSE_TABLES], "table_name string, row_count bigint")
     commit(spark, folder, summary, attempt)
-    return read_commit(spark, folder).select(*SUMMARY_COLUMNS)
 
 
 def warehouse_folder(spark: SparkSession, raw: DataFrame) -> str:
