@@ -16,8 +16,8 @@ from starmart.functions import other_reading
 from starmart.plans.flight_cleaning import (
     CLEAN_FLIGHT_COLUMNS,
     INSTANT_COLUMNS,
-    distinct_lines,
     fill_age,
+    first_copy_per_line,
     null_missing,
     standardise,
 )
@@ -42,7 +42,7 @@ def repair_flight_dates(raw: DataFrame, median: float | None) -> DataFrame:
     those that no other choice of readings mends, or more than one, are
     UNRESOLVED and keep their cleaned instants too.
     """
-    lines = null_missing(distinct_lines(raw))
+    lines = null_missing(first_copy_per_line(raw))
     others = [f"_other_{c}" for c in INSTANT_COLUMNS]
     lines = lines.withColumns({other: other_reading(F.col(c)) for other, c in zip(others, INSTANT_COLUMNS)})
     cleaned = fill_age(standardise(lines, keep=tuple(others)), median)

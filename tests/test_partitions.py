@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import partitions as P
+from starmart.plans import flight_repairs as repairs
 from starmart.plans import flight_warehouse as W
 from starmart.sources.tables import FLIGHT_SOURCE_COLUMNS
 
@@ -45,3 +46,10 @@ def test_load_sizes_its_shuffles_for_the_booking_lines(spark, scratch, monkeypat
     summary = W.load_star(spark, _lines(spark, 100), os.path.join(scratch, "star"))
     assert seen == ["20"]
     assert {r["table_name"]: r["row_count"] for r in summary.collect()}["fact_flights"] == 100
+
+
+def test_repair_never_hashes_whole_lines(spark):
+    repaired = repairs.repair_flight_dates(_lines(spark, 50), None)
+    assert repaired.count() == 50
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan
