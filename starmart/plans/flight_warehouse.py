@@ -37,7 +37,7 @@ from starmart.operators.concurrent import run_side_by_side
 from starmart.operators.dimensions import Dimension, build_dimension, members
 from starmart.operators.joins import attach_key, broadcast_row_limit
 from starmart.operators.keys import number_rows, read_with_position
-from starmart.operators.partitions import shuffles_sized_for
+from starmart.operators.partitions import COMPILED_METHODS, session_settings, shuffles_sized_for
 from starmart.operators.quality import check_dimension, dense_key_violations
 from starmart.plans.flight_cleaning import (
     CLEAN_FLIGHT_COLUMNS,
@@ -402,7 +402,7 @@ def load_star(
     """
     if is_committed(spark, folder):
         return read_commit(spark, folder).select(*SUMMARY_COLUMNS)
-    with shuffles_sized_for(spark, raw.count()):
+    with shuffles_sized_for(spark, raw.count()), session_settings(spark, COMPILED_METHODS):
         _write_star(spark, raw, folder, beside or {})
     return read_commit(spark, folder).select(*SUMMARY_COLUMNS)
 
