@@ -135,12 +135,17 @@ class FlightWarehouse:
         return committed_location(self.spark, self.folder)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.location}/{name}")
+        stored = self.spark.read.parquet(f"{self.location}/{name}")
+        return stored.select(*FACT_COLUMNS) if name == "fact_flights" else stored
 
     @property
     def fact(self) -> DataFrame:
         return self.table("fact_flights")
 
+    def fact_with_gender(self) -> DataFrame:
+        """The facts, each with the gender that the passenger dimension gives for its passenger."""
+        return self.spark.read.parquet(f"{self.location}/fact_flights")
+
     def dim(self, name: str) -> DataFrame:
         return self.table(f"dim_{name}")
 
@@ -249,6 +254,9 @@ FACT_LOOKUPS: tuple[tuple[str, tuple[tuple[str, str], ...], str], ...] = (
     ("dim_time", (("booking_datetime", "instant"),), "booking_key"),
 )
 
+# Dimension columns that the stored facts carry: reports by gender then need no lookup in the largest dimension.
+CARRIED: dict[str, tuple[str, ...]] = {"dim_passenger": ("gender",)}
+
 
 def dimension_members(
     clean: DataFrame, total: int, stage: str, publish: Callable[[Dimension], DataFrame] | None = None
@@ -359,20 +367,20 @@ def attach_keys(facts: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, i
     """
     limit = broadcast_row_limit(facts)
     missing = [lookup for lookup in FACT_LOOKUPS if lookup[2] not in facts.columns]
+    # Big lookups come last, when the rows that they shuffle hold keys instead of the texts of all other dimensions.
+    missing.sort(key=lambda lookup: sizes[lookup[0]] > limit)
     alone = sum(sizes[dim_name] > limit for dim_name, _, _ in missing) == 1
     lines, big = facts, []
     for dim_name, pairs, out in missing:
         key = next(s.key for s in DIMENSION_SPECS if s.name == dim_name)
+        also = CARRIED.get(dim_name, ())
+        how = {"dim_rows": sizes[dim_name], "hot_values": hot.get(dim_name), "also": also, "row_key": "fact_key"}
         if sizes[dim_name] <= limit or alone:
-            facts = attach_key(
-                facts, dims[dim_name], list(pairs), key, out, dim_rows=sizes[dim_name], hot_values=hot.get(dim_name)
-            )
+            facts = attach_key(facts, dims[dim_name], list(pairs), key, out, **how)
         else:
             narrow = lines.select("fact_key", *[f for f, _ in pairs])
-            looked_up = attach_key(
-                narrow, dims[dim_name], list(pairs), key, out, dim_rows=sizes[dim_name], hot_values=hot.get(dim_name)
-            )
-            big.append(looked_up.select("fact_key", out))
+            looked_up = attach_key(narrow, dims[dim_name], list(pairs), key, out, **how)
+            big.append(looked_up.select("fact_key", out, *also))
     for keys in big:
         facts = facts.join(keys, "fact_key", "left")
     return facts
@@ -386,7 +394,7 @@ def build_fact(
     facts = attach_instants(facts, hours, hours.count())
     sizes = {name: d.rows for name, d in dims.items()}
     hot = {name: d.hot for name, d in dims.items()}
-    return attach_keys(facts, loaded, sizes, hot).select(*FACT_COLUMNS)
+    return attach_keys(facts, loaded, sizes, hot).select(*FACT_COLUMNS, *[c for columns in CARRIED.values() for c in columns])
 
 
 def load_star(

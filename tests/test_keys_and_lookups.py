@@ -59,3 +59,25 @@ def test_hot_member_with_a_null_part_keeps_its_key(spark):
         spark.conf.unset("starmart.broadcast.maxRows")
     assert len(found) == 60
     assert all(r.k == (1 if r.city is None else 2) for r in found)
+
+
+def test_facts_of_a_hot_key_are_read_once_and_spread_over_the_tasks(spark, scratch):
+    # Made-up bookings: nine in ten name one agency, or nobody.
+    path = os.path.join(scratch, "facts")
+    spark.range(4000).selectExpr("id", "CASE WHEN id % 10 < 5 THEN 'HOT' WHEN id % 10 < 9 THEN NULL ELSE 'P' || id END AS pid").write.parquet(path)
+    spark.read.parquet(path).where("pid IS NOT NULL").groupBy("pid").agg(F.min("id").alias("key")).write.parquet(f"{path}-dim")
+    facts, dim = spark.read.parquet(path), spark.read.parquet(f"{path}-dim")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("starmart.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hot = spark.createDataFrame([("HOT",)], "pid string")
+        found = attach_key(facts, dim, [("pid", "pid")], "key", "k", dim_rows=401, hot_values=hot, row_key="id")
+        parts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(parts) == 4000 and max(parts) < 1000
+        assert len([f for f in found.inputFiles() if "-dim" not in f]) == len(facts.inputFiles())
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("Union") == 0
+        assert found.where("pid = 'HOT'").select("k").distinct().count() == 1 and found.where("k IS NULL").count() == 1600
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+        spark.conf.unset("starmart.broadcast.maxRows")
