@@ -356,7 +356,7 @@ def attach_instants(facts: DataFrame, hours: DataFrame, n_hours: int) -> DataFra
 
 
 def attach_keys(facts: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int], hot: dict[str, DataFrame]) -> DataFrame:
-    """Resolve the dimension keys that cleaned rows with a unique ``fact_key`` still lack.
+    """Resolve the keys of ``dims`` for cleaned rows with a unique ``fact_key``.
 
     Dimensions under the broadcast limit are joined straight onto the wide
     rows (map side, no shuffle). A single larger dimension is joined onto them
@@ -366,7 +366,7 @@ def attach_keys(facts: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, i
     so the wide rows are shuffled once, not once per big lookup.
     """
     limit = broadcast_row_limit(facts)
-    missing = [lookup for lookup in FACT_LOOKUPS if lookup[2] not in facts.columns]
+    missing = [lookup for lookup in FACT_LOOKUPS if lookup[0] in dims]
     # Big lookups come last, when the rows that they shuffle hold keys instead of the texts of all other dimensions.
     missing.sort(key=lambda lookup: sizes[lookup[0]] > limit)
     alone = sum(sizes[dim_name] > limit for dim_name, _, _ in missing) == 1
@@ -391,10 +391,13 @@ def build_fact(
 ) -> DataFrame:
     """Facts from cleaned rows (read with file positions), the written dimensions and the stored :func:`hour_keys`."""
     facts = number_rows(clean_positioned, list(LINE_KEY), "fact_key").table
-    facts = attach_instants(facts, hours, hours.count())
     sizes = {name: d.rows for name, d in dims.items()}
     hot = {name: d.hot for name, d in dims.items()}
-    return attach_keys(facts, loaded, sizes, hot).select(*FACT_COLUMNS, *[c for columns in CARRIED.values() for c in columns])
+    facts = attach_keys(facts, {name: table for name, table in loaded.items() if name != "dim_time"}, sizes, hot)
+    # Instants are as short as their keys. Looked up after the shuffle of a big lookup, they leave
+    # each side of it with few enough steps for compiled code.
+    facts = attach_instants(facts, hours, hours.count())
+    return facts.select(*FACT_COLUMNS, *[c for columns in CARRIED.values() for c in columns])
 
 
 def load_star(
