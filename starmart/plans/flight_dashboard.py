@@ -53,30 +53,23 @@ def dashboard_extract(wh: FlightWarehouse) -> DataFrame:
 
     Any dashboard figure under any choice of slicers is a sum, or a quotient of
     sums, over rows of this table; its size depends on the dimensions, not on the
-    number of facts. Facts are combined on their keys first. A passenger id on
-    very many bookings then has a few rows for each airline and month, and none
-    of the lookups meets a hot key.
+    number of facts. The facts carry their passenger's gender, so each task adds
+    them up without their passengers and keeps no more rows than the extract has.
     """
-    facts = wh.with_departure(wh.fact, "left")
+    airlines = wh.dim("airline").select("airline_key", "airline_name")
     cabins = wh.dim("cabin").select("cabin_key", "cabin_class")
     airports = wh.dim("airport").select(F.col("airport_key").alias("destination_key"), F.col("airport_code").alias("destination"))
-    keys = ("airline_key", "destination_key", "cabin_key", "passenger_key")
-    per_key = facts.groupBy("year", "month", *keys).agg(
+    labelled = wh.with_departure(wh.fact_with_gender(), "left")
+    for names, key in ((airlines, "airline_key"), (airports, "destination_key"), (cabins, "cabin_key")):
+        few = names.count() <= broadcast_row_limit(names)
+        labelled = labelled.join(F.broadcast(names) if few else names, key, "left")
+    sums = labelled.groupBy(*EXTRACT_KEY).agg(
         F.count(F.lit(1)).alias("flights"),
         F.sum("delay_min").alias("delay_min"),
         F.sum("duration_min").alias("duration_min"),
         F.sum(to_money("ticket_price_usd_est")).alias("_cents"),
         F.count("ticket_price_usd_est").alias("priced_flights"),
     )
-    labelled = (
-        per_key.join(wh.dim("airline").select("airline_key", "airline_name"), "airline_key", "left")
-        .join(airports, "destination_key", "left")
-        .join(cabins, "cabin_key", "left")
-        .join(wh.dim("passenger").select("passenger_key", "gender"), "passenger_key", "left")
-    )
-    sums = labelled.groupBy(*EXTRACT_KEY).agg(
-        *[F.sum(c).alias(c) for c in ("flights", "delay_min", "duration_min", "_cents", "priced_flights")]
-    )
     return sums.select(
         *EXTRACT_KEY, "flights", "delay_min", "duration_min", F.col("_cents").cast("double").alias("revenue"), "priced_flights"
     )

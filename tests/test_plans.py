@@ -9,6 +9,8 @@ import re
 import pytest
 
 from starmart import tasks
+from starmart.plans.flight_dashboard import dashboard_extract
+from starmart.plans.flight_warehouse import flight_star
 
 REPORTS = [
     "flights_by_status",
@@ -87,3 +89,8 @@ MONTH_REPORTS = [
 def test_no_report_shuffles_facts_by_their_departure(spark, sf001, name):
     text = plan_text(getattr(tasks, name)(spark, sf001))
     assert not re.search(r"hashpartitioning\([^)]*departure_key", text)
+
+
+def test_dashboard_extract_shuffles_no_passengers(spark, sf001):
+    text = plan_text(dashboard_extract(flight_star(spark, sf001)))
+    assert "passenger_key" not in text
