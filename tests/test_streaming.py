@@ -128,3 +128,19 @@ def test_hourly_counts_close_hours_and_drop_lines_beyond_the_allowance(spark, sc
     out = S.stream_bookings_by_hour_watermarked(spark, run, allowance="1 day")
     hours = {r.hour_start: r.bookings for r in out.collect()}
     assert hours[dt.datetime(2024, 1, 1, 10, 0)] == 3
+
+
+def test_state_is_spread_over_no_more_partitions_than_tasks_run_at_once(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing, "f1", [_line("a.csv", 2, "2024-03-01 10:00:00")], 1_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        for job in (S.stream_bookings_by_hour_watermarked, S.stream_late_lines):
+            run = S.StreamRun(landing, os.path.join(scratch, job.__name__), os.path.join(scratch, job.__name__ + "-ckpt"))
+            job(spark, run)
+            stores = [name for name in os.listdir(f"{run.checkpoint}/state/0") if name.isdigit()]
+            assert len(stores) == spark.sparkContext.defaultParallelism
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
