@@ -144,3 +144,21 @@ def test_state_is_spread_over_no_more_partitions_than_tasks_run_at_once(spark, s
             assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_monthly_kpis_count_lines_once_without_state_for_each(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    run = S.StreamRun(landing, os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt"))
+    lines = [_line("a.csv", i, "2024-03-01 10:00:00", price="0.10") for i in range(2, 8)]
+    # An export file arrives in two overlapping parts, with another file between them.
+    _land(spark, landing, "f1", lines[:4], 1_000)
+    _land(spark, landing, "f2", [_line("b.csv", 2, "2024-04-01 10:00:00"), _line("b.csv", 3, "junk")], 2_000)
+    _land(spark, landing, "f3", lines[2:], 3_000)
+    totals = lambda df: sorted((r.month, r.flights, r.total_delay, r.revenue) for r in df.collect())
+    want = [(3, 6, 30.0, 0.6), (4, 1, 5.0, 100.5)]
+    assert totals(S.stream_monthly_kpis(spark, run)) == want
+    assert not os.path.exists(f"{run.checkpoint}/state")
+    # The job stopped before it noted that the last micro-batch was done, and runs that one again.
+    for name in ("2", ".2.crc"):
+        os.remove(f"{run.checkpoint}/commits/{name}")
+    assert totals(S.stream_monthly_kpis(spark, run)) == want
